@@ -11,7 +11,6 @@ def as_rows(records: Iterable[Mapping[str, str]]) -> Column:
     """A generator column that yields one row per record; a record maps column names to SQL expressions.
 
     Unlike ``unpivot`` it can yield several value columns, and unlike a union it reads its input once.
-    A column must have the same type in all records, because Spark goes by the first.
     """
     structs = (
         "struct(" + ", ".join(f"{expression} AS {name}" for name, expression in record.items()) + ")"

@@ -20,10 +20,10 @@ from ledgercast.models.shards import as_matrix, summarize
 from ledgercast.sources.folder import Folder
 
 # With every feature scaled to length 1, a direction this much shorter is a dependency plus rounding.
-_RANK_TOLERANCE = 1e-12
+_RANK_TOLERANCE = 1e-11
 
-_LASSO_GAP = 1e-7
-_LASSO_STEPS = 200_000
+# A negligible squared penalty, relative to the lasso's own, lets dependent features be active together.
+_TIE_BREAKING_RIDGE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -119,25 +119,32 @@ def lasso_objective(factor: Factor, model: LinearModel, penalty: float) -> float
 def lasso(factor: Factor, penalty: float) -> LinearModel:
     """Minimize :func:`lasso_objective`, with the features as they are and an unpenalized intercept.
 
-    The method is ADMM (Boyd et al., 2011), which very uneven features do not slow down. It stops when
-    the duality gap proves that the minimum is reached.
+    Gradient methods, MLlib's among them, stall far from the minimum beside a pooled account. This is an
+    exact active-set method (Osborne et al., 2000): given the signs of the coefficients the minimum has a
+    closed form, and one feature at a time joins or leaves until no change of signs helps.
     """
     features, labels = (part / np.sqrt(factor.n_users) for part in factor.centred)
-    left, strengths, right = np.linalg.svd(features, full_matrices=False)
-    sparse, slack = np.zeros((2, features.shape[1]))
-    coupling = penalty
-    for step in range(_LASSO_STEPS):
-        anchor = sparse - slack
-        misfit = left.T @ labels - strengths * (right @ anchor)
-        pull = right.T @ (strengths * misfit / (strengths**2 + coupling))
-        moved, previous = sparse + pull, sparse
-        sparse = moved - np.clip(moved, -penalty / coupling, penalty / coupling)
-        slack = moved - sparse
-        if step % 50:
+    weights, signs = np.zeros((2, features.shape[1]))
+    features = np.vstack([features, np.sqrt(_TIE_BREAKING_RIDGE * penalty) * np.eye(len(weights))])
+    labels, tried = np.concatenate([labels, weights]), set()
+    while True:
+        active = np.flatnonzero(signs)
+        rotation, triangle = np.linalg.qr(features[:, active], mode="complete")
+        within, beyond = np.split(rotation.T @ labels, [len(active)])
+        forgone = np.linalg.solve(triangle[: len(active)].T, penalty * signs[active])
+        step = np.linalg.solve(triangle[: len(active)], within - forgone) - weights[active]
+        flips = (weights[active] + step) * signs[active] < 0
+        if flips.any():
+            room = -weights[active[flips]] / step[flips]
+            weights[active] += room.min() * step
+            leaving = active[flips][room.argmin()]
+            weights[leaving] = signs[leaving] = 0
             continue
-        errors = labels - features @ (anchor + pull)
-        dual = errors / max(1, coupling * np.abs(pull).max() / penalty)
-        reached = np.sum((labels - features @ sparse) ** 2) / 2 + penalty * np.abs(sparse).sum()
-        if reached - (labels @ dual - dual @ dual / 2) <= _LASSO_GAP * reached:
-            return _with_intercept(factor, sparse)
-    raise ArithmeticError("The lasso did not converge.")
+        weights[active] += step
+        slopes = np.where(signs, 0, np.concatenate([forgone, beyond]) @ (rotation.T @ features))
+        joining = np.abs(slopes).argmax()
+        # Signs come up a second time only when all that is left to gain is rounding noise.
+        if abs(slopes[joining]) <= penalty or tuple(signs) in tried:
+            return _with_intercept(factor, weights)
+        tried.add(tuple(signs))
+        signs[joining] = np.sign(slopes[joining])

@@ -1,5 +1,6 @@
 """One regression tree as flat arrays: the piece of a forest or of a boosted model that a task works on."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ class Tree(NamedTuple):
     value: np.ndarray
 
     @classmethod
-    def of(cls, feature, threshold, child, value) -> "Tree":
-        return cls(np.int32(feature), np.float32(threshold), np.int32(child), np.float64(value))
+    def of(cls, *columns: Sequence) -> "Tree":
+        return cls(*map(np.asarray, columns, (np.int32, np.float32, np.int32, np.float64)))
 
     def leaves(self, features: np.ndarray) -> np.ndarray:
         """The leaf that each row of a matrix ends in."""

@@ -1,5 +1,6 @@
 """Choosing boosting settings and the number of rounds by the error on validation users."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -84,36 +85,33 @@ def run_trial(users: DataFrame, settings: BoostingSettings) -> Trial:
     return Trial(settings, model, *on_train, *on_validation)
 
 
-@dataclass(frozen=True)
-class Tuning:
-    """All trials of a search, and the winner's settings refitted on 'train' and 'validation' users."""
+def run_trials(users: DataFrame, search: Search) -> list[Trial]:
+    return side_by_side(users.sparkSession, *[partial(run_trial, users, settings) for settings in search.draw()])
 
-    trials: list[Trial]
-    winner: Trial
-    model: BoostedModel
 
-    def trials_table(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (number, t.settings.learning_rate, t.settings.depth, t.settings.min_leaf)
-            + (t.best_round, t.score, t is self.winner)
-            for number, t in enumerate(self.trials, start=1)
-        ]
-        schema = (
-            "trial int, learning_rate double, depth int, min_leaf int, "
-            "best_round int, validation_rmse double, is_winner boolean"
-        )
-        return small_table(spark, rows, schema)
+def winner_of(trials: Sequence[Trial]) -> Trial:
+    """The trial with the lowest validation error, and of equal ones the earliest."""
+    return min(trials, key=lambda trial: trial.score)
+
+
+def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    winner = winner_of(trials)
+    rows = [
+        (number, t.settings.learning_rate, t.settings.depth, t.settings.min_leaf, t.best_round, t.score, t is winner)
+        for number, t in enumerate(trials, start=1)
+    ]
+    schema = (
+        "trial int, learning_rate double, depth int, min_leaf int, "
+        "best_round int, validation_rmse double, is_winner boolean"
+    )
+    return small_table(spark, rows, schema)
 
 
-def tune_boosted(users: DataFrame, search: Search = Search()) -> Tuning:
-    """Random search: the trial with the lowest validation error wins, and of equal ones the earliest."""
-    candidates = search.draw()
-    runs = [partial(run_trial, users, settings) for settings in candidates]
+def tune_boosted(users: DataFrame, search: Search = Search()) -> tuple[list[Trial], BoostedModel]:
+    """Run a random search; return its trials, and the winner's settings refitted on 'train' and 'validation'."""
     refit = partial(fit_boosted, users.where("split IN ('train', 'validation')"))
-    if len(candidates) == 1:
+    if search.n_trials == 1:
         # A lone trial is sure to win, so its refit need not wait for it.
-        trial, model = side_by_side(users.sparkSession, *runs, partial(refit, *candidates))
-        return Tuning([trial], trial, model)
-    trials = side_by_side(users.sparkSession, *runs)
-    winner = min(trials, key=lambda trial: trial.score)
-    return Tuning(trials, winner, refit(winner.settings))
+        return tuple(side_by_side(users.sparkSession, partial(run_trials, users, search), partial(refit, *search.draw())))
+    trials = run_trials(users, search)
+    return trials, refit(winner_of(trials).settings)

@@ -5,7 +5,7 @@ Operators here take the output of :func:`ledgercast.operators.cashflow.by_mode`.
 
 from pyspark.sql import Column, DataFrame
 
-from ledgercast.functions.money import AVERAGE, average
+from ledgercast.functions.money import average
 from ledgercast.functions.reshape import as_rows
 from ledgercast.months import Months
 from ledgercast.operators.cashflow import month_columns
@@ -25,7 +25,7 @@ def predict_by_average(modes: DataFrame, months: Months) -> DataFrame:
 def predict_by_both(modes: DataFrame, months: Months) -> DataFrame:
     """Score the last month with two models: 'last_month' repeats the month before, 'average' the mean."""
     *history, target = month_columns("total", months)
-    predictions = {"last_month": f"CAST({history[-1]} AS {AVERAGE})", "average": "average"}
+    predictions = {"last_month": history[-1], "average": "average"}
     models = as_rows({"model": f"'{name}'", "prediction": value} for name, value in predictions.items())
     scored = modes.withColumn("average", average(history)).select("*", models)
     return scored.withColumnRenamed(target, "actual").drop("average", *history)

@@ -18,6 +18,7 @@ FEATURES = ("transaction_type", "agent", "mcc_explanation")
 # Categories are lookup labels, so they are few; each one becomes a column of every feature vector.
 MAX_CATEGORIES = 10_000
 
+_AMOUNT = ("amount", "")
 _VOCABULARY_SCHEMA = "feature string, category string, slot int, n_rows bigint"
 _SCALER_SCHEMA = (
     f"feature string, category string, n bigint, mean double, std double, total {TOTAL}, squares {SQUARES}"
@@ -103,42 +104,45 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Scaler:
-    """Mean and population deviation of the amount and of every indicator, fitted on ``n_rows`` rows."""
+    """Mean and population deviation of the amount and of the indicator of every slot."""
 
     vocabulary: Vocabulary
-    n_rows: int
     amount: Moments
+    indicators: tuple[Moments, ...]
 
     @classmethod
     def fit(cls, enriched: DataFrame) -> "Scaler":
         """Fit the scaler and its vocabulary in one pass."""
         sums = _sums_by_category(enriched, *power_sums())
-        n_rows, *amount = sums.pop(("amount", ""), (0,))
-        return cls(Vocabulary.of({key: values[0] for key, values in sums.items()}), n_rows, Moments(*amount))
+        n_rows, *amount = sums.pop(_AMOUNT, (0,))
+        counts = {key: Decimal(values[0]) for key, values in sums.items()}
+        return cls._of(Moments(*amount), {key: Moments(n_rows, count, count) for key, count in counts.items()})
+
+    @classmethod
+    def identity(cls, vocabulary: Vocabulary) -> "Scaler":
+        """A scaler that leaves every value as it is, which switches scaling off."""
+        unchanged = Moments(1, Decimal(0), Decimal(1))
+        return cls(vocabulary, unchanged, (unchanged,) * len(vocabulary))
 
     @classmethod
     def load(cls, folder: Folder) -> "Scaler":
         rows = collect_bounded(folder.read("scaler", _SCALER_SCHEMA), MAX_CATEGORIES, "categories")
-        amount = next(row for row in rows if row.feature == "amount")
-        indicators = [row for row in rows if row is not amount]
-        return cls(
-            Vocabulary.of({(row.feature, row.category): int(row.total) for row in indicators}),
-            max((row.n for row in indicators), default=0),
-            Moments(amount.n, amount.total, amount.squares),
-        )
+        columns = {(row.feature, row.category): Moments(row.n, row.total, row.squares) for row in rows}
+        return cls._of(columns.pop(_AMOUNT), columns)
+
+    @classmethod
+    def _of(cls, amount: Moments, indicators: dict[tuple[str, str], Moments]) -> "Scaler":
+        vocabulary = Vocabulary.of({key: int(column.total) for key, column in indicators.items()})
+        return cls(vocabulary, amount, tuple(indicators[c.feature, c.name] for c in vocabulary.categories))
 
     def save(self, folder: Folder) -> DataFrame:
-        names = [("amount", ""), *((c.feature, c.name) for c in self.vocabulary.categories)]
+        names = [_AMOUNT, *((c.feature, c.name) for c in self.vocabulary.categories)]
         rows = [
             (*name, column.n, column.mean, column.std, column.total, column.squares)
             for name, column in zip(names, [self.amount, *self.indicators])
         ]
         return folder.write("scaler", small_table(folder.spark, rows, _SCALER_SCHEMA))
 
-    @property
-    def indicators(self) -> list[Moments]:
-        return [Moments(self.n_rows, Decimal(c.n_rows), Decimal(c.n_rows)) for c in self.vocabulary.categories]
-
     def category_sums(self, counts: str, n_rows: str) -> Column:
         """Per slot, the sum of the scaled indicator over ``n_rows`` rows with the given category counts."""
         sums = (column.z_sum(f"{counts}[{slot}]", n_rows) for slot, column in enumerate(self.indicators))

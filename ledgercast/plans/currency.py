@@ -15,9 +15,10 @@ from ledgercast.months import HISTORY, Months
 from ledgercast.operators import cashflow, evaluation, features
 from ledgercast.operators.cashflow import MODES
 from ledgercast.operators.encoding import Vocabulary
-from ledgercast.operators.enrichment import distinct_messages, enrich, usable, with_direction
+from ledgercast.operators.enrichment import enrich, usable
 from ledgercast.operators.features import FeatureTable, View
 from ledgercast.operators.users import user_spine
+from ledgercast.plans.history import enriched_feed
 from ledgercast.plans.ingestion import ingest_exports
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.forecast_text import write_forecast_text
@@ -137,8 +138,8 @@ def review_forecasts(forecasts: DataFrame, tables: Tables, out: Folder, month: M
 
     Stores and returns each user's ``errors``, and stores the ``metrics`` of the forecast and the baseline.
     """
-    messages = with_direction(distinct_messages(usable(tables.feed, month)), tables.types)
-    actuals = cashflow.by_mode(cashflow.user_months(messages, month), month).toDF("user_id", "mode", "actual")
+    totals = cashflow.user_months(enriched_feed(tables, month), month)
+    actuals = cashflow.by_mode(totals, month).toDF("user_id", "mode", "actual")
     joined = forecasts.join(actuals, ["user_id", "mode"], "full").fillna({"actual": 0})
     errors = out.write(
         "errors",

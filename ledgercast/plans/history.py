@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ledgercast.months import HISTORY, Months
 from ledgercast.operators import cashflow, features
 from ledgercast.operators.encoding import Scaler, Vocabulary
-from ledgercast.operators.enrichment import enrich, usable, with_direction
+from ledgercast.operators.enrichment import distinct_messages, enrich, usable, with_direction
 from ledgercast.operators.features import FeatureTable, View
 from ledgercast.sources.tables import Tables
 
@@ -18,6 +18,11 @@ def enriched_history(tables: Tables, months: Months = HISTORY) -> DataFrame:
     return enrich(usable(tables.transactions, months), tables.types, tables.groups)
 
 
+def enriched_feed(tables: Tables, months: Months) -> DataFrame:
+    """The feed's messages that would count as history of ``months``, each once."""
+    return enrich(distinct_messages(usable(tables.feed, months)), tables.types, tables.groups)
+
+
 def mode_totals(tables: Tables, months: Months = HISTORY) -> DataFrame:
     """One row per user and mode with the monthly totals."""
     return cashflow.by_mode(cashflow.user_months(directed_history(tables, months), months), months)

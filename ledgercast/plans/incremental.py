@@ -19,6 +19,8 @@ from ledgercast.sources import schemas
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.versioned import AppendTable, KeyedTable
 
+_POWER_SUMS = f"n bigint, total {TOTAL}, squares {SQUARES}"
+
 
 @dataclass(frozen=True)
 class FeedSummary:
@@ -98,8 +100,10 @@ def user_list(folder: Folder, users: DataFrame, months: Months) -> FeedSummary:
 
 
 def start_scaler(folder: Folder, history: DataFrame) -> None:
-    """Store the power sums of the history's amounts, from which :func:`update_scaler` continues."""
-    folder.write("history", history.agg(*moments.power_sums()))
+    """Store the power sums of the history's amounts, unless that is done; :func:`update_scaler` adds to them."""
+    start = AppendTable(folder / "history", _POWER_SUMS)
+    if start.version() < 0:
+        start.append(history.agg(*moments.power_sums()), 0)
 
 
 def update_scaler(folder: Folder, batch: DataFrame, months: Months) -> DataFrame:
@@ -109,11 +113,10 @@ def update_scaler(folder: Folder, batch: DataFrame, months: Months) -> DataFrame
         priced = usable(rows, months).where("amount IS NOT NULL")
         return priced.groupBy(F.to_date("booked_at").alias("booking_day")).agg(*moments.power_sums())
 
-    sums = f"n bigint, total {TOTAL}, squares {SQUARES}"
-    days = FeedSummary.at(folder, f"booking_day date, {sums}", ["booking_day"], by_day)
+    days = FeedSummary.at(folder, f"booking_day date, {_POWER_SUMS}", ["booking_day"], by_day)
     days.apply(batch)
     # The history has no booking day, so it comes first. The window spans one row per day.
-    history = folder.read("history", sums)
+    history = AppendTable(folder / "history", _POWER_SUMS).read()
     so_far = [F.sum(name).over(Window.orderBy("booking_day")).cast(kind).alias(name) for name, kind in history.dtypes]
     versions = (
         days.table.read()

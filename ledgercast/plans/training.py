@@ -13,7 +13,7 @@ from ledgercast.models.classifier import fit_surplus
 from ledgercast.models.forest import ForestModel, ForestSettings, fit_forest
 from ledgercast.models.linear import LinearModel
 from ledgercast.models.neural import NeuralModel, NeuralSettings, fit_neural
-from ledgercast.models.tuning import Search, Tuning, run_trial, tune_boosted
+from ledgercast.models.tuning import Search, Trial, run_trial, trials_table, tune_boosted, winner_of
 from ledgercast.operators import credit, evaluation
 from ledgercast.operators.features import FeatureTable
 from ledgercast.operators.users import SEED, with_random_split, without_validation
@@ -84,16 +84,15 @@ def train_boosted(examples: Examples, out: Folder, settings: Settings) -> Booste
     return BoostedModel.load(out / "model")
 
 
-def _tune(examples: Examples, out: Folder, search: Search) -> Tuning:
-    tuning = tune_boosted(examples.users, search)
-    out.write("trials", tuning.trials_table(out.spark))
-    tuning.model.save(out / "model")
-    return tuning
+def _tune(examples: Examples, out: Folder, search: Search) -> tuple[Trial, BoostedModel]:
+    trials, refitted = tune_boosted(examples.users, search)
+    out.write("trials", trials_table(out.spark, trials))
+    refitted.save(out / "model")
+    return winner_of(trials), BoostedModel.load(out / "model")
 
 
 def train_tuned(examples: Examples, out: Folder, settings: Settings) -> BoostedModel:
-    _tune(examples, out, settings.search)
-    return BoostedModel.load(out / "model")
+    return _tune(examples, out, settings.search)[1]
 
 
 def train_neural(examples: Examples, out: Folder, settings: Settings) -> NeuralModel:
@@ -145,9 +144,8 @@ def trace_learning(examples: Examples, out: Folder, settings: Settings = Setting
 
 def tune_and_refit(examples: Examples, out: Folder, settings: Settings = Settings()) -> DataFrame:
     """Search boosting settings, and predict every user by the winner's best round and by its refit."""
-    tuning = _tune(examples, out, settings.search)
-    winner = tuning.winner
-    scored = tuning.model.predict(winner.best_model.predict(examples.users, output="trial_prediction"))
+    winner, refitted = _tune(examples, out, settings.search)
+    scored = refitted.predict(winner.best_model.predict(examples.users, output="trial_prediction"))
     return scored.selectExpr("user_id", "split", "label AS actual", "trial_prediction", "prediction").withColumns(
         {
             "learning_rate": F.lit(winner.settings.learning_rate),

@@ -1,6 +1,6 @@
 """Queries that return the per-user feature tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from ledgercast.functions.reshape import stacked
 from ledgercast.months import HISTORY
 from ledgercast.operators import diagnostics, features
 from ledgercast.operators.cashflow import DIRECTIONS
-from ledgercast.operators.encoding import Vocabulary
+from ledgercast.operators.encoding import Scaler, Vocabulary
 from ledgercast.operators.features import View
 from ledgercast.plans.history import currency_table, directed_history, enriched_history, scaled_table
 from ledgercast.queries import common_sql as sql
@@ -45,6 +45,13 @@ def net_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled_table(Tables(spark, data_dir), "net").frame
 
 
+def income_features_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of the scaled income features with scaling switched off: plain sums and plain counts."""
+    history = enriched_history(Tables(spark, data_dir))
+    scaler = Scaler.identity(Vocabulary.fit(history))
+    return features.scaled_features(history, scaler, HISTORY, ["income"])["income"].frame
+
+
 def roll_forward_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and expense features recomputed for March to July: the rows from which August is forecast."""
     history, recent = enriched_history(Tables(spark, data_dir)), HISTORY.without_first()
@@ -115,14 +122,21 @@ JOIN (SELECT user_id, list(n_set ORDER BY slot) AS category_counts FROM slot_cou
 """
 
 
-def _scaled_sql(sign: str, counted: str, columns: str) -> str:
-    """Standardize every transaction and sum, counting each by ``sign``; flags compare whole numbers of cents."""
+_STANDARDIZED = {
+    "amount": "(amount - avg(amount) OVER ()) / nullif(stddev_pop(amount) OVER (), 0)",
+    "exact": "cents * count(cents) OVER () - sum(cents) OVER ()",
+    "category": "coalesce((n_set - n_counted * mean) / nullif(std, 0), 0)",
+}
+_UNSCALED = {"amount": "CAST(amount AS DOUBLE)", "exact": "cents", "category": "CAST(n_set AS DOUBLE)"}
+
+
+def _scaled_sql(sign: str, counted: str, columns: str, scaling: Mapping[str, str] = _STANDARDIZED) -> str:
+    """Scale every transaction and sum, counting each by ``sign``; flags compare whole numbers of cents."""
     return f"""
 WITH {sql.SCALER}, {_slot_counts_sql(counted)},
 scaled AS (
     SELECT user_id, month, CAST(direction = 'In' AS INTEGER) AS is_in, CAST(direction = 'Out' AS INTEGER) AS is_out,
-           (amount - avg(amount) OVER ()) / nullif(stddev_pop(amount) OVER (), 0) AS z,
-           cents * count(cents) OVER () - sum(cents) OVER () AS exact
+           {scaling["amount"]} AS z, {scaling["exact"]} AS exact
     FROM (SELECT *, CAST(CAST(amount AS DECIMAL(28, 2)) * 100 AS HUGEINT) AS cents FROM history)
 ),
 sums AS (
@@ -136,7 +150,7 @@ sums AS (
 SELECT user_id, {columns}
 FROM (SELECT user_id, list(COLUMNS(* EXCLUDE (user_id, month)) ORDER BY month) FROM sums GROUP BY user_id)
 JOIN (
-    SELECT user_id, list(coalesce((n_set - n_counted * mean) / nullif(std, 0), 0) ORDER BY slot) AS category_sums
+    SELECT user_id, list({scaling["category"]} ORDER BY slot) AS category_sums
     FROM slot_counts JOIN indicator_scaler USING (slot) GROUP BY user_id
 ) USING (user_id)
 """
@@ -155,6 +169,9 @@ NET_FEATURES_SQL = _currency_sql("net", "month < 7", f"{_NETS}, category_counts"
 INCOME_FEATURES_SCALED_SQL = _scaled_sql("is_in", "direction = 'In'", f"{_MONTHS}, category_sums, {_TREND}")
 EXPENSE_FEATURES_SCALED_SQL = _scaled_sql("is_out", "direction = 'Out'", f"{_MONTHS}, category_sums, {_TREND}")
 NET_FEATURES_SCALED_SQL = _scaled_sql("is_in - is_out", "true", f"{_NETS}, category_sums")
+INCOME_FEATURES_UNSCALED_SQL = _scaled_sql(
+    "is_in", "direction = 'In'", f"{_MONTHS}, category_sums, {_TREND}", _UNSCALED
+)
 
 _LAGS = _listed("m[{place}] AS lag_{label}", range(3, 8), range(4, -1, -1))
 _LAG_TREND = _trend_sql(range(3, 8), range(4, -1, -1))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgercast.models.neural import fit_neural
+from ledgercast.models.tuning import Search, run_trials, trials_table
 from ledgercast.plans import study, training
 from ledgercast.plans.history import currency_table, scaled_table
 from ledgercast.plans.training import Examples, Trainer
@@ -47,6 +49,11 @@ def neural_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, training.train_neural)
 
 
+def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The income network's training and validation loss and MSE after each epoch."""
+    return fit_neural(_examples(spark, data_dir).train).history_table(spark)
+
+
 def net_boosted_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict income minus expenses directly with boosted trees."""
     return _predictions(spark, data_dir, training.train_boosted, "net")
@@ -62,6 +69,12 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.tune_and_refit(_examples(spark, data_dir), Folder.scratch(spark, "tuning"))
 
 
+def boosting_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A wider search for the net model: four trials with their settings, best round and validation error."""
+    trials = run_trials(_examples(spark, data_dir, "net").users, Search(n_trials=4))
+    return trials_table(spark, trials)
+
+
 def credit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each user ends July with a surplus, and the credit decision that follows from it."""
     examples = Examples.of(currency_table(Tables(spark, data_dir), "net"))

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgercast.functions.moments import snapped
+from ledgercast.months import HISTORY
+from ledgercast.operators.columns import numeric_summary
 from ledgercast.operators.encoding import Scaler, Vocabulary
 from ledgercast.operators.users import with_user_count
 from ledgercast.plans import preparation
-from ledgercast.plans.history import enriched_history
+from ledgercast.plans.history import enriched_feed, enriched_history
 from ledgercast.queries import common_sql as sql
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import Tables
@@ -67,6 +70,23 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_VOCABULARY_SQL = f"WITH {sql.VOCABULARY} SELECT * FROM vocabulary"
 
 
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable transaction with a 0 or 1 for each category of the vocabulary, and its amount unscaled."""
+    history = enriched_history(Tables(spark, data_dir))
+    return Vocabulary.fit(history).one_hot(history).select("user_id", "month", "direction", "amount", "indicators")
+
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH {sql.VOCABULARY}
+SELECT user_id, month, direction, amount, [CAST(list_contains(own, entry) AS INTEGER) FOR entry IN entries] AS indicators
+FROM (
+    SELECT *, (SELECT list(feature || '=' || category ORDER BY slot) FROM vocabulary) AS entries,
+           ['transaction_type=' || transaction_type, 'agent=' || agent, 'mcc_explanation=' || mcc_explanation] AS own
+    FROM history
+)
+"""
+
+
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, store and reload the mean and deviation of the amount and of every indicator."""
     stored = Scaler.fit(enriched_history(Tables(spark, data_dir))).save(Folder.scratch(spark, "scaler"))
@@ -100,6 +120,33 @@ LEFT JOIN when_set m ON m.feature = 'mcc_explanation' AND m.category = mcc_expla
 """
 
 
+def scaled_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation of every numeric column of August's feed under the history's scaler.
+
+    They are 0 and 1 on the history itself, so the distance from that shows when a refit is due.
+    """
+    tables = Tables(spark, data_dir)
+    scaled = Scaler.fit(enriched_history(tables)).standardize(enriched_feed(tables, HISTORY.following))
+    summary = numeric_summary(scaled, exclude=["month", "type_z", "agent_z", "mcc_z"])
+    return summary.selectExpr("column_name", "n", f"{snapped('mean')} AS mean", "std")
+
+
+SCALED_FEED_SUMMARY_SQL = f"""
+WITH {sql.SCALER}, {sql.MESSAGES},
+august AS (SELECT * FROM messages WHERE user_id IS NOT NULL AND period = DATE '2016-08-01'),
+cells AS (
+    SELECT 'category_' || slot AS column_name, CAST(a.category IS NOT DISTINCT FROM s.category AS DOUBLE) AS value,
+           mean AS centre, std AS spread
+    FROM (SELECT {sql.EACH_CATEGORY} FROM august) a JOIN indicator_scaler s USING (feature)
+    UNION ALL
+    SELECT 'amount_z', amount, (SELECT mean FROM amount_scaler), (SELECT std FROM amount_scaler) FROM august
+)
+SELECT column_name, count(z) AS n, avg(z) AS mean, stddev_pop(z) AS std
+FROM (SELECT column_name, (value - centre) / coalesce(nullif(spread, 0), 1) AS z FROM cells)
+GROUP BY column_name
+"""
+
+
 def encode_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and scale the feed with the vocabulary and scaler stored from the history, and unscale it again."""
     tables, fitted = Tables(spark, data_dir), Folder.scratch(spark, "encoding")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.months import HISTORY
 from ledgercast.operators import amounts, categories, columns, quality
-from ledgercast.operators.enrichment import distinct_messages, enrich, usable, with_direction
+from ledgercast.operators.enrichment import enrich, with_direction
 from ledgercast.plans import exploration
-from ledgercast.plans.history import enriched_history
+from ledgercast.plans.history import enriched_feed, enriched_history
 from ledgercast.queries import common_sql as sql
 from ledgercast.session import materialize
 from ledgercast.sources.folder import Folder
@@ -217,8 +217,7 @@ FROM categorized GROUP BY ALL
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """August's category mix in the feed against the mix that the models were fitted on."""
     tables = Tables(spark, data_dir)
-    august = enrich(distinct_messages(usable(tables.feed, HISTORY.following)), tables.types, tables.groups)
-    return categories.drift(enriched_history(tables), august)
+    return categories.drift(enriched_history(tables), enriched_feed(tables, HISTORY.following))
 
 
 CATEGORY_DRIFT_SQL = f"""

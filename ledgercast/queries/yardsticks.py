@@ -23,7 +23,8 @@ SELECT mode, model, count(*) AS n_users, avg(pow(error, 2)) AS mse, sqrt(mse) AS
        CASE WHEN min(actual) = max(actual) THEN CAST(mse = 0 AS DOUBLE) ELSE 1 - mse / var_pop(actual) END AS r2,
        CAST(rank() OVER (PARTITION BY mode ORDER BY mse) AS INTEGER) AS rank
 FROM (
-    SELECT *, unnest(['last_month', 'average']) AS model, unnest([june - actual, earlier_average - actual]) AS error
+    SELECT *, unnest(['last_month', 'average']) AS model,
+           unnest([CAST(june - actual AS DOUBLE), CAST(earlier_average - actual AS DOUBLE)]) AS error
     FROM july
 )
 GROUP BY mode, model

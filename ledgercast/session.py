@@ -24,6 +24,8 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_MAX_SIDE_BY_SIDE = 8
+
 _scratch_lock = threading.Lock()
 
 
@@ -80,6 +82,6 @@ def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_SIDE_BY_SIDE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

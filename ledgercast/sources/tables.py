@@ -1,7 +1,7 @@
 """The input tables of one folder, stored as Parquet or as CSV files with headers."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
@@ -16,16 +16,18 @@ from ledgercast.sources.folder import Folder
 FORMATS = ("parquet", "csv")
 HISTORY_TABLES = ("bank_transactions", "transaction_types", "mcc_groups")
 
+_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read well-formed CSV files with headers. Columns are taken by position, and a bad value fails the job.
 
     Whole numbers may be written as ``4.0``, as exports of columns with gaps often do. Files that may
     hold faulty lines belong in :func:`ledgercast.plans.ingestion.ingest_exports`.
     """
-    whole = [field.name for field in schema if field.dataType == LongType()]
+    whole = [f.name for f in schema if f.dataType == LongType()]
     as_read = StructType([StructField(f.name, StringType()) if f.name in whole else f for f in schema])
-    rows = spark.read.csv(path, schema=as_read, header=True, escape='"', mode="FAILFAST")
+    rows = spark.read.options(**(_CSV_OPTIONS | options)).csv(path, schema=as_read)
     return rows.withColumns({name: F.regexp_replace(name, r"\.0\z", "").cast("bigint") for name in whole})
 
 
@@ -41,11 +43,13 @@ class Tables:
     """A folder with one file or subfolder per table, named ``<table>.<format>``.
 
     A table is only opened when a job asks for it, so the folder need not hold the others.
+    ``csv_options`` go to Spark's CSV reader, for example ``multiLine`` or ``dateFormat``.
     """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
+    csv_options: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -57,14 +61,14 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         schema = schemas.BY_TABLE[table]
         if self.format == "csv":
-            return read_csv(self.spark, self._location(table), schema)
+            return read_csv(self.spark, self._location(table), schema, **self.csv_options)
         return self.spark.read.schema(schema).parquet(self._location(table))
 
     def check_columns(self, table: str) -> None:
         """Fail if the stored columns are not the declared ones; a missing one would read as all null."""
         declared = schemas.BY_TABLE[table]
         if self.format == "csv":
-            header = self.spark.read.csv(self._location(table), header=True, escape='"').columns
+            header = self.spark.read.options(**(_CSV_OPTIONS | self.csv_options)).csv(self._location(table)).columns
             wrong = declared.names[len(header) :] + header[len(declared) :]
         else:
             stored = dict(self.spark.read.parquet(self._location(table)).dtypes)
