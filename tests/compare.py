@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -20,12 +21,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | list)]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
-
-
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: ([value is None for value in row], _sort_key(row)))
+    """Exact values first, so that rounding noise in doubles cannot pair the wrong rows."""
+    values = [item for value in row for item in (value if isinstance(value, list) else [value])]
+    exact = [value for value in values if value is not None and not isinstance(value, float)]
+    rounded = [round(value, 6) for value in values if isinstance(value, float)]
+    return [value is None for value in values], exact, rounded
 
 
 def _same(actual, expected) -> bool:
@@ -38,12 +38,20 @@ def _same(actual, expected) -> bool:
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     """Doubles may differ by rounding; everything else must be equal."""
-    actual, expected = _in_order(frame.collect()), _in_order(expected)
+    actual, expected = sorted(frame.collect(), key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"{got} instead of {wanted}"
 
 
+def by_key(frame: DataFrame, *keys: str) -> dict:
+    """A frame's rows by key, which must be unique."""
+    rows = frame.collect()
+    indexed = {itemgetter(*keys)(row): row for row in rows}
+    assert len(indexed) == len(rows)
+    return indexed
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as database:
         result = database.execute(statement)
