@@ -5,6 +5,7 @@ scaler built from them is the same however its rows arrived. The squares may add
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -44,6 +45,11 @@ def deviation(sample: bool = False) -> Column:
     return F.sqrt(F.try_divide(about_mean, n - 1 if sample else n))
 
 
+def doubles(values: Iterable[float]) -> str:
+    """SQL for an array of exactly these numbers."""
+    return f"CAST(array({', '.join(f'{value!r}D' for value in values)}) AS array<double>)"
+
+
 def snapped(value: str) -> str:
     """SQL for a double with rounding noise around zero removed."""
     return f"IF(abs({value}) < {NEGLIGIBLE}, 0D, {value})"
@@ -73,11 +79,11 @@ class Moments:
         """What z-scores are divided by: the deviation, or 1 where there is none."""
         return self.std or 1.0
 
-    def z_sum(self, value: str, count: str = "1") -> str:
-        """SQL for the sum of the z-scores of ``count`` values that add up to ``value``."""
+    def z_score(self, value: str) -> str:
+        """SQL for a value's distance from the mean in deviations; null if the column had no values."""
         if not self.n:
             return "CAST(NULL AS double)"
-        return snapped(f"(CAST({value} AS double) - {count} * {self.mean!r}D) / {self.scale!r}D")
+        return snapped(f"(CAST({value} AS double) - {self.mean!r}D) / {self.scale!r}D")
 
     def unscale(self, z_score: Column) -> Column:
         """Undo a z-score."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,2)"
@@ -19,9 +19,26 @@ def total(where: str = "true", amount: str = "amount") -> Column:
     return F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE {where}), 0) AS {TOTAL})")
 
 
-def count_where(where: str) -> Column:
-    """Aggregate: the number of rows that meet a SQL condition."""
-    return F.expr(f"count(*) FILTER (WHERE {where})")
+def with_cents(transactions: DataFrame) -> DataFrame:
+    """Add each amount as two whole numbers for :func:`total_of_cents`: millions of cents, and the rest."""
+    cents = transactions.withColumn("cents", F.expr("CAST(amount * 100 AS bigint)"))
+    parts = {"megacents": "cents div 1000000", "cents": "cents % 1000000"}
+    return cents.withColumns({name: F.expr(f"coalesce({part}, 0)") for name, part in parts.items()})
+
+
+def total_of_cents(where: str) -> Column:
+    """Aggregate over :func:`with_cents`: the same as :func:`total`, for aggregations with many totals.
+
+    Integers are summed in place, while every step of a wide decimal sum allocates. Two of them hold
+    totals of up to 9e22.
+    """
+    parts = f"sum(megacents) FILTER (WHERE {where}) * 10000BD + sum(cents) FILTER (WHERE {where}) * 0.01BD"
+    return F.expr(f"coalesce(CAST({parts} AS {TOTAL}), 0)")
+
+
+def count_where(where: str, column: str = "*") -> Column:
+    """Aggregate: the number of rows, or of a column's non-null values, that meet a SQL condition."""
+    return F.expr(f"count({column}) FILTER (WHERE {where})")
 
 
 def difference(minuend: str, subtrahend: str) -> Column:

@@ -3,9 +3,9 @@
 MLlib's ``GBTRegressor`` makes one pass for every level of every tree: 3,000 for 500 trees of depth 6.
 Here a pass fits a whole block of rounds, by separating a tree's shape from its leaf values.
 
-* **Shapes** are proposed by the shards in turn, as in stochastic gradient boosting (Friedman, 2002).
-  The users with the largest residuals are shown to every proposer (Ke et al., 2017), so that a pooled
-  account gets its own leaf whichever shard holds it.
+* **Shapes** are proposed from slices of the shards in turn, as in stochastic gradient boosting
+  (Friedman, 2002). The users with the largest residuals are shown to every proposer (Ke et al., 2017),
+  so that a pooled account gets its own leaf whichever shard holds it.
 * **Leaf values** are exact over all users. Every shard reports each leaf's residual sum and how many
   of its users fall in each leaf of the block's earlier trees, which is all that is needed to fit the
   block's rounds one after the other. No round can therefore raise the training error.
@@ -14,7 +14,7 @@ Here a pass fits a whole block of rounds, by separating a tree's shape from its
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +31,15 @@ from ledgercast.sources.tables import small_table
 
 _SHARD_USERS = (250, 50_000)
 _PROPOSERS = 8
+_SLICE_USERS = 4096
 _OUTLIERS = 64
 
 # A shard's report grows with the square of the leaves in a block, so deep trees make for short blocks.
 _BLOCK_LEAVES = 1536
 _BLOCK_ROUNDS = 48
 
-# Stored residuals are brought up to date after this many rounds, so that passes need not replay them.
-_ROUNDS_PER_CHECKPOINT = 120
+# A pass replays the trees fitted since residuals were last stored. Storing them costs about this many trees.
+_CHECKPOINT_COST = 400
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,7 @@ class BoostedModel:
                     sums[number] += residual @ residual
             return sums
 
-        rows = users.select(as_floats("features"), "label")
-        sums = summarize(rows, rows.rdd.getNumPartitions(), squared_errors, np.add)
+        sums = summarize(users.select(as_floats("features"), "label"), squared_errors)
         if sums is None:
             return 0, [None] * len(self.trees)
         return int(sums[0]), np.sqrt(sums[1:] / sums[0]).tolist()
@@ -113,7 +113,7 @@ class _Users(NamedTuple):
     features: np.ndarray
     residual: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "_Users":
+    def take(self, rows: np.ndarray | slice) -> "_Users":
         return _Users(*(column[rows] for column in self))
 
     def together_with(self, other: "_Users") -> "_Users":
@@ -168,6 +168,7 @@ class _Pass:
     outliers: _Users | None
     proposers: Sequence[int]
     n_wanted: int
+    number: int
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> _Report:
         table = pa.Table.from_batches(batches)
@@ -190,7 +191,9 @@ class _Pass:
 
     def _propose(self, users: _Users, turn: int) -> dict[int, Tree]:
         """Shapes for every ``len(proposers)``-th round of the next block, by its place in the block."""
-        ordinary = users.take(~np.isin(users.key, self.outliers.key))
+        n_slices = math.ceil(len(users.key) / _SLICE_USERS)
+        ordinary = users.take(slice(self.number % n_slices, None, n_slices))
+        ordinary = ordinary.take(~np.isin(ordinary.key, self.outliers.key))
         _, features, residual = ordinary.together_with(self.outliers)
         weight = np.ones(len(residual))
         weight[: len(ordinary.key)] = (self.n_users - len(self.outliers.key)) / max(len(ordinary.key), 1)
@@ -227,22 +230,26 @@ def fit_boosted(users: DataFrame, settings: BoostingSettings = BoostingSettings(
     rows = into_shards(users.select("user_id", as_floats("features"), residual), n_shards)
 
     fitted, shapes, outliers = [], [], None
-    n_stored = next_proposer = 0
+    n_passes = n_stored = n_replayed = 0
+    turns = cycle(range(n_shards))
     leaves_per_tree = min(2**settings.depth, math.ceil(n_users / settings.min_leaf))
     while len(fitted) < settings.rounds:
-        n_open = settings.rounds - len(fitted) - len(shapes)
-        n_wanted = min(n_open, _BLOCK_ROUNDS, math.ceil(_BLOCK_LEAVES / leaves_per_tree)) if outliers else 0
-        proposers = [(next_proposer + turn) % n_shards for turn in range(min(n_wanted, n_shards, _PROPOSERS))]
-        next_proposer += len(proposers)
+        n_replayed += len(fitted) - n_stored
+        if n_replayed > _CHECKPOINT_COST:
+            explained = BoostedModel(0.0, fitted[n_stored:]).predict(rows)
+            rows = materialize(explained.selectExpr("features", "residual - prediction AS residual", "shard"))
+            n_stored, n_replayed = len(fitted), 0
+
+        # The first pass only finds the outliers.
+        n_open = settings.rounds - len(fitted) - len(shapes) if n_passes else 0
+        n_wanted = min(n_open, _BLOCK_ROUNDS, math.ceil(_BLOCK_LEAVES / leaves_per_tree))
+        proposers = list(islice(turns, min(n_wanted, n_shards, _PROPOSERS)))
+        this_pass = _Pass(settings, n_users, fitted[n_stored:], shapes, outliers, proposers, n_wanted, n_passes)
+        report = summarize(rows, this_pass, n_partitions=n_shards)
+        n_passes += 1
 
-        this_pass = _Pass(settings, n_users, fitted[n_stored:], shapes, outliers, proposers, n_wanted)
-        report = summarize(rows, n_shards, this_pass, _Report.__add__)
         fitted += report.fit_leaves(shapes, settings)
         shapes, outliers = _next_block(report.proposals), report.outliers
         if shapes:
             leaves_per_tree = np.mean([len(shape.value) for shape in shapes])
-        if len(fitted) - n_stored >= _ROUNDS_PER_CHECKPOINT and n_open > n_wanted:
-            explained = BoostedModel(0.0, fitted[n_stored:]).predict(rows)
-            rows = materialize(explained.selectExpr("features", "residual - prediction AS residual", "shard"))
-            n_stored = len(fitted)
     return BoostedModel(base, fitted)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.functions.moments import doubles
 from ledgercast.models.shards import as_matrix, summarize
 from ledgercast.sources.folder import Folder
 
@@ -45,8 +46,7 @@ class LinearModel:
         return {"intercept": self.intercept} | dict(zip(feature_names, self.coefficients, strict=True))
 
     def predict(self, users: DataFrame, features: str = "features", output: str = "prediction") -> DataFrame:
-        weights = ", ".join(f"{weight!r}D" for weight in self.coefficients)
-        terms = f"zip_with({features}, array({weights}), (value, weight) -> value * weight)"
+        terms = f"zip_with({features}, {doubles(self.coefficients)}, (value, weight) -> value * weight)"
         return users.withColumn(output, F.expr(f"aggregate({terms}, {self.intercept!r}D, (sum, term) -> sum + term)"))
 
 
@@ -83,7 +83,7 @@ def _factor_partition(batches: Iterator[pa.RecordBatch]) -> dict[str, Factor]:
 def factorize_each(users: DataFrame, problem: Column) -> dict[str, Factor]:
     """The factor of ``features`` and ``label`` for each of a few named problems, all from one pass."""
     rows = users.select(problem.alias("problem"), "features", "label")
-    return summarize(rows, rows.rdd.getNumPartitions(), _factor_partition, _add_factors) or {}
+    return summarize(rows, _factor_partition, _add_factors) or {}
 
 
 def factorize(users: DataFrame) -> Factor:

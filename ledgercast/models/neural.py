@@ -31,6 +31,10 @@ _VARIANCE_FLOOR = 1e-3
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-7
 
+# Weights of unused units decay until they are subnormal numbers, on which processors are many times slower.
+_FLUSH_EVERY = 64
+_FLUSH_BELOW = 1e-16
+
 _SHARD_USERS = (400, 50_000)
 
 # Shards run whole epochs, but as few as keep them from drifting apart between two averages.
@@ -150,6 +154,9 @@ def _train_shard(
                 moment += (1 - decay) * (value - moment)
             rate = settings.learning_rate * math.sqrt(1 - _ADAM_DECAYS[1] ** steps) / (1 - _ADAM_DECAYS[0] ** steps)
             network.vector -= rate * moments[0] / (np.sqrt(moments[1]) + _ADAM_EPSILON)
+            if len(seen) % _FLUSH_EVERY == 1:
+                for values in (network.vector, moments):
+                    values[np.abs(values) < _FLUSH_BELOW] = 0
         # Predictions are normalized like the typical batch; a mean would follow the pooled account's.
         for part, values in zip(statistics, zip(*seen)):
             part[:] = np.median(values, axis=0)
@@ -225,10 +232,10 @@ def fit_neural(users: DataFrame, settings: NeuralSettings = NeuralSettings()) ->
     stride = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), _EPOCHS_PER_PASS)
     for first in range(0, settings.epochs, stride):
         epochs = range(first, min(first + stride, settings.epochs))
-        passes.append(summarize(train, n_shards, partial(_train_shard, passes[-1], epochs, settings), _Progress.__add__))
+        passes.append(summarize(train, partial(_train_shard, passes[-1], epochs, settings), n_partitions=n_shards))
 
     snapshots = np.concatenate([progress.snapshots for progress in passes[1:]])
-    validated = summarize(validation, validation.rdd.getNumPartitions(), partial(_validate_shard, snapshots), np.add)
+    validated = summarize(validation, partial(_validate_shard, snapshots))
     history = np.hstack([np.concatenate([progress.errors for progress in passes]), validated / n_validation])
     history[:, [0, 2]] += [[Network(n_features, vector).penalty()] for vector in snapshots]
     return NeuralModel(snapshots[-1], history.tolist())

@@ -6,6 +6,7 @@ only the tasks that it was running.
 
 import io
 import math
+import operator
 import pickle
 import threading
 import weakref
@@ -74,33 +75,36 @@ def into_shards(users: DataFrame, n_shards: int) -> DataFrame:
     return materialize(dealt.withColumn("shard", F.spark_partition_id()).drop("user_id"))
 
 
+def _one_row_per_partition(rows: DataFrame, summary_of: Callable[[Iterator[pa.RecordBatch]], Summary]) -> DataFrame:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(summary_of(chain([first], batches)))]})
+
+    return rows.mapInArrow(task, "summary binary")
+
+
 def summarize(
     rows: DataFrame,
-    n_partitions: int,
-    of_partition: Callable[[Iterator[pa.RecordBatch]], Summary],
-    merge: Callable[[Summary, Summary], Summary],
+    summary_of: Callable[[Iterator[pa.RecordBatch]], Summary],
+    merge: Callable[[Summary, Summary], Summary] = operator.add,
+    n_partitions: int | None = None,
 ) -> Summary | None:
-    """Summarize each of ``n_partitions`` non-empty partitions and merge the summaries; None without rows.
+    """Summarize each non-empty partition and merge the summaries; None if there are no rows.
 
-    Many summaries are first merged on the executors, :data:`FAN_IN` at a time.
+    Many summaries are first merged on the executors, :data:`FAN_IN` at a time. Passing the number of
+    partitions, where it is known, saves planning the table once more.
     """
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
-        return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
-
-    def run(reducer: Callable[[Iterator[pa.RecordBatch]], Summary], frame: DataFrame) -> DataFrame:
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = next(batches, None)
-            if first is not None:
-                yield pa.record_batch({"summary": [pickle.dumps(reducer(chain([first], batches)))]})
-
-        return frame.mapInArrow(task, "summary binary")
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Summary:
+        return reduce(merge, (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"]))
 
     ship_package(rows.sparkSession)
-    summaries = run(of_partition, rows)
+    n_partitions = n_partitions or rows.rdd.getNumPartitions()
+    summaries = _one_row_per_partition(rows, summary_of)
     while n_partitions > FAN_IN:
         n_partitions = math.ceil(n_partitions / FAN_IN)
-        numbered = summaries.withColumn("origin", F.spark_partition_id())
-        summaries = run(lambda batches: reduce(merge, unpack(batches)), numbered.repartitionById(n_partitions, "origin"))
-    merged = [pickle.loads(row.summary) for row in summaries.collect()]
-    return reduce(merge, merged) if merged else None
+        regrouped = summaries.withColumn("origin", F.spark_partition_id()).repartitionById(n_partitions, "origin")
+        summaries = _one_row_per_partition(regrouped, merge_all)
+    remaining = summaries.toArrow()
+    return merge_all(remaining.to_batches()) if len(remaining) else None

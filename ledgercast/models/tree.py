@@ -5,14 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-SCHEMA = "feature array<int>, threshold array<float>, child array<int>, value array<double>"
+SCHEMA = "feature array<bigint>, threshold array<float>, child array<bigint>, value array<double>"
 
 
 class Tree(NamedTuple):
     """Nodes in breadth-first order, and one ``value`` per leaf.
 
-    An inner node sends rows above its ``threshold`` to node ``child + 1`` and others to node ``child``.
-    A leaf has the ``feature`` -1, and its ``child`` is its index in ``value``.
+    A node sends rows above its ``threshold`` to node ``child + 1`` and the others to node ``child``.
+    A leaf has the ``feature`` -1 and keeps its rows: its threshold is infinite and it is its own child.
     """
 
     feature: np.ndarray
@@ -22,19 +22,17 @@ class Tree(NamedTuple):
 
     @classmethod
     def of(cls, *columns: Sequence) -> "Tree":
-        return cls(*map(np.asarray, columns, (np.int32, np.float32, np.int32, np.float64)))
+        return cls(*map(np.asarray, columns, (np.int64, np.float32, np.int64, np.float64)))
 
     def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row of a matrix ends in."""
-        node = np.zeros(len(features), np.int32)
-        rows = np.arange(len(features))
-        while len(rows := rows[self.feature[node[rows]] >= 0]):
-            at = node[rows]
-            node[rows] = self.child[at] + (features[rows, self.feature[at]] > self.threshold[at])
-        return self.child[node]
+        """For each row of a matrix, the index in ``value`` of the leaf that it ends in."""
+        node, row_start = np.zeros(len(features), np.int64), np.arange(0, features.size, features.shape[1])
+        while (tested := self.feature.take(node)).max() >= 0:
+            node = self.child.take(node) + (features.take(row_start + tested) > self.threshold.take(node))
+        return (np.cumsum(self.feature < 0) - 1).take(node)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return self.value[self.leaves(features)]
+        return self.value.take(self.leaves(features))
 
 
 def sort_columns(features: np.ndarray) -> np.ndarray:
@@ -42,6 +40,34 @@ def sort_columns(features: np.ndarray) -> np.ndarray:
     return np.argsort(features.T, axis=1, kind="stable")
 
 
+def _best_splits(
+    values: np.ndarray, weights: np.ndarray, deviations: np.ndarray, sizes: np.ndarray, min_leaf: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best feature and threshold; -1 and infinity where it cannot be split.
+
+    The matrices have a row per feature that lists the nodes one after another, each sorted by that
+    feature. Weighted deviations from a node's mean add up to 0, so their running sum restarts by itself.
+    """
+    ends = np.cumsum(sizes)
+    left = np.cumsum(weights, axis=1, out=weights)
+    through = left[0, ends - 1]
+    right = np.repeat(through, sizes) - left
+    left -= np.repeat(np.append(0, through[:-1]), sizes)
+    barred = (left < min_leaf - 1e-6) | (right < min_leaf - 1e-6)
+    barred[:, :-1] |= values[:, :-1] == values[:, 1:]
+    gain = np.square(np.cumsum(deviations, axis=1, out=deviations), out=deviations)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain /= np.multiply(left, right, out=left)
+    np.putmask(gain, barred, -1)
+
+    best_gain = gain.max(axis=0)
+    place = np.lexsort((-best_gain, np.repeat(ends, sizes)))[ends - sizes]
+    feature, splits = gain[:, place].argmax(axis=0), best_gain[place] >= 0
+    below, above = values[feature, place], values[feature, place + splits]
+    threshold = np.minimum((below + above) / 2, np.nextafter(above, below))
+    return np.where(splits, feature, -1), np.where(splits, threshold, np.inf)
+
+
 def grow(
     features: np.ndarray, order: np.ndarray, target: np.ndarray, weight: np.ndarray, depth: int, min_leaf: float
 ) -> Tree:
@@ -49,46 +75,34 @@ def grow(
 
     Every feature and every gap between two values is tried, and no leaf weighs less than ``min_leaf``.
     """
-    columns = np.ascontiguousarray(features.T)
-    sizes = np.array([order.shape[1]])
-    levels, n_nodes, n_leaves = [], 1, 0
+    values = np.take_along_axis(features.T, order, axis=1)
+    sizes, deviation = np.array([order.shape[1]]), np.zeros(len(target))
+    levels, n_nodes = [], 1
     for level in range(depth + 1):
-        # Each row of `order` lists the level's nodes one after another, each sorted by that feature.
-        starts = np.cumsum(sizes) - sizes
-        node, rows = np.repeat(np.arange(len(sizes)), sizes), order[0]
-        mass = np.bincount(node, weight[rows])
-        mean = np.bincount(node, (weight * target)[rows]) / mass
-        feature, threshold = np.full(len(sizes), -1), np.zeros(len(sizes), np.float32)
+        rows, node, starts = order[0], np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        mean = np.bincount(node, weight[rows] * target[rows]) / np.bincount(node, weight[rows])
+        feature, threshold = np.full(len(sizes), -1), np.full(len(sizes), np.inf)
         if level < depth:
-            deviation = np.zeros(len(target))
             deviation[rows] = weight[rows] * (target[rows] - mean[node])
-            left = np.cumsum(weight[order], axis=1) - (np.cumsum(mass) - mass)[node]
-            right = mass[node] - left
-            values = np.take_along_axis(columns, order, axis=1)
-            allowed = np.minimum(left, right) >= min_leaf
-            allowed[:, :-1] &= values[:, :-1] < values[:, 1:]
-            gain = np.cumsum(deviation[order], axis=1) ** 2
-            gain = np.divide(gain, left * right, out=np.full(order.shape, -1.0), where=allowed)
-            best_gain = gain.max(axis=0)
-            place = np.lexsort((-best_gain, node))[starts]
-            mixed = np.minimum.reduceat(target[rows], starts) < np.maximum.reduceat(target[rows], starts)
-            split = mixed & (best_gain[place] >= 0)
-            feature[split] = gain[:, place[split]].argmax(axis=0)
-            below, above = values[feature[split], place[split]], values[feature[split], place[split] + 1]
-            threshold[split] = np.minimum((below + above) / 2, np.nextafter(above, below))
+            feature, threshold = _best_splits(values, weight.take(order), deviation.take(order), sizes, min_leaf)
+            pure = np.minimum.reduceat(target[rows], starts) == np.maximum.reduceat(target[rows], starts)
+            feature[pure], threshold[pure] = -1, np.inf
 
         split = feature >= 0
-        first_child = 2 * (np.cumsum(split) - 1)
-        child = np.where(split, n_nodes + first_child, n_leaves + np.cumsum(~split) - 1)
+        first_child, n_children = 2 * (np.cumsum(split) - 1), 2 * int(split.sum())
+        child = n_nodes + np.where(split, first_child, np.arange(-len(sizes), 0))
         levels.append((feature, threshold, child, mean[~split]))
-        if not split.any():
+        if not n_children:
             break
-        n_children = 2 * int(split.sum())
-        n_nodes, n_leaves = n_nodes + n_children, n_leaves + (~split).sum()
+        n_nodes += n_children
+
+        # A stable sort by child keeps each feature's order, and moves the rows of leaves to the end.
         goes_to = np.empty(len(target), np.min_scalar_type(n_children))
         side = features[rows, feature[node]] > threshold[node]
         goes_to[rows] = np.where(split[node], first_child[node] + side, n_children)
         sizes = np.bincount(goes_to[rows])[:n_children]
-        regrouped = np.argsort(goes_to[order], axis=1, kind="stable")[:, : sizes.sum()]
-        order = np.take_along_axis(order, regrouped, axis=1)
+        needed = order if level + 1 < depth else order[:1]
+        moves = np.argsort(goes_to.take(needed), axis=1, kind="stable")[:, : sizes.sum()]
+        moves = moves + np.arange(0, needed.size, needed.shape[1])[:, None]
+        order, values = order.take(moves), values.take(moves)
     return Tree.of(*map(np.concatenate, zip(*levels)))

@@ -112,6 +112,7 @@ def tune_boosted(users: DataFrame, search: Search = Search()) -> tuple[list[Tria
     refit = partial(fit_boosted, users.where("split IN ('train', 'validation')"))
     if search.n_trials == 1:
         # A lone trial is sure to win, so its refit need not wait for it.
-        return tuple(side_by_side(users.sparkSession, partial(run_trials, users, search), partial(refit, *search.draw())))
+        both = partial(run_trials, users, search), partial(refit, *search.draw())
+        return tuple(side_by_side(users.sparkSession, *both))
     trials = run_trials(users, search)
     return trials, refit(winner_of(trials).settings)

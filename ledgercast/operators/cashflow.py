@@ -5,13 +5,15 @@ need one shuffle: every month is a conditional sum in a single aggregation by us
 quiet months with zeros and reduces a very active account to one row per task before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.functions.moments import snapped
-from ledgercast.functions.money import TOTAL, count_where, difference, total
+from ledgercast.functions.money import TOTAL, count_where, difference, total, total_of_cents, with_cents
 from ledgercast.functions.reshape import as_rows
 from ledgercast.months import Months
 
@@ -23,6 +25,8 @@ IS_EXPENSE = "direction = 'Out'"
 IS_FLOW = "direction IN ('In', 'Out')"
 
 _ROW_KINDS = {"n_in": IS_INCOME, "n_out": IS_EXPENSE, "n_other": f"({IS_FLOW}) IS NOT TRUE"}
+_IN, _OUT, _OTHER = range(3)
+_UNIX_EPOCH = date(1970, 1, 1)
 
 
 def check_modes(modes: Sequence[str]) -> None:
@@ -36,29 +40,31 @@ def month_columns(measure: str, months: Months) -> list[str]:
     return [f"{measure}_{period:%Y%m}" for period in months.periods]
 
 
-def monthly_sums(months: Months) -> dict[str, Column]:
-    """Aggregates for the income and the expenses of every month, by column name."""
-    return {
-        name: total(f"{month.condition()} AND direction = '{direction}'")
-        for mode, direction in DIRECTIONS.items()
-        for name, month in zip(month_columns(mode, months), months.each())
-    }
+def with_cell(transactions: DataFrame) -> DataFrame:
+    """Prepare rows for the monthly aggregates, which test ``cell``: one number for month and direction.
+
+    Dozens of richer conditions in one aggregation would grow its generated code past the 8,000 bytes
+    that the JVM compiles, and make it several times slower.
+    """
+    kind = f"CASE WHEN {IS_INCOME} THEN {_IN} WHEN {IS_EXPENSE} THEN {_OUT} ELSE {_OTHER} END"
+    first_day = "unix_date(trunc(transaction_date, 'month'))"
+    return with_cents(transactions).withColumn("cell", F.expr(f"coalesce({first_day} + {kind}, -1)"))
 
 
-def monthly_counts(measure: str, months: Months, where: str = "true") -> dict[str, Column]:
-    """Aggregates for the number of rows of every month that meet a condition, by column name."""
-    return {
-        name: count_where(f"{month.condition()} AND {where}")
-        for name, month in zip(month_columns(measure, months), months.each())
-    }
+def _per_month(measure: str, months: Months, kind: int, aggregate: Callable[[str], Column]) -> dict[str, Column]:
+    cells = [(period - _UNIX_EPOCH).days + kind for period in months.periods]
+    return {name: aggregate(f"cell = {cell}") for name, cell in zip(month_columns(measure, months), cells)}
+
+
+def monthly_sums(months: Months) -> dict[str, Column]:
+    """Aggregates for the income and the expenses of every month, by column name."""
+    return _per_month("income", months, _IN, total_of_cents) | _per_month("expense", months, _OUT, total_of_cents)
 
 
 def monthly_amount_counts(months: Months) -> dict[str, Column]:
     """Aggregates ``n_income`` and ``n_expense``: how many amounts make up each of :func:`monthly_sums`."""
-    counts = {}
-    for mode, direction in DIRECTIONS.items():
-        counts |= monthly_counts(f"n_{mode}", months, f"direction = '{direction}' AND amount IS NOT NULL")
-    return counts
+    amounts = partial(count_where, column="amount")
+    return _per_month("n_income", months, _IN, amounts) | _per_month("n_expense", months, _OUT, amounts)
 
 
 def count_active_months(months: Months) -> Column:
@@ -75,7 +81,7 @@ def with_nets(wide: DataFrame, months: Months) -> DataFrame:
 def user_months(transactions: DataFrame, months: Months, **aggregates: Column) -> DataFrame:
     """One wide row per user: income, expenses and net of every month, and any further aggregates."""
     columns = [column.alias(name) for name, column in (monthly_sums(months) | aggregates).items()]
-    return with_nets(transactions.groupBy("user_id").agg(*columns), months)
+    return with_nets(with_cell(transactions).groupBy("user_id").agg(*columns), months)
 
 
 def by_mode(wide: DataFrame, months: Months, *keep: str) -> DataFrame:
@@ -98,8 +104,8 @@ def month_direction_pivot(transactions: DataFrame, months: Months) -> DataFrame:
 def monthly_panel(transactions: DataFrame, months: Months) -> DataFrame:
     """One row per user and month, active or not, with the month's totals and row counts."""
     counts = {}
-    for kind, where in _ROW_KINDS.items():
-        counts |= monthly_counts(kind, months, where)
+    for measure, kind in zip(_ROW_KINDS, (_IN, _OUT, _OTHER)):
+        counts |= _per_month(measure, months, kind, count_where)
     rows = as_rows(
         {"period": f"DATE'{month.first}'"} | {name: month_columns(name, month)[0] for name in (*MODES, *_ROW_KINDS)}
         for month in months.each()

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.moments import SQUARES, Moments, power_sums
+from ledgercast.functions.moments import SQUARES, Moments, doubles, power_sums, snapped
 from ledgercast.functions.money import TOTAL
 from ledgercast.functions.reshape import as_rows
 from ledgercast.session import collect_bounded
@@ -74,29 +74,29 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.categories)
 
-    def with_slots(self, enriched: DataFrame) -> DataFrame:
-        """Add ``<feature>_slot`` for each feature; null for a null or unseen category."""
+    def with_slots(self, enriched: DataFrame, where: str = "true") -> DataFrame:
+        """Add ``<feature>_slot`` for each feature: -1 for a null or unseen category, and outside ``where``."""
         slots, first_slot = {}, 0
         for feature in FEATURES:
             names = [category.name for category in self.categories if category.feature == feature]
-            position = F.array_position(F.lit(names).cast("array<string>"), F.col(feature))
-            slots[f"{feature}_slot"] = (F.nullif(position, F.lit(0)) + (first_slot - 1)).cast("int")
+            position = F.array_position(F.lit(names).cast("array<string>"), F.when(F.expr(where), F.col(feature)))
+            slots[f"{feature}_slot"] = F.coalesce(F.nullifzero(position) + (first_slot - 1), F.lit(-1)).cast("int")
             first_slot += len(names)
         return enriched.withColumns(slots)
 
     def conditions(self) -> list[str]:
         """For each slot, a SQL condition on the output of :meth:`with_slots`: the row has that category."""
-        return [f"{category.feature}_slot <=> {slot}" for slot, category in enumerate(self.categories)]
+        return [f"{category.feature}_slot = {slot}" for slot, category in enumerate(self.categories)]
 
-    def counts(self, where: str = "true") -> Column:
-        """Aggregate over :meth:`with_slots`: the rows that meet a SQL condition, counted per slot."""
-        counts = (f"count(*) FILTER (WHERE {condition} AND {where})" for condition in self.conditions())
+    def counts(self) -> Column:
+        """Aggregate over :meth:`with_slots`: the rows counted per slot."""
+        counts = (f"count(*) FILTER (WHERE {condition})" for condition in self.conditions())
         return F.expr(f"CAST(array({', '.join(counts)}) AS array<bigint>)")
 
     def one_hot(self, enriched: DataFrame) -> DataFrame:
         """Add ``indicators``, a 0 or 1 per slot, and ``n_unseen``, the row's categories without a slot."""
         indicators = ", ".join(f"int({condition})" for condition in self.conditions())
-        unseen = " + ".join(f"int({feature} IS NOT NULL AND {feature}_slot IS NULL)" for feature in FEATURES)
+        unseen = " + ".join(f"int({feature} IS NOT NULL AND {feature}_slot < 0)" for feature in FEATURES)
         return self.with_slots(enriched).selectExpr(
             *enriched.columns, f"CAST(array({indicators}) AS array<int>) AS indicators", f"{unseen} AS n_unseen"
         )
@@ -145,8 +145,10 @@ class Scaler:
 
     def category_sums(self, counts: str, n_rows: str) -> Column:
         """Per slot, the sum of the scaled indicator over ``n_rows`` rows with the given category counts."""
-        sums = (column.z_sum(f"{counts}[{slot}]", n_rows) for slot, column in enumerate(self.indicators))
-        return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
+        means = doubles(column.mean for column in self.indicators)
+        scales = doubles(column.scale for column in self.indicators)
+        sums = f"transform({counts}, (n_set, slot) -> (n_set - {n_rows} * {means}[slot]) / {scales}[slot])"
+        return F.expr(f"transform({sums}, z_sum -> {snapped('z_sum')})")
 
     def standardize(self, enriched: DataFrame) -> DataFrame:
         """The base table: user, month, direction, ``amount_z`` and a z-score ``category_<slot>`` per slot.
@@ -154,15 +156,15 @@ class Scaler:
         ``type_z``, ``agent_z`` and ``mcc_z`` repeat the z-score of the one indicator of each feature
         that is set in the row, and are null where none is.
         """
-        when_set = f"CAST(array({', '.join(column.z_sum('1') for column in self.indicators)}) AS array<double>)"
+        when_set = f"CAST(array({', '.join(column.z_score('1') for column in self.indicators)}) AS array<double>)"
         own = [
             f"get({when_set}, {feature}_slot) AS {name}"
             for feature, name in zip(FEATURES, ("type_z", "agent_z", "mcc_z"))
         ]
         every = [
-            f"IF({condition}, {column.z_sum('1')}, {column.z_sum('0')}) AS category_{slot}"
+            f"IF({condition}, {column.z_score('1')}, {column.z_score('0')}) AS category_{slot}"
             for slot, (condition, column) in enumerate(zip(self.vocabulary.conditions(), self.indicators))
         ]
         return self.vocabulary.with_slots(enriched).selectExpr(
-            "user_id", "month", "direction", f"{self.amount.z_sum('amount')} AS amount_z", *own, *every
+            "user_id", "month", "direction", f"{self.amount.z_score('amount')} AS amount_z", *own, *every
         )

@@ -85,13 +85,15 @@ def _user_activity(
     Several views share one set of counters: rows are first counted by the views that they belong to,
     which leaves a handful of rows per user, and the result is stored for all views to read.
     """
-    rows = vocabulary.with_slots(enriched)
+    rows = cashflow.with_cell(enriched)
     named = [column.alias(name) for name, column in measures.items()]
     if len(views) == 1:
-        return rows.groupBy("user_id").agg(*named, vocabulary.counts(views[0].condition()).alias(views[0].name))
+        counted = vocabulary.with_slots(rows, where=views[0].condition())
+        return counted.groupBy("user_id").agg(*named, vocabulary.counts().alias(views[0].name))
 
     membership = [F.expr(view.condition()).alias(view.name) for view in views]
-    parts = rows.groupBy("user_id", *membership).agg(*named, vocabulary.counts().alias("counts"))
+    by_membership = vocabulary.with_slots(rows).groupBy("user_id", *membership)
+    parts = by_membership.agg(*named, vocabulary.counts().alias("counts"))
     types = dict(parts.dtypes)
     sums = [F.expr(f"CAST(sum({name}) AS {types[name]}) AS {name}") for name in measures]
     counts = [

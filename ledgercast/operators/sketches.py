@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.functions.moments import doubles
 from ledgercast.functions.money import AMOUNT, TOTAL
 from ledgercast.operators.amounts import QUARTILES
 from ledgercast.operators.cashflow import IS_FLOW
@@ -84,7 +85,7 @@ def with_percentile(rows: DataFrame, key: str, value: str, steps: int = 200) ->
     model, so there are only a few groups.
     """
     numbered = rows.withColumn("_number", F.col(value).cast("double"))
-    probabilities = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
+    probabilities = F.expr(doubles(step / steps for step in range(1, steps + 1)))
     marks = numbered.groupBy(key).agg(F.percentile_approx("_number", probabilities, _RANK_ACCURACY).alias("marks"))
     passed = F.size(F.filter("marks", lambda mark: mark <= F.col("_number")))
     return numbered.join(F.broadcast(marks), key).select(*rows.columns, (passed / steps).alias("percentile"))

@@ -141,12 +141,8 @@ def review_forecasts(forecasts: DataFrame, tables: Tables, out: Folder, month: M
     totals = cashflow.user_months(enriched_feed(tables, month), month)
     actuals = cashflow.by_mode(totals, month).toDF("user_id", "mode", "actual")
     joined = forecasts.join(actuals, ["user_id", "mode"], "full").fillna({"actual": 0})
-    errors = out.write(
-        "errors",
-        joined.selectExpr(
-            "user_id", "mode", "forecast IS NULL AS is_new", "actual", "baseline", "forecast", "forecast - actual AS error"
-        ),
-    )
+    columns = ("forecast IS NULL AS is_new", "actual", "baseline", "forecast", "forecast - actual AS error")
+    errors = out.write("errors", joined.selectExpr("user_id", "mode", *columns))
     scored = errors.where("NOT is_new").unpivot(["mode", "actual"], ["forecast", "baseline"], "model", "prediction")
     out.write("metrics", evaluation.regression_metrics(scored, ["mode", "model"]))
     return errors

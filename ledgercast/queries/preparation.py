@@ -78,7 +78,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ONE_HOT_ENCODE_SQL = f"""
 WITH {sql.VOCABULARY}
-SELECT user_id, month, direction, amount, [CAST(list_contains(own, entry) AS INTEGER) FOR entry IN entries] AS indicators
+SELECT user_id, month, direction, amount,
+       [CAST(list_contains(own, entry) AS INTEGER) FOR entry IN entries] AS indicators
 FROM (
     SELECT *, (SELECT list(feature || '=' || category ORDER BY slot) FROM vocabulary) AS entries,
            ['transaction_type=' || transaction_type, 'agent=' || agent, 'mcc_explanation=' || mcc_explanation] AS own

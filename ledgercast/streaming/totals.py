@@ -1,7 +1,6 @@
 """Streams that keep aggregates current. They set no watermark, because no message is too late to count."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgercast.functions.money import TOTAL, count_where

@@ -39,10 +39,10 @@ def test_active_users_are_within_five_percent_at_every_level(spark, data_dir):
                   count(DISTINCT user_id)
            FROM history GROUP BY CUBE (period, mcc_explanation)""",
     )
-    levels = {(False, False): "month_category", (False, True): "month", (True, False): "category", (True, True): "total"}
+    levels = [["month_category", "month"], ["category", "total"]]
     found = by_key(estimates.approx_active_users(spark, data_dir), "level", "month", "mcc_explanation")
     assert {key: row[3:] for key, row in found.items()} == {
-        (levels[month == "all", label == "all"], month, label): (n_rows, pytest.approx(n_users, rel=0.05, abs=2))
+        (levels[month == "all"][label == "all"], month, label): (n_rows, pytest.approx(n_users, rel=0.05, abs=2))
         for month, label, n_rows, n_users in groups
     }
 

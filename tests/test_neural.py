@@ -48,4 +48,5 @@ def test_the_last_fifth_only_validates(spark, out):
     last = model.history_table(spark).collect()[-1]
     assert last.epoch == 7
     assert last.validation_mse == pytest.approx(np.mean(errors**2), rel=1e-4)
-    assert last.validation_loss == pytest.approx(np.abs(errors).mean() + Network(5, model.parameters).penalty(), rel=1e-4)
+    penalty = Network(5, model.parameters).penalty()
+    assert last.validation_loss == pytest.approx(np.abs(errors).mean() + penalty, rel=1e-4)

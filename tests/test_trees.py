@@ -131,7 +131,8 @@ def test_the_forest_is_as_accurate_as_mllib_on_held_out_users(spark, out, cell_u
     train, (features, labels) = users_of(spark, *bent_signal(2000)), bent_signal(1000, seed=1)
     test = users_of(spark, features, labels)
     forest = fit_forest(train, out, ForestSettings(n_trees=25, cell_users=cell_users))
-    theirs = mllib_predictions(RandomForestRegressor(numTrees=25, maxDepth=12, featureSubsetStrategy="all"), train, test)
+    learner = RandomForestRegressor(numTrees=25, maxDepth=12, featureSubsetStrategy="all", seed=1)
+    theirs = mllib_predictions(learner, train, test)
     assert rmse(predictions_of(forest, test) - labels) < 1.1 * rmse(theirs - labels)
     assert forest.branches.select("tree").distinct().count() == 25
     assert (forest.branches.count() > 25) == (cell_users == 100)
