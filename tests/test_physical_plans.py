@@ -1,6 +1,7 @@
 """Properties of the query plans on which their cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -44,7 +45,9 @@ def test_per_user_tables_take_one_scan_and_one_shuffle_of_partial_sums(plan_of,
 
 
 def test_months_that_a_query_does_not_show_are_not_summed(plan_of):
-    assert plan_of(monthly.creditworthiness_labels).count("partial_sum") == 2
+    july = (date(2016, 7, 1) - date(1970, 1, 1)).days
+    summed = re.findall(r"partial_sum\(\S+ FILTER \(WHERE \(cell\S+ = (\d+)", plan_of(monthly.creditworthiness_labels))
+    assert set(map(int, summed)) == {july, july + 1}
 
 
 def test_the_amount_limit_reaches_the_scan(plan_of):
