@@ -11,7 +11,7 @@ from ledgercast.operators import credit, lookups
 from ledgercast.operators.cashflow import MODES
 from ledgercast.operators.enrichment import usable, with_messages
 from ledgercast.operators.users import SEED, user_spine
-from ledgercast.plans import currency, exploration, incremental, ingestion, preparation, study
+from ledgercast.plans import currency, deployment, exploration, incremental, ingestion, preparation, study
 from ledgercast.plans.forecast import run_forecasts
 from ledgercast.plans.history import enriched_history
 from ledgercast.plans.training import FORECASTERS, Settings
@@ -59,7 +59,12 @@ def _study(tables: Tables, out: Folder, args: Namespace) -> None:
 
 def _train(tables: Tables, out: Folder, args: Namespace) -> None:
     """Train and test one mode's linear and tuned boosted model in currency, without forecasting."""
-    study.train_in_currency(tables, out, args.mode, _months(args), _settings(args)).show()
+    deployment.train_models(tables, out, args.mode, _months(args), _settings(args)).show()
+
+
+def _predict(tables: Tables, out: Folder, args: Namespace) -> None:
+    """Forecast in currency with the two models that train stored."""
+    deployment.predict(tables, Folder(out.spark, args.models), out, _months(args))
 
 
 def _forecast(tables: Tables, out: Folder, args: Namespace) -> None:
@@ -142,7 +147,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": SEED, "help": "seed of the split and of the search"},
     "--with-feed": {"action": "store_true", "help": "add the feed's messages to the history"},
     "--exports": {"required": True, "help": "file or folder of raw CSV exports"},
-    "--models": {"default": "models", "help": "the 'models' folder that forecast-totals wrote"},
+    "--models": {"default": "models", "help": "train's output, or the 'models' folder of forecast-totals"},
     "--job": {"choices": list(_STREAMS), "required": True},
     "--arrivals": {"required": True, "help": "folder in which the stream's files arrive"},
     "--every": {"help": "keep running with this interval, such as '1 minute'; otherwise stop when caught up"},
@@ -157,6 +162,7 @@ _COMMANDS = {
     "encode": (_encode, *_PERIOD),
     "study": (_study, *_PERIOD),
     "train": (_train, "--mode", *_PERIOD, *_TUNING),
+    "predict": (_predict, "--models", *_PERIOD),
     "forecast": (_forecast, "--modes", *_PERIOD, *_TUNING),
     "forecast-totals": (_forecast_totals, *_PERIOD),
     "retrain": (_retrain, "--with-feed", *_PERIOD),

@@ -45,6 +45,11 @@ def deviation(sample: bool = False) -> Column:
     return F.sqrt(F.try_divide(about_mean, n - 1 if sample else n))
 
 
+def varies(column: str) -> Column:
+    """Aggregate: whether a column has several values. A merged variance can miss 0 by rounding."""
+    return F.min(column) < F.max(column)
+
+
 def doubles(values: Iterable[float]) -> str:
     """SQL for an array of exactly these numbers."""
     return f"CAST(array({', '.join(f'{value!r}D' for value in values)}) AS array<double>)"

@@ -36,6 +36,7 @@ _OUTLIERS = 64
 
 # A shard's report grows with the square of the leaves in a block, so deep trees make for short blocks.
 _BLOCK_LEAVES = 1536
+_MAX_BLOCK_LEAVES = 2048
 _BLOCK_ROUNDS = 48
 
 # A pass replays the trees fitted since residuals were last stored. Storing them costs about this many trees.
@@ -214,9 +215,9 @@ class _Pass:
 
 
 def _next_block(proposals: dict[int, Tree]) -> list[Tree]:
-    """The proposed shapes in order, as far as twice the intended leaves allow; the rest is proposed anew."""
+    """The proposed shapes in order, as many as fit in a block; the rest is proposed anew."""
     shapes = [proposals[place] for place in sorted(proposals)]
-    fitting = sum(leaves <= 2 * _BLOCK_LEAVES for leaves in accumulate(len(shape.value) for shape in shapes))
+    fitting = sum(leaves <= _MAX_BLOCK_LEAVES for leaves in accumulate(len(shape.value) for shape in shapes))
     return shapes[: max(fitting, 1)]
 
 
@@ -225,7 +226,7 @@ def fit_boosted(users: DataFrame, settings: BoostingSettings = BoostingSettings(
     n_users, base = users.agg(F.count("*"), F.avg(F.col("label").cast("decimal(34,12)")).cast("double")).first()
     if not n_users:
         raise ValueError("There are no users to train on.")
-    n_shards = count_shards(users, n_users, *_SHARD_USERS)
+    n_shards = count_shards(n_users, *_SHARD_USERS)
     residual = (F.col("label") - base).alias("residual")
     rows = into_shards(users.select("user_id", as_floats("features"), residual), n_shards)
 

@@ -221,7 +221,7 @@ def fit_neural(users: DataFrame, settings: NeuralSettings = NeuralSettings()) ->
     if not n_train:
         raise ValueError("There are no users to train on.")
     rows = users.select("user_id", as_floats("features"), "label")
-    n_shards = count_shards(users, n_train, *_SHARD_USERS)
+    n_shards = count_shards(n_train, *_SHARD_USERS)
     train = into_shards(rows.where(F.col("user_id") < first_validated), n_shards)
     validation = rows.where(F.col("user_id") >= first_validated).drop("user_id")
 

@@ -9,6 +9,7 @@ import math
 import operator
 import pickle
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -28,7 +29,9 @@ from ledgercast.sources.folder import Folder
 Summary = TypeVar("Summary")
 
 # The most summaries that are merged in one place.
-FAN_IN = 32
+FAN_IN = 16
+
+_SHARD_MULTIPLE = 8
 
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -44,9 +47,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in package.rglob("*.py"):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder.scratch(spark, "code")
-        folder.write_bytes("ledgercast-source.zip", archive.getvalue())
-        spark.sparkContext.addPyFile(folder.location("ledgercast-source.zip"))
+        folder, name = Folder.scratch(spark, "code"), f"ledgercast-{uuid.uuid4().hex}.zip"
+        folder.write_bytes(name, archive.getvalue())
+        spark.sparkContext.addPyFile(folder.location(name))
         _shipped_to.add(spark.sparkContext)
 
 
@@ -62,10 +65,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def count_shards(users: DataFrame, n_users: int, smallest: int, largest: int) -> int:
-    """A shard per core if each then holds ``smallest`` users, and more if each would exceed ``largest``."""
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, n_users // smallest), math.ceil(n_users / largest), 1)
+def count_shards(n_users: int, smallest: int, largest: int) -> int:
+    """How many shards of ``smallest`` to ``largest`` users to make. The cluster has no say, so fits repeat."""
+    return max(min(n_users // smallest, _SHARD_MULTIPLE * math.ceil(n_users / largest / _SHARD_MULTIPLE)), 1)
 
 
 def into_shards(users: DataFrame, n_shards: int) -> DataFrame:

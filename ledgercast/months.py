@@ -42,19 +42,20 @@ class Months:
     def each(self) -> list["Months"]:
         return [Months(period, 1) for period in self.periods]
 
-    def shifted(self, months: int) -> "Months":
-        return Months(add_months(self.first, months), self.length)
-
     def extended(self, months: int) -> "Months":
         return Months(self.first, self.length + months)
 
+    def latest(self, length: int) -> "Months":
+        """So many months, ending with the last of these."""
+        return Months.before(self.following.first, length)
+
     def without_last(self) -> "Months":
         """The months from which a model learns the last one."""
         return self.extended(-1)
 
     def without_first(self) -> "Months":
         """The months from which the following one is forecast."""
-        return self.extended(-1).shifted(1)
+        return self.latest(self.length - 1)
 
     def condition(self) -> str:
         """A SQL condition on ``transaction_date`` that file scans can push down."""

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.moments import snapped
 from ledgercast.functions.money import TOTAL, count_where, difference, total, total_of_cents, with_cents
 from ledgercast.functions.reshape import as_rows
 from ledgercast.months import Months
@@ -145,7 +144,8 @@ def rolling_features(panel: DataFrame, span: int = 5) -> DataFrame:
     trailing = in_order.rowsBetween(1 - span, 0)
     lagged = panel.select("user_id", "period", "net", modes).withColumns(
         {
-            "avg": F.sum("total").over(trailing).cast("double") / F.count("*").over(trailing),
+            "together": F.sum("total").over(trailing),
+            "n_months": F.count("*").over(trailing),
             "previous": F.lag("total").over(in_order),
             "before_previous": F.lag("total", 2).over(in_order),
             "previous_net": F.lag("net").over(in_order),
@@ -156,8 +156,8 @@ def rolling_features(panel: DataFrame, span: int = 5) -> DataFrame:
         "mode",
         "period",
         "total",
-        "avg",
-        f"{snapped('total - avg')} AS diff_avg",
+        "double(together) / n_months AS avg",
+        "double(total * n_months - together) / n_months AS diff_avg",
         "int(total = 0) AS one_empty_month",
         "int(total = 0) * int(previous = 0) AS two_empty_month",
         "int(total < previous) AS desc_1_month",

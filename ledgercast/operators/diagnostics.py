@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.functions.moments import varies
 from ledgercast.functions.money import TOTAL
 from ledgercast.functions.reshape import as_rows
 from ledgercast.months import Months
@@ -42,7 +43,8 @@ def label_correlation(users: DataFrame, key: str, features: Sequence[str], label
     Equal values share their mean rank. Features are ranked as distinct values that carry the sum of
     their users' label ranks, so feature ranks are never joined back. The table is read three times.
     """
-    covariance, variances = F.covar_pop("value", "label"), (F.var_pop("value"), F.var_pop("label"))
+    covariance = F.when(varies("value") & varies("label"), F.covar_pop("value", "label"))
+    variances = F.var_pop("value"), F.var_pop("label")
     by_value = (
         users.selectExpr(key, f"double({label}) AS label", *(f"double({name}) AS {name}" for name in features))
         .unpivot([key, "label"], list(features), "feature", "value")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgercast.functions.moments import varies
 from ledgercast.functions.reshape import as_rows
 from ledgercast.operators.ordering import cumulative, quantile
 
@@ -18,7 +19,7 @@ def _error() -> Column:
 def regression_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """MSE, RMSE, MAE and R2 per group. If all actuals are equal, R2 is 1 for a perfect fit and otherwise 0."""
     mse = F.avg(_error() * _error())
-    r2 = F.coalesce(1 - F.try_divide(mse, F.var_pop("actual")), (mse == 0).cast("double"))
+    r2 = F.when(varies("actual"), 1 - F.try_divide(mse, F.var_pop("actual"))).otherwise((mse == 0).cast("double"))
     return scored.groupBy(*keys).agg(
         F.count("*").alias("n_users"),
         mse.alias("mse"),

@@ -168,6 +168,12 @@ def currency_features(
     }
 
 
+def forecast_features(enriched: DataFrame, vocabulary: Vocabulary, mode: str, history: Months) -> FeatureTable:
+    """The currency table from which the month after ``history`` is forecast, for every user of ``enriched``."""
+    view = View(mode, history)
+    return currency_features(enriched, vocabulary, history, [view])[view]
+
+
 def _centred(activity: DataFrame, amount: Moments, months: Months) -> DataFrame:
     """Replace each monthly total by ``amount.n`` times the sum of its amounts' distances from the mean.
 

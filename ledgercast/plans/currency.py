@@ -76,8 +76,7 @@ class Forecaster:
 
     def features(self, enriched: DataFrame, mode: str, months: Months) -> FeatureTable:
         """The table from which the month after ``months`` is forecast, for every user of ``enriched``."""
-        view = View(mode, Months.before(months.following.first, self.span))
-        return features.currency_features(enriched, self.vocabulary, view.months, [view])[view]
+        return features.forecast_features(enriched, self.vocabulary, mode, months.latest(self.span))
 
     def apply(self, mode: str, table: FeatureTable) -> DataFrame:
         """Add ``last_total``, the mean of the history as ``baseline``, and the ``forecast`` to a feature table."""

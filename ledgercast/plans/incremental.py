@@ -47,7 +47,10 @@ class FeedSummary:
         writes, the next batch takes that version over and nothing is lost or doubled.
         """
         last = self.table.version()
-        unseen = distinct_messages(batch).join(self.messages.read(last), "message_id", "left_anti")
+        # A copy has the booking time of its original, so the files of other times are not even read.
+        earliest, latest = (batch.agg(extreme("booked_at")).scalar() for extreme in (F.min, F.max))
+        seen = self.messages.read(last).where(F.col("booked_at").between(earliest, latest))
+        unseen = distinct_messages(batch).join(seen, "message_id", "left_anti")
         changes = self.summarize(self.messages.append(unseen, last + 1))
         merged = [
             self.merges.get(name, F.sum)(name).cast(kind).alias(name)

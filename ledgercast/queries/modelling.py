@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.models.neural import fit_neural
 from ledgercast.models.tuning import Search, run_trials, trials_table
-from ledgercast.plans import study, training
+from ledgercast.plans import deployment, study, training
 from ledgercast.plans.history import currency_table, scaled_table
 from ledgercast.plans.training import Examples, Trainer
 from ledgercast.sources.folder import Folder
@@ -93,7 +93,7 @@ def expense_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the linear and the tuned boosted expense model, and report their errors in currency."""
-    return study.train_in_currency(Tables(spark, data_dir), Folder.scratch(spark, "training"), "expense")
+    return deployment.train_models(Tables(spark, data_dir), Folder.scratch(spark, "training"), "expense")
 
 
 def full_model_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class ForecastRefresh(StreamJob):
         super().__init__(out)
         self._tables = tables
         self._forecaster = Forecaster.load(models, ["net"])
-        self._months = Months.before(current.following.first, self._forecaster.span)
+        self._months = current.latest(self._forecaster.span)
         self._from_history = self._scored(self._features(usable(tables.transactions, self._months)))
         self._forecasts = KeyedTable(out / "forecasts", self._from_history.schema.toDDL(), ["user_id"])
 

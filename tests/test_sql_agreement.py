@@ -29,7 +29,12 @@ def uniform(spark, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "uniform"])
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    return samples.write_tables(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "uniform", "empty"])
 @pytest.mark.parametrize(("query", "statement"), STATED)
 def test_query_returns_the_rows_of_its_sql(spark, request, query, statement, tables):
     data_dir = request.getfixturevalue(tables).path

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.models.boosting import BoostedModel
+from ledgercast.months import HISTORY
 from ledgercast.operators.cashflow import MODES
-from ledgercast.operators.encoding import Vocabulary
 from ledgercast.operators.evaluation import regression_metrics
-from ledgercast.plans import study, training
+from ledgercast.plans import deployment, study, training
 from ledgercast.plans.history import currency_table, scaled_table
 from ledgercast.plans.training import Examples
 from ledgercast.queries import modelling, yardsticks
@@ -30,6 +30,12 @@ def test_metrics_of_hand_worked_predictions(spark, pairs, expected):
     assert_rows(regression_metrics(small_table(spark, pairs, "actual int, prediction int")), [expected])
 
 
+def test_a_constant_label_is_recognized_across_partitions(spark):
+    scored = spark.range(60, numPartitions=7).selectExpr("id % 10 AS model", "0.1D * (model + 1) AS actual")
+    metrics = regression_metrics(scored.withColumn("prediction", F.lit(5.0)), ["model"])
+    assert {row.r2 for row in metrics.collect()} == {0.0}
+
+
 @pytest.mark.parametrize("query", [modelling.full_model_study, modelling.train_and_evaluate])
 def test_every_model_beats_the_train_mean_on_held_out_users(spark, medium, query):
     rows = query(spark, medium.path).collect()
@@ -52,12 +58,18 @@ def test_the_comparison_agrees_with_the_stored_predictions(odd, out):
     assert {"intercept", "m6", "category_0"} <= by_key((out / "lasso").read("coefficients"), "feature").keys()
 
 
-def test_training_alone_stores_what_scoring_needs(odd, out):
-    study.train_in_currency(odd, out, "net", settings=QUICK)
-    table = currency_table(odd, "net", vocabulary=Vocabulary.load(out))
-    assert out.read_document("features.json") == {"net": table.feature_names}
-    rescored = BoostedModel.load(out / "boosted" / "model").predict(table.examples())
-    assert_rows(rescored["user_id", "prediction"], out.read("boosted/predictions")["user_id", "prediction"].collect())
+def test_stored_models_reproduce_their_holdout_predictions_as_a_forecast(odd, out):
+    with pytest.raises(FileNotFoundError, match="no completely trained"):
+        deployment.predict(odd, out, out / "later")
+    deployment.train_models(odd, out, "expense", settings=QUICK)
+    assert out.read_document("features.json")["features"] == currency_table(odd, "expense").feature_names
+
+    # A forecast of July from February to June has the very features on which the models were tested.
+    july = by_key(deployment.predict(odd, out, out / "later", HISTORY.without_last()), "model", "user_id")
+    tested = {model: by_key((out / model).read("predictions"), "user_id") for model in ("linear", "boosted")}
+    assert len(july) == 2 * (len(tested["linear"]) - 1)
+    for (model, user), row in july.items():
+        assert row.forecast == pytest.approx(tested[model][user].prediction)
 
 
 def test_the_learning_curve_marks_the_round_at_which_the_stored_model_is_cut(small, out):
