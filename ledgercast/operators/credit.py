@@ -9,6 +9,7 @@ from ledgercast.functions.money import count_where
 from ledgercast.functions.reshape import as_rows
 from ledgercast.months import Months
 from ledgercast.operators.cashflow import MODES, month_columns
+from ledgercast.sources.tables import small_table
 
 
 def creditworthy(net: str) -> Column:
@@ -26,19 +27,6 @@ def labels(user_months: DataFrame, months: Months) -> DataFrame:
     return user_months.select("user_id", *last_month).withColumn("creditworthy", creditworthy("net"))
 
 
-def apply_rules(user_months: DataFrame, months: Months) -> DataFrame:
-    """Decide on the last month by two rules: a surplus in the month before, or over all months before."""
-    *history, target = month_columns("net", months)
-    rules = as_rows(
-        [
-            {"rule": "'last_month'", "approved": f"{history[-1]} > 0"},
-            {"rule": "'average'", "approved": f"{' + '.join(history)} > 0"},
-        ]
-    )
-    judged = user_months.select("user_id", rules, creditworthy(target).alias("creditworthy"))
-    return judged.withColumn("decision", decision(F.col("approved"))).drop("approved")
-
-
 def confusion(decisions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count ``decision`` against ``creditworthy`` per group, with accuracy, precision and recall."""
     cells = {"tp": ("approve", 1), "fp": ("approve", 0), "fn": ("deny", 1), "tn": ("deny", 0)}
@@ -58,6 +46,18 @@ def confusion(decisions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rule_confusion(user_months: DataFrame, months: Months) -> DataFrame:
+    """The :func:`confusion` of two rules on the last month: a surplus in the month before, or in all before."""
+    *history, target = month_columns("net", months)
+    evidence = {"last_month": history[-1], "average": " + ".join(history)}
+    rules = as_rows({"rule": f"'{rule}'", "approved": f"{net} > 0"} for rule, net in evidence.items())
+    judged = user_months.select(rules, creditworthy(target).alias("creditworthy"))
+    # A row without a user counts nowhere, but keeps its rule in the result when there are no users.
+    listed = small_table(user_months.sparkSession, [[rule] for rule in evidence], "rule string")
+    decisions = judged.withColumn("decision", decision(F.col("approved")))
+    return confusion(decisions.unionByName(listed, allowMissingColumns=True), ["rule"])
+
+
 def decide_from_forecasts(forecasts: DataFrame) -> DataFrame:
     """Decide twice per user: by forecast income against forecast expenses, and by the forecast net."""
     per_user = forecasts.groupBy("user_id").agg(

@@ -17,23 +17,30 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``running``, the sum of ``value`` up to and including each row, and ``overall``, its group's sum.
 
-    ``keys`` must not be null, and ``order`` must tell all rows of a group apart.
+    ``value`` must not be null, and ``order`` must tell all rows of a group apart.
     """
     # Range bounds come from a sample, so they are fixed before two branches rely on them.
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*keys, *order)
+    ranged = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), "_value": value}))
+
+    # Each range of a group gets an opening row that carries the sum of the ranges before it.
     group = Window.partitionBy(*keys).orderBy("_range")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = (
         ranged.groupBy(*keys, "_range")
-        .agg(F.sum(value).alias("_subtotal"))
-        .withColumn("_before", F.sum("_subtotal").over(group) - F.col("_subtotal"))
-        .withColumn("overall", F.sum("_subtotal").over(whole_group))
+        .agg(F.sum("_value").alias("_value"))
+        .withColumns({"_value": F.sum("_value").over(earlier), "_overall": F.sum("_value").over(whole)})
     )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    is_row = F.isnull("_overall")
+    so_far = Window.partitionBy(*keys, "_range").orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumn("_within", F.sum(value).over(so_far))
-        .join(offsets, [*keys, "_range"])
-        .select(*rows.columns, (F.col("_before") + F.col("_within")).alias("running"), "overall")
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .withColumns({"running": F.sum("_value").over(so_far), "overall": F.max("_overall").over(so_far)})
+        .where(is_row)
+        .select(*rows.columns, "running", "overall")
     )
 
 

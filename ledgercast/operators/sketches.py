@@ -74,7 +74,7 @@ def heavy_users(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     The counts are exact: counting by user reduces a heavy account to one row per task anyway.
     """
     counts = transactions.groupBy("user_id").agg(F.count("*").alias("approx_rows"))
-    n_total = transactions.agg(F.count("*")).scalar()
+    n_total = counts.agg(F.sum("approx_rows")).scalar()
     return counts.withColumn("n_total", n_total).where(F.col("approx_rows") * one_in >= F.col("n_total"))
 
 

@@ -80,18 +80,20 @@ GROUP BY mode, active_months
 def credit_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two simple credit rules against who really ended July with a surplus."""
     wide = cashflow.user_months(directed_history(Tables(spark, data_dir)), HISTORY)
-    return credit.confusion(credit.apply_rules(wide, HISTORY), ["rule"])
+    return credit.rule_confusion(wide, HISTORY)
 
 
 CREDIT_RULE_CONFUSION_SQL = f"""
 WITH {sql.JULY}
 SELECT rule, count(*) FILTER (approved AND actual > 0) AS tp, count(*) FILTER (approved AND actual <= 0) AS fp,
        count(*) FILTER (NOT approved AND actual > 0) AS fn, count(*) FILTER (NOT approved AND actual <= 0) AS tn,
-       (tp + tn) / count(*) AS accuracy, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall
-FROM (
+       (tp + tn) / nullif(count(actual), 0) AS accuracy, tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS recall
+FROM (SELECT unnest(['last_month', 'average']) AS rule)
+LEFT JOIN (
     SELECT actual, unnest(['last_month', 'average']) AS rule, unnest([june > 0, earlier_average > 0]) AS approved
     FROM july WHERE mode = 'net'
-)
+) USING (rule)
 GROUP BY rule
 """
 

@@ -22,11 +22,16 @@ _ALERT = f"struct<booked_at: timestamp_ntz, message_id: bigint, spent: {TOTAL}>"
 
 def first_overspending(payments: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``alert`` to each user: the first payment at which their running sum exceeds ``expected_income``."""
-    running = with_running_total(
-        payments.join(users, "user_id"), ["user_id"], ["booked_at", "message_id"], F.col("amount")
+    # A pooled account skews this join, which Spark splits adaptively; its running sum is split by range.
+    watched = payments.join(users, "user_id")
+    alerts = (
+        with_running_total(watched, ["user_id"], ["booked_at", "message_id"], F.col("amount"))
+        .withColumn("spent", F.col("running").cast(TOTAL))
+        .where("spent > expected_income")
+        .groupBy("user_id")
+        .agg(F.min(F.struct("booked_at", "message_id", "spent")).alias("alert"))
     )
-    first = F.min(F.struct("booked_at", "message_id", "running")).cast(_ALERT).alias("alert")
-    return users.join(running.where("running > expected_income").groupBy("user_id").agg(first), "user_id", "left")
+    return users.join(alerts, "user_id", "left")
 
 
 class OverspendAlerts(StreamJob):

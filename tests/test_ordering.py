@@ -25,6 +25,12 @@ def test_running_totals_of_a_group_that_spans_several_ranges(spark):
     )
 
 
+def test_one_large_group_is_spread_evenly_over_the_tasks(spark):
+    totals = with_running_total(spark.range(40_000).withColumn("key", F.lit("hot")), ["key"], ["id"], F.col("id"))
+    per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("running")).collect()
+    assert max(n_rows for _, n_rows in per_task) < 40_000 / 3
+
+
 @pytest.mark.parametrize("values", [[3.0], [1.0, 2.0, 3.0, 4.0], [5.0] * 700 + [x / 7 for x in range(-150, 151)]])
 def test_quantiles_are_exact(spark, values):
     counts = small_table(spark, [[value] for value in values], "value double").groupBy("value").count()

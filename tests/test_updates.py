@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from ledgercast.streaming.loading import ExportIngest
 from ledgercast.streaming.replay import in_batches, replay
 from ledgercast.streaming.totals import DailyQuality, MonthlyCashflow
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import feed_of, message
+from tests.samples import feed_of, message, transaction, write_tables
 
 
 @contextmanager
@@ -77,6 +78,13 @@ def test_late_messages_move_and_withdraw_an_alert(spark, ledger, out):
         assert_rows(job.result(), alerts)
 
 
+def test_spending_a_fraction_of_a_cent_too_much_raises_an_alert(spark, tmp_path, out):
+    tables = write_tables(spark, tmp_path, bank_transactions=[transaction("u", "2016-07-01", "PAY", None, 49.99)])
+    job = OverspendAlerts(out, tables)
+    deliver(job, feed_of(spark, message(1, "2016-08-09", "u", "2016-08-09", "BUY", 10)))
+    assert_rows(job.result(), [("u", 1, date(2016, 8, 9), 10, Decimal("9.998"))])
+
+
 def test_streamed_exports_are_quarantined_like_loaded_ones(odd, out):
     job = ExportIngest(out)
     replay(job, in_batches(odd.export_lines, n_batches=2))
