@@ -112,7 +112,8 @@ def score_exports(
 ) -> DataFrame:
     """Forecast the customers in CSV export lines from a stored forecaster. No training data is read."""
     forecaster = Forecaster.load(models, [mode])
-    rows = usable(ingest_exports(lines, out), months)
+    transactions, _ = ingest_exports(lines, out)
+    rows = usable(transactions, months)
     table = forecaster.features(enrich(rows, lookups.types, lookups.groups), mode, months)
     scored = forecaster.apply(mode, table).select("user_id", "last_total", "forecast")
     forecasts = out.write("forecasts", user_spine(rows).select("user_id", "n_rows").join(scored, "user_id"))

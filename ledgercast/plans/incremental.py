@@ -47,9 +47,9 @@ class FeedSummary:
         writes, the next batch takes that version over and nothing is lost or doubled.
         """
         last = self.table.version()
-        # A copy has the booking time of its original, so the files of other times are not even read.
-        earliest, latest = (batch.agg(extreme("booked_at")).scalar() for extreme in (F.min, F.max))
-        seen = self.messages.read(last).where(F.col("booked_at").between(earliest, latest))
+        # Where ids rise with time, this lets the scan skip the files of older batches.
+        lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
+        seen = self.messages.read(last).where(F.col("message_id").between(lowest, highest))
         unseen = distinct_messages(batch).join(seen, "message_id", "left_anti")
         changes = self.summarize(self.messages.append(unseen, last + 1))
         merged = [

@@ -1,31 +1,23 @@
 """Jobs that load CSV lines: transaction exports and changes to the lookups."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgercast.operators import lookups
 from ledgercast.operators.lookups import ChangeFile
-from ledgercast.session import side_by_side
 from ledgercast.sources import exports
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.versioned import KeyedTable
 
 
-def ingest_exports(lines: DataFrame, out: Folder) -> DataFrame:
-    """Replace ``transactions``, divided by month, and ``quarantine`` with what the export lines hold."""
-    classified = exports.classify_lines(lines)
+def ingest_exports(lines: DataFrame, out: Folder) -> tuple[DataFrame, DataFrame]:
+    """Replace the table ``exports`` with what the lines hold, and return its transactions and its quarantine.
+
+    They lie in the subfolders ``status=accepted``, which is divided by month, and ``status=rejected``.
+    """
     # Rebalancing gathers a small month in one file and splits a large one over many.
-    by_month = (
-        exports.accepted(classified)
-        .withColumn("period", F.trunc("transaction_date", "month"))
-        .hint("rebalance", "period")
-    )
-    stored, _ = side_by_side(
-        out.spark,
-        lambda: out.write("transactions", by_month, partition_by=["period"]),
-        lambda: out.write("quarantine", exports.rejected(classified)),
-    )
-    return stored.drop("period")
+    rows = exports.for_storage(exports.classify_lines(lines)).hint("rebalance", "period")
+    stored = out.write("exports", rows, partition_by=exports.PARTITIONS)
+    return exports.accepted(stored), exports.rejected(stored)
 
 
 def refresh_lookup(lines: DataFrame, file: ChangeFile, initial: DataFrame, out: Folder) -> DataFrame:

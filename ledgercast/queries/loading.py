@@ -21,8 +21,8 @@ from ledgercast.sources.tables import Tables
 
 def ingest_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw exports into a typed table divided by month, and quarantine the lines that do not fit."""
-    lines = Tables(spark, data_dir).export_lines
-    return ingestion.ingest_exports(lines, Folder.scratch(spark, "ingest")).drop("line_id")
+    transactions, _ = ingestion.ingest_exports(Tables(spark, data_dir).export_lines, Folder.scratch(spark, "ingest"))
+    return transactions.drop("line_id")
 
 
 INGEST_TRANSACTION_CSV_SQL = f"WITH {sql.EXPORTS} SELECT * EXCLUDE (line_id) FROM loaded"

@@ -9,6 +9,7 @@ from ledgercast.functions.reshape import as_rows
 from ledgercast.sources.schemas import TRANSACTIONS
 
 FIELDS = TRANSACTIONS.fieldNames()
+PARTITIONS = ("status", "period")
 
 # The number forms that a loaded line may use; both always fit the declared column types.
 MCC_FORM = r"-?[0-9]{1,18}(?:\.0)?"
@@ -66,14 +67,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, "status", "reason", *typed)
 
 
+def for_storage(classified: DataFrame) -> DataFrame:
+    """The lines worth keeping, with their month as ``period``. Only rejected lines keep their text.
+
+    Stored by :data:`PARTITIONS`, the transactions and the quarantine are two subfolders of one table,
+    so a line is parsed once and a write reaches both or neither.
+    """
+    return classified.where("status <> 'skipped'").withColumns(
+        {
+            "line_text": F.when(F.col("status") == "rejected", F.col("line_text")),
+            "period": F.trunc("transaction_date", "month"),
+        }
+    )
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """The typed transactions among classified lines."""
-    return classified.where("status = 'accepted'").drop("line_text", "status", "reason")
+    return classified.where("status = 'accepted'").drop("line_text", "reason", *PARTITIONS)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged and with their reason."""
-    return classified.where("status = 'rejected'").drop("status", *FIELDS)
+    return classified.where("status = 'rejected'").drop(*FIELDS, *PARTITIONS)
 
 
 def audit(classified: DataFrame) -> DataFrame:

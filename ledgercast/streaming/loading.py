@@ -1,7 +1,6 @@
 """Streams that append to growing tables. Spark's file sink makes each row appear exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgercast.operators.enrichment import distinct_messages, enrich
@@ -12,22 +11,17 @@ from ledgercast.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
-    """Load CSV export lines as they arrive.
-
-    Accepted rows and the quarantine are two partitions of one table, so a line is parsed once and a
-    batch reaches both or neither.
-    """
+    """Load CSV export lines as they arrive, into the ``status`` subfolders of one table."""
 
     input_schema = schemas.LINES
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        lines = exports.classify_lines(stream).where("status <> 'skipped'")
-        lines = lines.withColumn("line_text", F.when(F.col("status") == "rejected", F.col("line_text")))
-        return lines.writeStream.format("parquet").partitionBy("status").option("path", self.out.location("lines"))
+        lines = exports.for_storage(exports.classify_lines(stream))
+        return lines.writeStream.format("parquet").partitionBy("status").option("path", self.out.location("exports"))
 
     def _lines(self) -> DataFrame:
         schema = f"{schemas.LINES.toDDL()}, reason string, {schemas.TRANSACTIONS.toDDL()}, status string"
-        return self.out.read("lines", schema)
+        return self.out.read("exports", schema)
 
     def result(self) -> DataFrame:
         return exports.accepted(self._lines())

@@ -1,6 +1,7 @@
 import pytest
 
 from ledgercast.cli import main
+from ledgercast.sources.exports import rejected
 from tests.compare import by_key
 
 # Made up for the test.
@@ -43,7 +44,7 @@ def test_a_forecast_from_csv_tables_for_another_month(run, ledger, out, capsys):
 def test_raw_export_files_are_ingested_and_scored(run, out, tmp_path):
     (tmp_path / "branch.csv").write_bytes(EXPORT.encode())
     run("ingest", source=str(tmp_path / "branch.csv"))
-    assert out.read("quarantine").collect() == [("branch.csv", "newcomer,soon,PAY,,1,h,r", "bad_date")]
+    assert rejected(out.read("exports")).collect() == [("branch.csv", "newcomer,soon,PAY,,1,h,r", "bad_date")]
 
     run("forecast-totals")
     run("score", "--mode", "income", "--exports", str(tmp_path / "branch.csv"), "--models", out.location("models"))

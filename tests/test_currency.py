@@ -124,7 +124,7 @@ def test_scoring_needs_no_training_data(spark, tmp_path, odd, out):
     (tmp_path / "bank_transactions.parquet").write_text("not readable")
     forecasts = currency.score_exports(odd.export_lines, lookups, out / "models", out)
     assert_rows(read_forecast_text(out, "forecast_text").drop("line_text"), forecasts["user_id", "forecast"].collect())
-    assert out.read("quarantine").count() > 0
+    assert out.read("exports/status=rejected").count() > 0
 
 
 def test_missing_or_mismatched_models_fail_clearly(ledger, odd, out):

@@ -25,11 +25,11 @@ def test_a_rerun_replaces_its_table_and_nothing_else(odd, ledger, out):
 
 
 def test_ingestion_divides_by_month_and_leaves_no_month_of_an_earlier_run(odd, out):
-    ingest_exports(odd.export_lines, out)
-    assert {"period=1500-01-01", "period=2016-03-01"} <= set(out.entries("transactions"))
-    assert_matches_sql(out.read("quarantine"), loading.CSV_REJECTED_LINES_SQL, odd.path)
-    assert ingest_exports(odd.export_lines.where("line_text LIKE ' padded%'"), out).count() == 2
-    assert ingest_exports(odd.export_lines.where("line_text = 'junk'"), out).count() == 0
+    _, quarantine = ingest_exports(odd.export_lines, out)
+    assert {"period=1500-01-01", "period=2016-03-01"} <= set(out.entries("exports/status=accepted"))
+    assert_matches_sql(quarantine, loading.CSV_REJECTED_LINES_SQL, odd.path)
+    for kept, sizes in [("line_text LIKE ' padded%'", [2, 0]), ("line_text = 'junk'", [0, 1])]:
+        assert [part.count() for part in ingest_exports(odd.export_lines.where(kept), out)] == sizes
 
 
 def test_applying_lookup_changes_twice_changes_nothing(odd, out):

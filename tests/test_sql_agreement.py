@@ -2,10 +2,12 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
 from ledgercast import queries
+from ledgercast.session import side_by_side
 from tests import samples
 from tests.compare import assert_matches_sql
 
@@ -34,8 +36,13 @@ def empty(spark, tmp_path_factory):
     return samples.write_tables(spark, tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "uniform", "empty"])
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_returns_the_rows_of_its_sql(spark, request, query, statement, tables):
-    data_dir = request.getfixturevalue(tables).path
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+def test_query_returns_the_rows_of_its_sql(spark, small, odd, uniform, empty, query, statement):
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), statement, data_dir)
+        except Exception as failure:
+            failure.add_note(f"Tables: {data_dir}")
+            raise
+
+    side_by_side(spark, *[partial(check, tables.path) for tables in (small, odd, uniform, empty)])
