@@ -66,9 +66,7 @@ class BoostedModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "BoostedModel":
-        saved = folder.read_document("boosted.json")
-        if saved is None:
-            raise FileNotFoundError(f"There is no boosted model in {folder.path}.")
+        saved = folder.require_document("boosted.json", "boosted model")
         rows = collect_bounded(folder.read("trees", f"round int, {trees.SCHEMA}"), saved["rounds"], "trees")
         return cls(saved["base"], [Tree.of(*row[1:]) for row in sorted(rows)])
 

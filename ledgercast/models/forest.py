@@ -89,9 +89,7 @@ class ForestModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "ForestModel":
-        saved = folder.read_document("forest.json")
-        if saved is None:
-            raise FileNotFoundError(f"There is no forest in {folder.path}.")
+        saved = folder.require_document("forest.json", "forest")
         trunks = RandomForestRegressionModel.load(folder.location("trunks"))
         router = _Router(trunks, folder.read("parts", _PARTS), saved["n_partitions"])
         return cls(router, folder.read("branches", _BRANCHES), saved["n_trees"], saved["label_range"])

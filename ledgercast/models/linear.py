@@ -34,9 +34,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "LinearModel":
-        saved = folder.read_document("linear.json")
-        if saved is None:
-            raise FileNotFoundError(f"There is no linear model in {folder.path}.")
+        saved = folder.require_document("linear.json", "linear model")
         return cls(saved["intercept"], tuple(saved["coefficients"]))
 
     def save(self, folder: Folder) -> None:

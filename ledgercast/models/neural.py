@@ -15,26 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.models.network import Adam, Network
 from ledgercast.models.shards import as_floats, as_matrix, count_shards, into_shards, ship_package, summarize
 from ledgercast.operators.users import SEED, with_tail_split
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import small_table
 
-# ReLU layers, counted from 0; which are followed by batch normalization and dropout; which are penalized.
-HIDDEN_UNITS = (128, 64, 32)
-NORMALIZED_LAYERS = (0, 1)
-PENALIZED_LAYERS = (1, 2)
-DROPOUT = 0.2
-L2_PENALTY = 0.01
-
-_VARIANCE_FLOOR = 1e-3
-_ADAM_DECAYS = (0.9, 0.999)
-_ADAM_EPSILON = 1e-7
-
-# Weights of unused units decay until they are subnormal numbers, on which processors are many times slower.
-_FLUSH_EVERY = 64
-_FLUSH_BELOW = 1e-16
-
 _SHARD_USERS = (400, 50_000)
 
 # Shards run whole epochs, but as few as keep them from drifting apart between two averages.
@@ -50,67 +36,6 @@ class NeuralSettings:
     seed: int = SEED
 
 
-class Network:
-    """Named views into one flat vector of parameters, so that shards can update and average it as a whole."""
-
-    def __init__(self, n_features: int, vector: np.ndarray | None = None):
-        widths = (n_features, *HIDDEN_UNITS, 1)
-        shapes = {}
-        for layer, (n_in, n_out) in enumerate(zip(widths, widths[1:])):
-            extras = ("gain", "shift", "mean", "variance") if layer in NORMALIZED_LAYERS else ()
-            shapes |= {("weights", layer): (n_in, n_out)} | {(name, layer): (n_out,) for name in ("bias", *extras)}
-        ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
-        self.vector = np.zeros(ends[-1], np.float32) if vector is None else vector
-        self.parts = {key: part.reshape(shapes[key]) for key, part in zip(shapes, np.split(self.vector, ends))}
-
-    @classmethod
-    def random(cls, n_features: int, seed: int) -> "Network":
-        network, random = cls(n_features), np.random.default_rng(seed)
-        for (name, _), part in network.parts.items():
-            if name == "weights":
-                part[:] = random.uniform(-1, 1, part.shape) * math.sqrt(6 / sum(part.shape))
-            elif name in ("gain", "variance"):
-                part[:] = 1
-        return network
-
-    def penalty(self) -> float:
-        return L2_PENALTY * sum(float(np.sum(self.parts["weights", layer] ** 2)) for layer in PENALIZED_LAYERS)
-
-    def forward(self, signal: np.ndarray, random: np.random.Generator | None = None) -> tuple[np.ndarray, list]:
-        """The outputs, and each layer's intermediate values. With ``random`` the rows are a training batch."""
-        parts, trace = self.parts, []
-        for layer in range(len(HIDDEN_UNITS) + 1):
-            inputs, signal = signal, signal @ parts["weights", layer] + parts["bias", layer]
-            active = signal > 0 if layer < len(HIDDEN_UNITS) else True
-            signal *= active
-            normal = kept = None
-            if layer in NORMALIZED_LAYERS:
-                if random:
-                    parts["mean", layer][:], parts["variance", layer][:] = signal.mean(0), signal.var(0)
-                    kept = (random.random(signal.shape, np.float32) >= DROPOUT) / signal.dtype.type(1 - DROPOUT)
-                normal = (signal - parts["mean", layer]) / np.sqrt(parts["variance", layer] + _VARIANCE_FLOOR)
-                signal = (normal * parts["gain", layer] + parts["shift", layer]) * (kept if random else 1)
-            trace.append((inputs, active, normal, kept))
-        return signal[:, 0], trace
-
-    def backward(self, errors: np.ndarray, trace: list, gradient: "Network") -> None:
-        """Fill ``gradient`` with the slope of a training batch's mean absolute error plus the penalty."""
-        parts, slopes = self.parts, gradient.parts
-        slope = np.sign(errors)[:, None] / len(errors)
-        for layer, (inputs, active, normal, kept) in reversed(list(enumerate(trace))):
-            if layer in NORMALIZED_LAYERS:
-                slope = slope * kept
-                slopes["gain", layer][:], slopes["shift", layer][:] = (slope * normal).sum(0), slope.sum(0)
-                slope -= (slopes["shift", layer] + normal * slopes["gain", layer]) / len(errors)
-                slope *= parts["gain", layer] / np.sqrt(parts["variance", layer] + _VARIANCE_FLOOR)
-            slope = slope * active
-            slopes["weights", layer][:], slopes["bias", layer][:] = inputs.T @ slope, slope.sum(0)
-            if layer in PENALIZED_LAYERS:
-                slopes["weights", layer] += 2 * L2_PENALTY * parts["weights", layer]
-            if layer:
-                slope = slope @ parts["weights", layer].T
-
-
 @dataclass(frozen=True)
 class _Progress:
     """The state after some epochs, averaged over ``n_users`` users' shards.
@@ -133,36 +58,38 @@ class _Progress:
         return self.snapshots, self.errors, self.moments, self.steps
 
 
+def _train_epoch(
+    network: Network, adam: Adam, features: np.ndarray, labels: np.ndarray, batch_size: int, random: np.random.Generator
+) -> tuple[float, float]:
+    """Go through the rows once in random batches; return the mean absolute and squared error met on the way."""
+    gradient, errors = Network(features.shape[1]), np.zeros(len(labels), np.float32)
+    statistics = {key: [] for key in network.parts if key[0] in ("mean", "variance")}
+    for rows in np.split(random.permutation(len(labels)), range(batch_size, len(labels), batch_size)):
+        outputs, trace = network.forward(features[rows], random)
+        errors[rows] = outputs - labels[rows]
+        network.backward(errors[rows], trace, gradient)
+        adam.update(network, gradient)
+        for key, seen in statistics.items():
+            seen.append(network.parts[key].copy())
+    # Predictions are normalized like the typical batch; a mean would follow the pooled account's.
+    for key, seen in statistics.items():
+        network.parts[key][:] = np.median(seen, axis=0)
+    return np.abs(errors).mean(dtype=float), np.square(errors, dtype=float).mean()
+
+
 def _train_shard(
     start: _Progress, epochs: range, settings: NeuralSettings, batches: Iterator[pa.RecordBatch]
 ) -> _Progress:
     table = pa.Table.from_batches(batches)
-    features, labels = as_matrix(table["features"]), table["label"].to_numpy().astype(np.float32)
-    network, gradient = Network(features.shape[1], start.snapshots[-1].copy()), Network(features.shape[1])
-    statistics = [part for (name, _), part in network.parts.items() if name in ("mean", "variance")]
-    moments, steps, snapshots, epoch_errors = start.moments.copy(), start.steps, [], []
+    features, labels = as_matrix(table["features"]), table["label"].to_numpy()
+    network = Network(features.shape[1], start.snapshots[-1].copy())
+    adam = Adam(settings.learning_rate, start.moments.copy(), round(start.steps))
+    snapshots, errors = [], []
     for epoch in epochs:
         random = np.random.default_rng([settings.seed, epoch, table["shard"][0].as_py()])
-        shuffled, errors, seen = random.permutation(len(labels)), np.zeros(len(labels)), []
-        for rows in np.split(shuffled, range(settings.batch_size, len(labels), settings.batch_size)):
-            outputs, trace = network.forward(features[rows], random)
-            errors[rows] = outputs - labels[rows]
-            network.backward(outputs - labels[rows], trace, gradient)
-            seen.append([part.copy() for part in statistics])
-            steps += 1
-            for moment, decay, value in zip(moments, _ADAM_DECAYS, (gradient.vector, gradient.vector**2)):
-                moment += (1 - decay) * (value - moment)
-            rate = settings.learning_rate * math.sqrt(1 - _ADAM_DECAYS[1] ** steps) / (1 - _ADAM_DECAYS[0] ** steps)
-            network.vector -= rate * moments[0] / (np.sqrt(moments[1]) + _ADAM_EPSILON)
-            if len(seen) % _FLUSH_EVERY == 1:
-                for values in (network.vector, moments):
-                    values[np.abs(values) < _FLUSH_BELOW] = 0
-        # Predictions are normalized like the typical batch; a mean would follow the pooled account's.
-        for part, values in zip(statistics, zip(*seen)):
-            part[:] = np.median(values, axis=0)
+        errors.append(_train_epoch(network, adam, features, labels, settings.batch_size, random))
         snapshots.append(network.vector.copy())
-        epoch_errors.append([np.abs(errors).mean(), np.square(errors).mean()])
-    return _Progress(len(labels), np.array(snapshots), np.array(epoch_errors), moments, steps)
+    return _Progress(len(labels), np.array(snapshots), np.array(errors), adam.moments, adam.steps)
 
 
 def _validate_shard(snapshots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -185,9 +112,7 @@ class NeuralModel:
 
     @classmethod
     def load(cls, folder: Folder) -> "NeuralModel":
-        saved = folder.read_document("neural.json")
-        if saved is None:
-            raise FileNotFoundError(f"There is no neural model in {folder.path}.")
+        saved = folder.require_document("neural.json", "neural model")
         return cls(np.float32(saved["parameters"]), saved["history"])
 
     def save(self, folder: Folder) -> None:

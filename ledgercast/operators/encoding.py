@@ -63,9 +63,15 @@ class Vocabulary:
         return cls.of({key: sums[0] for key, sums in _sums_by_category(enriched).items()})
 
     @classmethod
-    def load(cls, folder: Folder) -> "Vocabulary":
+    def load(cls, folder: Folder, expected: list[str] | None = None) -> "Vocabulary":
+        """Load a stored vocabulary; with ``expected``, fail unless it has exactly those :attr:`names`."""
+        if not folder.exists("vocabulary"):
+            raise FileNotFoundError(f"There is no vocabulary in {folder.path}.")
         rows = collect_bounded(folder.read("vocabulary", _VOCABULARY_SCHEMA), MAX_CATEGORIES, "categories")
-        return cls.of({(row.feature, row.category): row.n_rows for row in rows})
+        vocabulary = cls.of({(row.feature, row.category): row.n_rows for row in rows})
+        if expected is not None and vocabulary.names != expected:
+            raise ValueError(f"The vocabulary and the models in {folder.path} do not match.")
+        return vocabulary
 
     def save(self, folder: Folder) -> DataFrame:
         rows = [(c.feature, c.name, slot, c.n_rows) for slot, c in enumerate(self.categories)]
@@ -74,6 +80,11 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.categories)
 
+    @property
+    def names(self) -> list[str]:
+        """What each slot stands for, as ``<feature>=<category>``."""
+        return [f"{category.feature}={category.name}" for category in self.categories]
+
     def with_slots(self, enriched: DataFrame, where: str = "true") -> DataFrame:
         """Add ``<feature>_slot`` for each feature: -1 for a null or unseen category, and outside ``where``."""
         slots, first_slot = {}, 0

@@ -13,6 +13,8 @@ HOLDOUT_ONE_IN = 5
 VALIDATION_ONE_IN = 10
 TAIL_ONE_IN = 5
 
+_HEAVY_ONE_IN = 1000
+
 # The leading bits of a user's draw name one of 4096 equally likely buckets.
 _BUCKET_SHIFT = 64 - 12
 
@@ -31,6 +33,18 @@ def with_user_count(users: DataFrame) -> DataFrame:
     return users.withColumn("n_users", users.agg(F.count("*")).scalar())
 
 
+def join_users(rows: DataFrame, users: DataFrame, n_rows: str) -> DataFrame:
+    """Join ``rows`` to a table with one row per user, whose column ``n_rows`` counts that user's rows.
+
+    Users with a thousandth of the rows or more would overload one task of a shuffle. There can be no
+    more than a thousand of them, so they are broadcast instead.
+    """
+    is_heavy = (F.col(n_rows) > 0) & (F.col(n_rows) * _HEAVY_ONE_IN >= users.agg(F.sum(n_rows)).scalar())
+    heavy = F.broadcast(users.where(is_heavy))
+    ordinary_rows = rows.join(heavy, "user_id", "left_anti")
+    return rows.join(heavy, "user_id").unionByName(ordinary_rows.join(users, "user_id"))
+
+
 class _Lottery:
     """The users in a random order that depends only on their ids and a seed.
 

@@ -29,10 +29,6 @@ _MANIFEST = "forecaster.json"
 _PERIOD_FORECASTS = "period date, user_id string, mode string, last_total decimal(28,2), forecast double"
 
 
-def _category_names(vocabulary: Vocabulary) -> list[list[str]]:
-    return [[category.feature, category.name] for category in vocabulary.categories]
-
-
 @dataclass(frozen=True)
 class Forecaster:
     """Linear models by mode that predict a month from the ``span`` months before it."""
@@ -54,14 +50,11 @@ class Forecaster:
     @classmethod
     def load(cls, folder: Folder, modes: Sequence[str]) -> "Forecaster":
         """Load the models of some modes, and fail if one is missing or belongs to another vocabulary."""
-        manifest = folder.read_document(_MANIFEST)
-        if manifest is None or not folder.exists("vocabulary"):
-            raise FileNotFoundError(f"There is no complete forecaster with a vocabulary in {folder.path}.")
-        vocabulary = Vocabulary.load(folder)
+        manifest = folder.require_document(_MANIFEST, "complete forecaster")
+        vocabulary = Vocabulary.load(folder, expected=manifest["categories"])
         models = {mode: LinearModel.load(folder / mode) for mode in modes}
-        fitting = all(len(model.coefficients) == manifest["n_features"].get(mode) for mode, model in models.items())
-        if not fitting or manifest["categories"] != _category_names(vocabulary):
-            raise ValueError(f"The models and the vocabulary in {folder.path} do not match.")
+        if any(len(model.coefficients) != manifest["n_features"].get(mode) for mode, model in models.items()):
+            raise ValueError(f"The models and the features listed in {folder.path} do not match.")
         return cls(vocabulary, manifest["span"], models)
 
     def save(self, folder: Folder) -> None:
@@ -71,7 +64,7 @@ class Forecaster:
         for mode, model in self.models.items():
             model.save(folder / mode)
         n_features = {mode: len(model.coefficients) for mode, model in self.models.items()}
-        manifest = {"span": self.span, "n_features": n_features, "categories": _category_names(self.vocabulary)}
+        manifest = {"span": self.span, "n_features": n_features, "categories": self.vocabulary.names}
         folder.write_document(_MANIFEST, manifest)
 
     def features(self, enriched: DataFrame, mode: str, months: Months) -> FeatureTable:

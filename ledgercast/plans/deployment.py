@@ -30,7 +30,8 @@ def train_models(
     out.write_document(_MANIFEST, None)
     vocabulary.save(out)
     comparison = compare_models(table, FORECASTERS, out, settings)
-    out.write_document(_MANIFEST, {"mode": mode, "span": len(table.history), "features": table.feature_names})
+    layout = {"span": len(table.history), "features": table.feature_names, "categories": vocabulary.names}
+    out.write_document(_MANIFEST, {"mode": mode} | layout)
     return comparison
 
 
@@ -39,10 +40,9 @@ def predict(tables: Tables, trained: Folder, out: Folder, months: Months = HISTO
 
     The ``forecasts`` are stored and returned, and also written as one text output per model.
     """
-    manifest = trained.read_document(_MANIFEST)
-    if manifest is None:
-        raise FileNotFoundError(f"There are no completely trained models in {trained.path}.")
-    history, vocabulary = enriched_history(tables, months), Vocabulary.load(trained)
+    manifest = trained.require_document(_MANIFEST, "completely trained model")
+    vocabulary = Vocabulary.load(trained, expected=manifest["categories"])
+    history = enriched_history(tables, months)
     table = features.forecast_features(history, vocabulary, manifest["mode"], months.latest(manifest["span"]))
     users = materialize(table.with_vectors().selectExpr("user_id", f"{table.history[-1]} AS last_total", "features"))
     scored = {

@@ -69,6 +69,13 @@ class Folder:
         except json.JSONDecodeError:
             return None
 
+    def require_document(self, name: str, what: str) -> Any:
+        """The content of a document that describes ``what``; fail if it is missing, torn or void."""
+        content = self.read_document(name)
+        if content is None:
+            raise FileNotFoundError(f"There is no {what} in {self.path}.")
+        return content
+
     def exists(self, name: str) -> bool:
         files, path = self._resolve(name)
         return files.exists(path)

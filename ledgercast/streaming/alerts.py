@@ -9,6 +9,7 @@ from ledgercast.months import HISTORY, Months
 from ledgercast.operators import cashflow
 from ledgercast.operators.enrichment import distinct_messages, usable, with_direction
 from ledgercast.operators.ordering import with_running_total
+from ledgercast.operators.users import join_users
 from ledgercast.plans.history import directed_history
 from ledgercast.session import materialize
 from ledgercast.sources.folder import Folder
@@ -21,17 +22,24 @@ _ALERT = f"struct<booked_at: timestamp_ntz, message_id: bigint, spent: {TOTAL}>"
 
 
 def first_overspending(payments: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``alert`` to each user: the first payment at which their running sum exceeds ``expected_income``."""
-    # A pooled account skews this join, which Spark splits adaptively; its running sum is split by range.
-    watched = payments.join(users, "user_id")
-    alerts = (
-        with_running_total(watched, ["user_id"], ["booked_at", "message_id"], F.col("amount"))
+    """The ``alert`` of each user who has one: the first payment that takes them past ``expected_income``.
+
+    A user is known to have no alert before ``earliest``, so older payments are summed instead of sorted.
+    """
+    order = ["booked_at", "message_id"]
+    unless_older = [F.when(F.col("booked_at") >= F.col("earliest"), F.col(name)).alias(name) for name in order]
+    steps = (
+        join_users(payments, users, "n_payments")
+        .groupBy("user_id", "expected_income", *unless_older)
+        .agg(F.sum("amount").alias("amount"))
+    )
+    return (
+        with_running_total(steps, ["user_id"], order, F.col("amount"))
         .withColumn("spent", F.col("running").cast(TOTAL))
         .where("spent > expected_income")
         .groupBy("user_id")
-        .agg(F.min(F.struct("booked_at", "message_id", "spent")).alias("alert"))
+        .agg(F.min(F.struct(*order, "spent")).alias("alert"))
     )
-    return users.join(alerts, "user_id", "left")
 
 
 class OverspendAlerts(StreamJob):
@@ -45,24 +53,31 @@ class OverspendAlerts(StreamJob):
         super().__init__(out)
         self._tables, self._months = tables, months
         self._payments = AppendTable(out / "payments", _PAYMENTS)
-        schema = f"user_id string, expected_income {AVERAGE}, alert {_ALERT}"
+        schema = f"user_id string, expected_income {AVERAGE}, n_payments bigint, alert {_ALERT}"
         self._users = KeyedTable(out / "alerts", schema, ["user_id"])
 
     def _expectations(self) -> DataFrame:
         history = cashflow.user_months(directed_history(self._tables, self._months), self._months)
         expected = average(cashflow.month_columns("income", self._months.without_first()))
-        return history.select("user_id", expected.alias("expected_income"), F.lit(None).cast(_ALERT).alias("alert"))
+        return history.withColumn("expected_income", expected).selectExpr(
+            "user_id", "expected_income", "0L AS n_payments", f"CAST(NULL AS {_ALERT}) AS alert"
+        )
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         version = self._users.version() + 1
-        payers = self._payments.append(batch, version).groupBy("user_id").agg(F.min("booked_at").alias("earliest"))
-        unsettled = materialize(
+        added = self._payments.append(batch, version)
+        payers = added.groupBy("user_id").agg(F.min("booked_at").alias("earliest"), F.count("*").alias("n_added"))
+        touched = materialize(
             self._users.read(among=payers)
             .join(payers, "user_id")
-            .where("alert IS NULL OR earliest <= alert.booked_at")
-            .select("user_id", "expected_income")
+            .withColumn("n_payments", F.col("n_payments") + F.col("n_added"))
+            .withColumn("standing", F.when(F.col("alert.booked_at") < F.col("earliest"), F.col("alert")))
+            .drop("alert", "n_added")
+        )
+        alerts = first_overspending(self._payments.read(version), touched.where("standing IS NULL"))
+        return touched.join(alerts, "user_id", "left").selectExpr(
+            "user_id", "expected_income", "n_payments", "coalesce(standing, alert) AS alert"
         )
-        return first_overspending(self._payments.read(version), unsettled)
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
         if self._users.version() < 0:

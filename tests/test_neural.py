@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from ledgercast.models.neural import Network, NeuralModel, NeuralSettings, fit_neural
+from ledgercast.models.network import Network
+from ledgercast.models.neural import NeuralModel, NeuralSettings, fit_neural
 from tests.samples import bent_signal, predictions_of, users_of
 
 

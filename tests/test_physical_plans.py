@@ -4,8 +4,11 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgercast.operators.users import join_users
 from ledgercast.queries import feature_tables, loading, monthly, profiling
+from ledgercast.session import materialize
 
 
 @pytest.fixture
@@ -50,6 +53,14 @@ def test_months_that_a_query_does_not_show_are_not_summed(plan_of):
     assert set(map(int, summed)) == {july, july + 1}
 
 
+def test_a_pooled_account_is_joined_without_being_gathered_in_one_task(spark):
+    rows = spark.range(30_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 'pool', string(id % 5000)) AS user_id", "id")
+    users = materialize(rows.groupBy("user_id").count()).where("user_id <> '7'")
+    joined = join_users(rows.hint("merge"), users, "count").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in joined) == sorted(rows.join(users, "user_id").collect())
+    assert len({row.task for row in joined if row.user_id == "pool"}) == 4
+
+
 def test_the_amount_limit_reaches_the_scan(plan_of):
     plan = plan_of(profiling.filter_small_amounts)
     assert "LessThanOrEqual(amount,100.00)" in plan
