@@ -81,9 +81,10 @@ def _one_row_per_partition(rows: DataFrame, summary_of: Callable[[Iterator[pa.Re
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(summary_of(chain([first], batches)))]})
+            summary = pickle.dumps(summary_of(chain([first], batches)))
+            yield pa.record_batch({"summary": [pa.compress(summary, "zstd", asbytes=True)], "size": [len(summary)]})
 
-    return rows.mapInArrow(task, "summary binary")
+    return rows.mapInArrow(task, "summary binary, size bigint")
 
 
 def summarize(
@@ -99,7 +100,8 @@ def summarize(
     """
 
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Summary:
-        return reduce(merge, (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"]))
+        packed = (row for batch in batches for row in batch.to_pylist())
+        return reduce(merge, (pickle.loads(pa.decompress(row["summary"], row["size"], "zstd")) for row in packed))
 
     ship_package(rows.sparkSession)
     n_partitions = n_partitions or rows.rdd.getNumPartitions()

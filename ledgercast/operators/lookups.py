@@ -60,10 +60,3 @@ def with_status(after: DataFrame, before: DataFrame) -> DataFrame:
     )
     earlier = before.select(code, F.struct(*values).alias("earlier"))
     return after.join(earlier, code, "left").select(*after.columns, status.alias("status"))
-
-
-def redirected_codes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The transaction codes whose direction differs between two type lookups, with both directions."""
-    old = before.selectExpr("type_code AS transaction_type", "direction AS old_direction")
-    new = after.selectExpr("type_code AS transaction_type", "direction AS new_direction")
-    return old.join(new, "transaction_type", "full").where("old_direction IS DISTINCT FROM new_direction")

@@ -10,7 +10,7 @@ from ledgercast.functions import moments
 from ledgercast.functions.moments import SQUARES
 from ledgercast.functions.money import TOTAL, total
 from ledgercast.months import Months
-from ledgercast.operators import cashflow, lookups
+from ledgercast.operators import cashflow
 from ledgercast.operators.cashflow import DIRECTIONS
 from ledgercast.operators.enrichment import distinct_messages, usable, with_direction
 from ledgercast.operators.users import user_spine
@@ -152,9 +152,9 @@ class RestatableTotals:
         Only transactions whose code changed direction are summed again.
         """
         version = self.table.version()
-        redirected = transactions.join(
-            lookups.redirected_codes(self._types.between(version, version), types), "transaction_type"
-        )
+        for name, lookup in (("old_direction", self._types.between(version, version)), ("new_direction", types)):
+            transactions = with_direction(transactions, lookup).withColumnRenamed("direction", name)
+        redirected = transactions.where("old_direction IS DISTINCT FROM new_direction")
         shifts = redirected.groupBy("user_id", F.trunc("transaction_date", "month").alias("period")).agg(
             *[
                 (total(f"new_direction = '{name}'") - total(f"old_direction = '{name}'")).alias(f"{mode}_shift")

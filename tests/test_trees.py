@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from ledgercast.models import boosting
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
 from ledgercast.models.forest import ForestSettings, fit_forest
 from ledgercast.models.tree import grow, sort_columns
@@ -48,9 +49,20 @@ def test_a_tree_separates_neighbouring_floats():
     assert tree.predict(features).tolist() == [1, 2]
 
 
-@pytest.mark.parametrize("settings", [BoostingSettings(170, 0.05, 4), BoostingSettings(12, 0.3, 12, min_leaf=3)])
-def test_every_boosted_leaf_holds_the_mean_residual_of_all_its_users(spark, settings):
-    features, labels = bent_signal(3000)
+@pytest.mark.parametrize(
+    ("n_users", "shard_users", "settings"),
+    [
+        pytest.param(3000, 1000, BoostingSettings(300, 0.05, 4), id="long"),
+        pytest.param(3000, 1000, BoostingSettings(12, 0.3, 12, min_leaf=3), id="deep"),
+        pytest.param(3000, 100, BoostingSettings(10, 0.3, 3), id="many shards"),
+        pytest.param(20_000, 10_000, BoostingSettings(60, 0.1, 3), id="large shards"),
+    ],
+)
+def test_every_boosted_leaf_holds_the_mean_residual_of_all_its_users(
+    spark, monkeypatch, n_users, shard_users, settings
+):
+    monkeypatch.setattr(boosting, "_SHARD_USERS", (shard_users, shard_users))
+    features, labels = bent_signal(n_users)
     users = users_of(spark, features, labels)
     model = fit_boosted(users, settings)
     assert len(model.trees) == settings.rounds
@@ -66,7 +78,7 @@ def test_every_boosted_leaf_holds_the_mean_residual_of_all_its_users(spark, sett
         residual -= tree.value[leaves]
         curve.append(rmse(residual))
     assert curve == sorted(curve, reverse=True)
-    assert model.rmse_by_round(users) == (3000, pytest.approx(curve))
+    assert model.rmse_by_round(users) == (n_users, pytest.approx(curve))
 
 
 def mllib_predictions(learner, train, test) -> np.ndarray:
