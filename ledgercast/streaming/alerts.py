@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgercast.functions.money import AMOUNT, AVERAGE, TOTAL, average
+from ledgercast.functions.money import AMOUNT, AVERAGE, TOTAL, average, total
 from ledgercast.months import HISTORY, Months
 from ledgercast.operators import cashflow
 from ledgercast.operators.enrichment import distinct_messages, usable, with_direction
@@ -53,30 +53,35 @@ class OverspendAlerts(StreamJob):
         super().__init__(out)
         self._tables, self._months = tables, months
         self._payments = AppendTable(out / "payments", _PAYMENTS)
-        schema = f"user_id string, expected_income {AVERAGE}, n_payments bigint, alert {_ALERT}"
+        schema = f"user_id string, expected_income {AVERAGE}, n_payments bigint, gross {TOTAL}, alert {_ALERT}"
         self._users = KeyedTable(out / "alerts", schema, ["user_id"])
 
     def _expectations(self) -> DataFrame:
         history = cashflow.user_months(directed_history(self._tables, self._months), self._months)
         expected = average(cashflow.month_columns("income", self._months.without_first()))
         return history.withColumn("expected_income", expected).selectExpr(
-            "user_id", "expected_income", "0L AS n_payments", f"CAST(NULL AS {_ALERT}) AS alert"
+            "user_id", "expected_income", "0L AS n_payments", f"0::{TOTAL} AS gross", f"NULL::{_ALERT} AS alert"
         )
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         version = self._users.version() + 1
         added = self._payments.append(batch, version)
-        payers = added.groupBy("user_id").agg(F.min("booked_at").alias("earliest"), F.count("*").alias("n_added"))
+        payers = added.groupBy("user_id").agg(
+            F.min("booked_at").alias("earliest"), F.count("*").alias("n_added"), total("amount > 0").alias("added")
+        )
         touched = materialize(
             self._users.read(among=payers)
             .join(payers, "user_id")
             .withColumn("n_payments", F.col("n_payments") + F.col("n_added"))
+            .withColumn("gross", (F.col("gross") + F.col("added")).cast(TOTAL))
             .withColumn("standing", F.when(F.col("alert.booked_at") < F.col("earliest"), F.col("alert")))
-            .drop("alert", "n_added")
+            .drop("alert", "n_added", "added")
         )
-        alerts = first_overspending(self._payments.read(version), touched.where("standing IS NULL"))
+        # No running sum can exceed the gross spending, which leaves refunds out.
+        in_doubt = touched.where("standing IS NULL AND gross > expected_income")
+        alerts = first_overspending(self._payments.read(version), in_doubt)
         return touched.join(alerts, "user_id", "left").selectExpr(
-            "user_id", "expected_income", "n_payments", "coalesce(standing, alert) AS alert"
+            "user_id", "expected_income", "n_payments", "gross", "coalesce(standing, alert) AS alert"
         )
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
