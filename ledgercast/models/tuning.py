@@ -24,6 +24,10 @@ class Search:
     rounds: int = 500
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.n_trials, self.rounds) < 1:
+            raise ValueError("A search needs at least one trial and one tree.")
+
     def draw(self) -> list[BoostingSettings]:
         """Uniformly drawn settings. A longer search starts with the trials of a shorter one."""
         random = np.random.default_rng(self.seed)

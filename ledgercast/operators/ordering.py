@@ -24,6 +24,7 @@ def with_running_total(
     ranged = materialize(in_ranges.withColumns({"_range": F.spark_partition_id(), "_value": value}))
 
     # Each range of a group gets an opening row that carries the sum of the ranges before it.
+    # These windows see one row per range, however large the group is.
     group = Window.partitionBy(*keys).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -125,6 +125,11 @@ def test_searches_draw_repeatably_from_the_whole_ranges():
     assert all(LEARNING_RATES[0] <= settings.learning_rate <= LEARNING_RATES[1] for settings in drawn)
 
 
+def test_an_empty_search_is_refused():
+    with pytest.raises(ValueError, match="at least one trial"):
+        Search(n_trials=0)
+
+
 def test_tuning_refits_the_best_trial_without_seeing_the_holdout(spark):
     users = with_random_split(users_of(spark, *bent_signal(1500)))
     poisoned = users.selectExpr("user_id", "features", "split", "IF(split = 'holdout', 1e9, label) AS label")
