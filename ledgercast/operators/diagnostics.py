@@ -1,6 +1,7 @@
 """Checks on the features themselves: what they say about the label, and what scaling does to them."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgercast.months import Months
 from ledgercast.operators import cashflow
 from ledgercast.operators.cashflow import DIRECTIONS, month_columns
 from ledgercast.operators.ordering import cumulative, with_running_total
+from ledgercast.sources.tables import small_table
 
 # Users with equal labels, such as all who had no income, are spread over this many join keys.
 _SALTS = 256
@@ -91,7 +93,7 @@ def scaling_distortion(transactions: DataFrame, months: Months) -> DataFrame:
         .select(cells, overall.alias("overall"))
         .selectExpr("*", "overall.n AS n", "extra_means * overall.total AS gap")
     )
-    return gaps.groupBy("direction", "period").agg(
+    found = gaps.groupBy("direction", "period").agg(
         F.count("*").alias("n_users"),
         F.sum("total").cast(TOTAL).alias("true_total"),
         F.expr("try_divide(double(sum(total * n - gap)), max(n))").alias("restored_total"),
@@ -99,3 +101,6 @@ def scaling_distortion(transactions: DataFrame, months: Months) -> DataFrame:
         F.expr("try_divide(max(double(abs(gap))), max(n))").alias("max_abs_gap"),
         F.expr("count_if(total > 0 AND total * n < gap)").alias("n_negative"),
     )
+    every = product(DIRECTIONS.values(), months.periods)
+    listed = small_table(transactions.sparkSession, every, "direction string, period date")
+    return listed.join(found, listed.columns, "left").fillna(0, ["n_users", "true_total", "n_negative"])

@@ -218,8 +218,10 @@ cells AS (
     FROM grid LEFT JOIN history USING (user_id, month, direction)
     GROUP BY user_id, direction, month
 )
-SELECT direction, make_date(2016, month, 1) AS period, count(*) AS n_users, sum(total) AS true_total,
+SELECT direction, make_date(2016, month, 1) AS period, count(total) AS n_users, coalesce(sum(total), 0) AS true_total,
        sum(restored) AS restored_total, avg(abs(restored - total)) AS mean_abs_gap,
        max(abs(restored - total)) AS max_abs_gap, count(*) FILTER (total > 0 AND restored < 0) AS n_negative
-FROM cells GROUP BY direction, month
+FROM (SELECT *, unnest(range(2, 8)) AS month FROM (SELECT unnest(['In', 'Out']) AS direction))
+LEFT JOIN cells USING (direction, month)
+GROUP BY direction, month
 """
