@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm import bpe, repeats
+from ledgercast.llm import bpe, near_duplicates, quality_grades, quality_rules, repeats, toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,6 +14,11 @@ def _count(items: Column | str) -> Column:
     return F.size(items).cast("bigint")
 
 
+def _is_held_out() -> Column:
+    """A fixed third of the documents, whose labels no classifier sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its tokens and digests of their ids and of the bytes decoded from them."""
     vocabulary = bpe.Vocabulary.load()
@@ -37,3 +42,32 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group under a Jaccard index of 85% on five-word shingles, and whether it is the first."""
+    similarity = near_duplicates.Similarity(percent=85)
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its rule statistics and whether the rules and the isolation forest keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_rules.judge(docs, labels, F.col("quality")).select(
+        "doc_id", *quality_rules.STATISTICS[:5], "base_failed", "kept", "anomaly"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its expected ``quality`` label, the probability that this is 1 or more, and whether it is kept."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality_grades.train(docs, labels.where(~_is_held_out()), F.col("quality"))
+    graded = quality_grades.grade(docs, model)
+    return graded.select("doc_id", _is_held_out().alias("held_out"), "expected_grade", "tail_probability", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, and 1 where that is 0.7 or more."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(~_is_held_out()), F.col("toxic"))
+    return toxicity.score(docs, model, 0.7).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,10 @@ SYLLABLES = "an ble er he in ly nd on ou re sh st th ti wh".split()
 ODD_TEXTS = [None, "", " \t\r\n", "one", "\ufeffÄ é\u00a0ß 漢字 😀\x00\x1c", "a\x0bb\x0cc d e f", "x" * 3000]
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 3))) for _ in range(n_words))
