@@ -38,7 +38,7 @@ def with_running_total(
     so_far = Window.partitionBy(*keys, "_range").orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
         .withColumns({"running": F.sum("_value").over(so_far), "overall": F.max("_overall").over(so_far)})
         .where(is_row)
         .select(*rows.columns, "running", "overall")
