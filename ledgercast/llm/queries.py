@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm import bpe, near_duplicates, quality_grades, quality_rules, repeats, toxicity
+from ledgercast.llm import bpe, mixing, near_duplicates, pii, quality_grades, quality_rules, repeats, toxicity
+from ledgercast.llm.pii_candidates import KINDS
+from ledgercast.llm.pii_examples import annotated_sentences
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = toxicity.train(docs, labels.where(~_is_held_out()), F.col("toxic"))
     return toxicity.score(docs, model, 0.7).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its certain personal data, and all spans as ``kind:start:end``."""
+    found = pii.find(read_table(spark, data_dir, "documents"), pii.Detector.fit(annotated_sentences(spark)))
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span.kind == kind)
+
+    def listed(spans: Column) -> Column:
+        by_kind = F.concat(*[of_kind(spans, kind) for kind in KINDS])
+        return F.array_join(F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    return found.select(
+        "doc_id",
+        *[_count(of_kind(certain, kind)).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix of 150% takes from it, with weights 5, 2 and 1 and at most two passes."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs, (5, 2, 1)), mixing.Recipe(1.5, 2)).report()

@@ -70,6 +70,7 @@ class Ftrl:
     The examples are passed over until there have been ``steps`` updates, at most ``max_passes`` times.
     ``l1`` and ``l2`` are the penalties per pass. Like chance correlations, they grow with the root of the sample's size.
     ``max_idf`` limits how much more a rare feature weighs than a common one, since rare ones fit noise best.
+    Toxic examples are few, so each counts ``toxic_weight`` times.
     """
 
     alpha: float = 3.0
@@ -77,6 +78,7 @@ class Ftrl:
     l1: float = 0.005
     l2: float = 0.00005
     max_idf: float = 2.0
+    toxic_weight: float = 4.0
     steps: int = 25_000
     max_passes: int = 30
     seed: int = 0
@@ -96,11 +98,11 @@ class Ftrl:
         n_passes = min(math.ceil(self.steps / max(len(examples), 1)), self.max_passes)
         for number in range(1, n_passes + 1):
             for example in random.permutation(len(examples)):
-                slots, values = examples[example]
+                (slots, values), label = examples[example], int(labels[example] > 0)
                 at, x = np.append(slots, len(rarity)), np.append(values * rarity[slots], np.float32(1))
                 pull, before = z[at], n[at]
                 weights = self._weights(pull, before, number * math.sqrt(len(examples)))
-                gradient = (sigmoid((weights * x).sum()) - int(labels[example])) * x
+                gradient = (sigmoid((weights * x).sum()) - label) * (self.toxic_weight if label else 1) * x
                 n[at] = after = before + gradient**2
                 z[at] = pull + gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
 
