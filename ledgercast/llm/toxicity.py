@@ -35,7 +35,7 @@ class Features:
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2))
     stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     bits: int = 22
-    padding: int = 100
+    padding: int = 20
 
     def of(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         raw = Ragged.of_bytes(pc.utf8_lower(texts))
@@ -70,21 +70,20 @@ class Ftrl:
     The examples are passed over until there have been ``steps`` updates, at most ``max_passes`` times.
     ``l1`` and ``l2`` are the penalties per pass. Like chance correlations, they grow with the root of the sample's size.
     ``max_idf`` limits how much more a rare feature weighs than a common one, since rare ones fit noise best.
-    Toxic examples are few, so each counts ``toxic_weight`` times.
     """
 
-    alpha: float = 3.0
+    alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 0.005
-    l2: float = 0.00005
-    max_idf: float = 2.0
-    toxic_weight: float = 4.0
+    l1: float = 0.012
+    l2: float = 0.00001
+    max_idf: float = 3.0
     steps: int = 25_000
     max_passes: int = 30
     seed: int = 0
 
     def fit(self, texts: pa.Array, labels: np.ndarray, features: Features = Features()) -> ToxicityModel:
-        """Values are scaled by their slot's inverse document frequency, which ends up folded into the weights."""
+        """Both classes weigh the same in all. Values are scaled by their slot's IDF, which ends up in the weights."""
+        toxic_weight = float((np.sum(labels <= 0) + 1) / (np.sum(labels > 0) + 1))
         parts = [features.of(chunk) for chunk in chunks(texts, _CHUNK_BYTES)]
         examples = [example for slots, values in parts for example in zip(slots, Ragged(values, slots.offsets))]
         frequency = np.zeros(1 << features.bits, np.float32)
@@ -102,7 +101,7 @@ class Ftrl:
                 at, x = np.append(slots, len(rarity)), np.append(values * rarity[slots], np.float32(1))
                 pull, before = z[at], n[at]
                 weights = self._weights(pull, before, number * math.sqrt(len(examples)))
-                gradient = (sigmoid((weights * x).sum()) - label) * (self.toxic_weight if label else 1) * x
+                gradient = (sigmoid((weights * x).sum()) - label) * (toxic_weight if label else 1) * x
                 n[at] = after = before + gradient**2
                 z[at] = pull + gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
 
