@@ -76,11 +76,12 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), text_tokens: Col
     def in_one_task(part: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         summed = part.withColumn("running", F.sum("tokens").over(so_far))
-        return _windows(summed.withColumn("system", F.first(system).over(so_far)), budget)
+        return _windows(_offers(summed.withColumn("system", F.first(system).over(so_far)), budget))
 
     def in_many_tasks(part: DataFrame) -> DataFrame:
         summed = store(with_running_total(part, ["key"], order, F.col("tokens")), "long-conversations")
-        return _windows(summed.join(summed.where(is_system).select("key", system.alias("system")), "key", "left"), budget)
+        systems = summed.where(is_system).select("key", system.alias("system"))
+        return _windows(_offers(summed.join(systems, "key", "left"), budget).repartition("key", "window"))
 
     long = store(rows.groupBy("key").count().where(F.col("count") > budget.task_turns).select("key"), "long-ids")
     if long.isEmpty():
@@ -101,8 +102,11 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": F.transform(new, parse), "targets": targets})
 
 
-def _windows(summed: DataFrame, budget: Budget) -> DataFrame:
-    """Cell ``c`` of the grid gives window ``2 * c``, and window ``2 * c + 1`` if its last turn overruns."""
+def _offers(summed: DataFrame, budget: Budget) -> DataFrame:
+    """Offer each turn to its ``own`` window and to the next few, which may want it as history.
+
+    Cell ``c`` of the grid gives window ``2 * c``, and window ``2 * c + 1`` if its last turn overruns.
+    """
     reserved = F.coalesce("system.tokens", F.lit(0))
     room = F.greatest(budget.tokens - reserved, F.lit(1))
     history = F.least(F.lit(budget.history), F.floor(room / 2))
@@ -116,9 +120,11 @@ def _windows(summed: DataFrame, budget: Budget) -> DataFrame:
     cell_start = F.when(cell(start) > 0, history + cell(start) * (room - history)).otherwise(0)
     own = 2 * cell(start) + ((start > 0) & (end - cell_start > room)).cast("int")
     turn = record(start=start, own=own, role=F.col("role"), text=F.col("text"), tokens=F.col("tokens"))
-    # Each turn is also offered to the next few windows, which may want it as history.
-    offers = summed.select("key", "system", room.alias("room"), history.alias("history"), turn.alias("turn"), F.sequence(own, 2 * cell(start + history) + 1).alias("windows"))
-    offers = offers.withColumn("window", F.explode("windows"))
+    window = F.explode(F.sequence(own, 2 * cell(start + history) + 1)).alias("window")
+    return summed.select("key", "system", room.alias("room"), history.alias("history"), turn.alias("turn"), window)
+
+
+def _windows(offers: DataFrame) -> DataFrame:
     is_new = F.col("turn.own") == F.col("window")
     gathered = offers.groupBy("key", "window", "room", "history").agg(
         F.first("system").alias("system"),
@@ -134,7 +140,8 @@ def _windows(summed: DataFrame, budget: Budget) -> DataFrame:
         F.transform(retained, lambda system: _render(system, F.lit(False))),
         F.transform(chosen, lambda offer: _render(offer, offer.own == F.col("window"))),
     )
-    return gathered.where("first IS NOT NULL").select("key.conv_id", "window", F.inline(F.array(let(pieces, _assemble))))
+    assembled = F.inline(F.array(let(pieces, _assemble)))
+    return gathered.where("first IS NOT NULL").select("key.conv_id", "window", assembled)
 
 
 def _render(turn: Column, is_new: Column) -> Column:
