@@ -1,56 +1,58 @@
-"""Gradient-boosted regression trees that fit many rounds per pass over the users.
+"""Gradient-boosted regression trees that take one pass over the users per round.
 
-MLlib's ``GBTRegressor`` makes one pass for every level of every tree: 3,000 for 500 trees of depth 6.
-Here a pass fits a whole block of rounds, by separating a tree's shape from its leaf values.
+Every split is the best by a histogram summed over all users, and every leaf holds its share of their exact mean
+residual, so no round can raise the training error.
 
-* **Shapes** are proposed from slices of the shards in turn, as in stochastic gradient boosting
-  (Friedman, 2002). The users with the largest residuals are shown to every proposer (Ke et al., 2017),
-  so that a pooled account gets its own leaf whichever shard holds it.
-* **Leaf values** are exact over all users. Every shard reports each leaf's residual sum and how many
-  of its users fall in each leaf of the block's earlier trees, which is all that is needed to fit the
-  block's rounds one after the other. No round can therefore raise the training error.
+MLlib's ``GBTRegressor`` makes a pass for every level of every tree: 3,000 for 500 trees of depth 6. Here the trees
+overlap as on an assembly line. A pass finishes the oldest tree, adds a level to each younger one and starts the next,
+and each sees the residuals that all older trees leave as far as they have grown.
 """
 
-import math
+import pickle
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, cycle, islice
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.models import tree as trees
-from ledgercast.models.shards import as_floats, as_matrix, count_shards, into_shards, ship_package, summarize
-from ledgercast.models.tree import Tree
-from ledgercast.session import collect_bounded, materialize
+from ledgercast.models.binning import Binning
+from ledgercast.models.shards import (
+    add_each,
+    as_floats,
+    as_matrix,
+    count_shards,
+    into_shards,
+    merge_summaries,
+    ship_package,
+    summarize,
+)
+from ledgercast.models.tree import Histogram, Sapling, Tree
+from ledgercast.session import collect_bounded
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import small_table
 
-_SHARD_USERS = (250, 50_000)
-_PROPOSERS = 8
-_SLICE_USERS = 4096
-_OUTLIERS = 64
-
-# A shard's report grows with the square of the leaves in a block, so deep trees make for short blocks.
-_BLOCK_LEAVES = 1536
-_MAX_BLOCK_LEAVES = 2048
-_BLOCK_ROUNDS = 48
-
-# A pass replays the trees fitted since residuals were last stored. Storing them costs about this many trees.
-_CHECKPOINT_COST = 400
+# A pass replays the trees finished since the residuals were last stored.
+_CHECKPOINT_ROUNDS = 32
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``min_leaf`` is the fewest users from which a leaf may take a value; smaller leaves add nothing."""
+    """Every leaf has ``min_leaf`` users or more, and every feature up to ``n_bins`` bins.
+
+    Without ``overlap`` a tree is started only when the one before is finished, which takes ``depth`` times the passes.
+    """
 
     rounds: int = 500
     learning_rate: float = 0.01
     depth: int = 6
     min_leaf: int = 1
+    n_bins: int = 32
+    overlap: bool = True
 
 
 def _sum_of(fitted: Sequence[Tree], features: np.ndarray) -> np.ndarray:
@@ -105,118 +107,51 @@ class BoostedModel:
         return int(sums[0]), np.sqrt(sums[1:] / sums[0]).tolist()
 
 
-class _Users(NamedTuple):
-    """Users as arrays. A ``key`` identifies a user within one fit."""
+# The bins and the residuals of a shard's users.
+_Shard = tuple[np.ndarray, np.ndarray]
 
-    key: np.ndarray
-    features: np.ndarray
-    residual: np.ndarray
 
-    def take(self, rows: np.ndarray | slice) -> "_Users":
-        return _Users(*(column[rows] for column in self))
+def _binned_shards(rows: DataFrame, binning: Binning) -> RDD[_Shard]:
+    """An RDD, because hundreds of passes over it are then neither planned nor converted from rows again."""
 
-    def together_with(self, other: "_Users") -> "_Users":
-        return _Users(*map(np.concatenate, zip(self, other)))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            users = pa.concat_batches(held)
+            shard = binning.apply(as_matrix(users["features"])), users["residual"].to_numpy()
+            yield pa.record_batch({"shard": [pickle.dumps(shard)]})
 
-    def outliers(self) -> "_Users":
-        return self.take(np.lexsort((self.key, -np.abs(self.residual)))[:_OUTLIERS])
+    return rows.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row.shard))
 
 
-@dataclass(frozen=True)
-class _Report:
-    """What shards return from a pass. Leaves are numbered through the block, tree after tree."""
-
-    sizes: np.ndarray
-    sums: np.ndarray
-    overlaps: list[np.ndarray]
-    outliers: _Users
-    proposals: dict[int, Tree]
-
-    def __add__(self, other: "_Report") -> "_Report":
-        return _Report(
-            self.sizes + other.sizes,
-            self.sums + other.sums,
-            [np.add(ours, theirs, dtype=np.int64) for ours, theirs in zip(self.overlaps, other.overlaps)],
-            self.outliers.together_with(other.outliers).outliers(),
-            self.proposals | other.proposals,
-        )
-
-    def fit_leaves(self, shapes: Sequence[Tree], settings: BoostingSettings) -> list[Tree]:
-        """Give each shape, in turn, its share of the mean residual that the shapes before it leave."""
-        fitted, values = [], np.zeros(0)
-        for shape, overlap in zip(shapes, self.overlaps):
-            own = slice(len(values), len(values) + len(shape.value))
-            step = _leaf_values(self.sums[own] - overlap @ values, self.sizes[own], settings)
-            fitted.append(shape._replace(value=step))
-            values = np.concatenate([values, step])
-        return fitted
-
-
-def _leaf_values(sums: np.ndarray, sizes: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    return np.where(sizes >= settings.min_leaf, settings.learning_rate * sums / np.maximum(sizes, 1), 0)
+def _stored(shards: RDD[_Shard]) -> RDD[_Shard]:
+    shards.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return shards
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """One pass: every shard measures ``shapes``, and the ``proposers`` grow ``n_wanted`` further ones."""
-
-    settings: BoostingSettings
-    n_users: int
-    since_checkpoint: Sequence[Tree]
-    shapes: Sequence[Tree]
-    outliers: _Users | None
-    proposers: Sequence[int]
-    n_wanted: int
-    number: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> _Report:
-        table = pa.Table.from_batches(batches)
-        shard, features = table["shard"][0].as_py(), as_matrix(table["features"])
-        residual = table["residual"].to_numpy() - _sum_of(self.since_checkpoint, features)
-        users = _Users((shard << 32) + np.arange(len(residual)), features, residual)
-
-        firsts = [0, *accumulate(len(shape.value) for shape in self.shapes)]
-        leaves = np.zeros((len(self.shapes), len(residual)), np.int64)
-        overlaps = []
-        for place, (shape, first) in enumerate(zip(self.shapes, firsts)):
-            own = shape.leaves(features)
-            leaves[place] = first + own
-            pairs = np.bincount((own * first + leaves[:place]).ravel(), minlength=len(shape.value) * first)
-            overlaps.append(pairs.reshape(len(shape.value), first).astype(np.min_scalar_type(len(own))))
-        sizes = np.bincount(leaves.ravel(), minlength=firsts[-1])
-        sums = np.bincount(leaves.ravel(), np.tile(residual, len(self.shapes)), minlength=firsts[-1])
-        proposals = self._propose(users, self.proposers.index(shard)) if shard in self.proposers else {}
-        return _Report(sizes, sums, overlaps, users.outliers(), proposals)
-
-    def _propose(self, users: _Users, turn: int) -> dict[int, Tree]:
-        """Shapes for every ``len(proposers)``-th round of the next block, by its place in the block."""
-        n_slices = math.ceil(len(users.key) / _SLICE_USERS)
-        ordinary = users.take(slice(self.number % n_slices, None, n_slices))
-        ordinary = ordinary.take(~np.isin(ordinary.key, self.outliers.key))
-        _, features, residual = ordinary.together_with(self.outliers)
-        weight = np.ones(len(residual))
-        weight[: len(ordinary.key)] = (self.n_users - len(self.outliers.key)) / max(len(ordinary.key), 1)
-
-        # The exact values of the block being measured are not known yet, so this shard estimates them.
-        for shape in self.shapes:
-            own = shape.leaves(features)
-            residual -= _leaf_values(np.bincount(own, weight * residual), np.bincount(own, weight), self.settings)[own]
-
-        # Each shape stands in for the rounds that the other proposers fill.
-        stride = 1 - (1 - self.settings.learning_rate) ** len(self.proposers)
-        order, proposals = trees.sort_columns(features), {}
-        for place in range(turn, self.n_wanted, len(self.proposers)):
-            shape = trees.grow(features, order, residual, weight, self.settings.depth, self.settings.min_leaf)
-            residual -= stride * shape.predict(features)
-            proposals[place] = shape
-        return proposals
-
-
-def _next_block(proposals: dict[int, Tree]) -> list[Tree]:
-    """The proposed shapes in order, as many as fit in a block; the rest is proposed anew."""
-    shapes = [proposals[place] for place in sorted(proposals)]
-    fitting = sum(leaves <= _MAX_BLOCK_LEAVES for leaves in accumulate(len(shape.value) for shape in shapes))
-    return shapes[: max(fitting, 1)]
+def _after(finished: Sequence[Tree], shard: _Shard) -> _Shard:
+    return shard[0], shard[1] - _sum_of(finished, shard[0])
+
+
+def _open_leaves(sapling: Sapling, settings: BoostingSettings) -> np.ndarray:
+    return sapling.open_leaves(settings.depth, 2 * settings.min_leaf)
+
+
+def _measure(finished: Sequence[Tree], growing: Sequence[Sapling], settings: BoostingSettings, shard: _Shard) -> list:
+    """For each growing tree in turn, the residual sums of its leaves and the histogram of its open ones."""
+    bins, residual = _after(finished, shard)
+    ones, sums = np.ones(len(residual), np.int64), []
+    for sapling in growing:
+        leaves, wanted = sapling.tree.leaves(bins), _open_leaves(sapling, settings)
+        sums.append(np.bincount(leaves, residual, len(sapling.weights)))
+        sums.append(Histogram.of(bins, sapling.places(wanted)[leaves], ones, residual, len(wanted), settings.n_bins))
+        residual -= settings.learning_rate * sapling.tree.value[leaves]
+    return sums
+
+
+def _advance(sapling: Sapling, totals: np.ndarray, histogram: Histogram, settings: BoostingSettings) -> Sapling:
+    sapling = replace(sapling, tree=sapling.tree._replace(value=totals / sapling.weights))
+    leaves = _open_leaves(sapling, settings)
+    return sapling.extended(leaves, histogram.best_splits(settings.min_leaf)) if len(leaves) else sapling
 
 
 def fit_boosted(users: DataFrame, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
@@ -224,31 +159,25 @@ def fit_boosted(users: DataFrame, settings: BoostingSettings = BoostingSettings(
     n_users, base = users.agg(F.count("*"), F.avg(F.col("label").cast("decimal(34,12)")).cast("double")).first()
     if not n_users:
         raise ValueError("There are no users to train on.")
-    n_shards = count_shards(n_users, *_SHARD_USERS)
     residual = (F.col("label") - base).alias("residual")
-    rows = into_shards(users.select("user_id", as_floats("features"), residual), n_shards)
-
-    fitted, shapes, outliers = [], [], None
-    n_passes = n_stored = n_replayed = 0
-    turns = cycle(range(n_shards))
-    leaves_per_tree = min(2**settings.depth, math.ceil(n_users / settings.min_leaf))
-    while len(fitted) < settings.rounds:
-        n_replayed += len(fitted) - n_stored
-        if n_replayed > _CHECKPOINT_COST:
-            explained = BoostedModel(0.0, fitted[n_stored:]).predict(rows)
-            rows = materialize(explained.selectExpr("features", "residual - prediction AS residual", "shard"))
-            n_stored, n_replayed = len(fitted), 0
-
-        # The first pass only finds the outliers.
-        n_open = settings.rounds - len(fitted) - len(shapes) if n_passes else 0
-        n_wanted = min(n_open, _BLOCK_ROUNDS, math.ceil(_BLOCK_LEAVES / leaves_per_tree))
-        proposers = list(islice(turns, min(n_wanted, n_shards, _PROPOSERS)))
-        this_pass = _Pass(settings, n_users, fitted[n_stored:], shapes, outliers, proposers, n_wanted, n_passes)
-        report = summarize(rows, this_pass, n_partitions=n_shards)
-        n_passes += 1
-
-        fitted += report.fit_leaves(shapes, settings)
-        shapes, outliers = _next_block(report.proposals), report.outliers
-        if shapes:
-            leaves_per_tree = np.mean([len(shape.value) for shape in shapes])
-    return BoostedModel(base, fitted)
+    rows = into_shards(users.select("user_id", as_floats("features"), residual), count_shards(n_users))
+    binning = Binning.fit(rows, settings.n_bins)
+
+    shards, finished, growing, n_stored = [_stored(_binned_shards(rows, binning))], [], [], 0
+    while len(finished) < settings.rounds:
+        if len(finished) + len(growing) < settings.rounds and (settings.overlap or not growing):
+            growing.append(Sapling.root(n_users, 0.0))
+        if len(finished) - n_stored == _CHECKPOINT_ROUNDS:
+            shards.append(_stored(shards[-1].map(partial(_after, finished[n_stored:]))))
+            n_stored = len(finished)
+        sums = merge_summaries(shards[-1].map(partial(_measure, finished[n_stored:], growing, settings)), add_each)
+        while len(shards) > 1:
+            shards.pop(0).unpersist()
+
+        growing = [_advance(*measured, settings) for measured in zip(growing, sums[::2], sums[1::2])]
+        # Only the oldest tree has seen the final residuals of all before it, so only it can be finished.
+        if not len(_open_leaves(growing[0], settings)):
+            tree = growing.pop(0).tree
+            finished.append(tree._replace(value=settings.learning_rate * tree.value))
+    shards[0].unpersist()
+    return BoostedModel(base, [binning.over_features(tree) for tree in finished])

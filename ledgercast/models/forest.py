@@ -1,152 +1,204 @@
-"""A random forest of fully grown trees, kept as a table.
+"""A random forest of independent, fully grown trees, kept as a table.
 
-Such trees have about one leaf per user, so the forest is as large as the data and fits in no single
-process. Each tree is therefore built in two parts (Panda et al., 2009, "PLANET"; Gieseke and Igel,
-2018, "Training big random forests with little resources"):
+Such trees have about one leaf per user, so the forest is as large as the data, and MLlib, which keeps it in one
+process, cannot hold it. Each tree is therefore built in two parts (Panda et al., 2009, "PLANET"):
 
-* MLlib grows short **trunks** over all users, whose leaves cut the users into cells of bounded size.
-  Several trees share a trunk, since splits of that many users hardly vary between bootstrap samples.
-* Users are shuffled to their cells, where each tree's **branch** is grown to full depth on its own
-  bootstrap sample. Scoring brings users to the branches by the same route.
+* Its **trunk** consists of the nodes with more than ``cell_users``. They are split by histograms summed over all shards.
+* The users of each of the trunk's leaves are brought together, where its **branch** is grown to full depth.
+
+Both parts use the tree's one bootstrap sample, the same bins and the same rule, and labels are summed as whole
+numbers. So ``cell_users`` decides where a node is computed, and changes no prediction.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgercast.models import tree as trees
-from ledgercast.models.shards import as_floats, as_matrix, ship_package
-from ledgercast.models.tree import Tree
+from ledgercast.models.binning import Binning
+from ledgercast.models.shards import add_each, as_floats, as_matrix, count_shards, into_shards, ship_package, summarize
+from ledgercast.models.tree import Histogram, Sapling, Splits, Tree
+from ledgercast.session import collect_bounded
 from ledgercast.sources.folder import Folder
+from ledgercast.sources.tables import small_table
 
-_CELL = ["trunk", "leaf", "part"]
-_BRANCHES = f"trunk int, leaf int, part int, tree int, {trees.SCHEMA}"
-_PARTS = "trunk int, leaf int, n_parts bigint"
-_TREES_PER_TRUNK = 10
-
-# A trunk's leaf of more than this many times the smallest cell is dealt into random parts.
-_OVERSIZE = 4
+_CELL = ["tree", "leaf"]
+_TRUNKS = f"tree bigint, {trees.SCHEMA}"
+_BRANCHES = f"tree bigint, leaf bigint, {trees.SCHEMA}"
+_N_BINS = 128
+# These bound the histograms of one pass, and the trunks, which every task holds.
+_NODES_PER_PASS = 256
+_MAX_CELLS = 20_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """No trunk splits off fewer than ``cell_users`` users, and more on large tables, so trunks stay small."""
-
     n_trees: int = 100
     depth: int = 30
     seed: int = 42
-    cell_users: int = 1_000
+    cell_users: int = 5_000
 
 
-def _with_leaves(users: DataFrame, trunks: RandomForestRegressionModel) -> DataFrame:
-    """One row per user and ``trunk``, with the ``leaf`` that the user ends in."""
-    routed = trunks.transform(users.withColumn("vector", array_to_vector("features")))
-    leaves = vector_to_array("leaves").cast("array<int>")
-    return routed.select(*users.columns, F.posexplode(leaves).alias("trunk", "leaf"))
+def _by_cell(rows: DataFrame, n_cells: int) -> GroupedData:
+    # Cells are little data but much work, so their partitions must not be merged by size.
+    return rows.repartition(n_cells // 8 + 1, *_CELL).groupBy(*_CELL)
 
 
-@dataclass(frozen=True)
-class _Router:
-    """Sends each user to one cell of every trunk."""
-
-    trunks: RandomForestRegressionModel
-    parts: DataFrame
-    n_partitions: int
+def _cell_rows(number: int, leaves: np.ndarray, bins: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)])
+    return pa.record_batch({"tree": np.full(len(bins), number), "leaf": leaves, "bins": packed.cast(pa.binary())} | columns)
 
-    def cells(self, users: DataFrame) -> GroupedData:
-        # There is one row of `parts` per leaf of the trunks, which are themselves held in memory.
-        sized = _with_leaves(users, self.trunks).join(F.broadcast(self.parts), ["trunk", "leaf"])
-        part = F.pmod(F.xxhash64("user_id", "trunk"), "n_parts").cast("int")
-        return self.by_cell(sized.withColumn("part", part).drop("n_parts"))
 
-    def by_cell(self, rows: DataFrame) -> GroupedData:
-        # Cells are little data but much work, so their partitions must not be merged by size.
-        return rows.repartition(self.n_partitions, *_CELL).groupBy(*_CELL)
-
-
-def _sum_branches(users: pa.Table, branches: pa.Table) -> pa.Table:
-    """Each user's predictions from all branches of one cell, added up."""
-    sums = np.zeros(len(users))
-    if len(users):
-        features = as_matrix(users["features"])
-        for branch in zip(*branches.sort_by("tree").select(Tree._fields).columns):
-            sums += Tree.of(*(cell.values.to_numpy() for cell in branch)).predict(features)
-    return pa.table({"user_id": users["user_id"], "votes": sums})
+def _bins_of(cell: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(cell["bins"].to_pylist()), np.uint8).reshape(len(cell), -1)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    router: _Router
+    """Values count ``step``s above the ``lowest`` label. A trunk's leaf that has a branch has the value NaN."""
+
+    binning: Binning
+    trunks: dict[int, Tree]
     branches: DataFrame
-    n_trees: int
-    label_range: list[float]
+    lowest: float
+    highest: float
+    step: float
 
     @classmethod
     def load(cls, folder: Folder) -> "ForestModel":
         saved = folder.require_document("forest.json", "forest")
-        trunks = RandomForestRegressionModel.load(folder.location("trunks"))
-        router = _Router(trunks, folder.read("parts", _PARTS), saved["n_partitions"])
-        return cls(router, folder.read("branches", _BRANCHES), saved["n_trees"], saved["label_range"])
+        rows = collect_bounded(folder.read("trunks", _TRUNKS), saved["n_trees"], "trunks")
+        trunks = {row.tree: Tree.of(*row[1:]) for row in rows}
+        return cls(Binning(np.float32(saved["thresholds"])), trunks, folder.read("branches", _BRANCHES), *saved["labels"])
 
     def predict(self, users: DataFrame, features: str = "features", output: str = "prediction") -> DataFrame:
         """Add the mean of all trees to a table with one row per ``user_id``."""
+        binning, trunks = self.binning, self.trunks
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins = binning.apply(as_matrix(batch["features"]))
+                for number, trunk in trunks.items():
+                    vote = trunk.value[leaves := trunk.leaves(bins)]
+                    # Users whom the trunk answers need no branch, and are spread over cells that have none.
+                    leaves = np.where(np.isnan(vote), leaves, -1 - np.arange(len(bins)) % len(trunk.value))
+                    yield _cell_rows(number, leaves, bins, user_id=batch["user_id"], vote=vote)
+
+        def ask(cell: pa.Table, branch: pa.Table) -> pa.Table:
+            vote = cell["vote"].to_numpy()
+            if len(cell) and len(branch):
+                vote = Tree.of(*(branch[name][0].values.to_numpy() for name in Tree._fields)).predict(_bins_of(cell))
+            return pa.table({"user_id": cell["user_id"], "vote": np.rint(vote).astype(np.int64)})
+
         ship_package(users.sparkSession)
-        cells = self.router.cells(users.select("user_id", as_floats(features)))
-        votes = cells.cogroup(self.router.by_cell(self.branches)).applyInArrow(
-            _sum_branches, "user_id string, votes double"
-        )
-        lowest, highest = map(F.lit, self.label_range)
-        mean = F.least(F.greatest(F.sum("votes") / self.n_trees, lowest), highest)
-        return users.join(votes.groupBy("user_id").agg(mean.alias(output)), "user_id")
-
-
-def _fit_router(users: DataFrame, n_users: int, folder: Folder, settings: ForestSettings) -> _Router:
-    smallest = max(settings.cell_users, 4 * math.isqrt(n_users))
-    trunks = RandomForestRegressor(
-        featuresCol="vector",
-        leafCol="leaves",
-        numTrees=math.ceil(settings.n_trees / _TREES_PER_TRUNK),
-        maxDepth=settings.depth,
-        minInstancesPerNode=smallest,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    ).fit(users.select(array_to_vector("features").alias("vector"), "label"))
-    trunks.write().overwrite().save(folder.location("trunks"))
-    n_parts = F.ceil(F.count("*") / (_OVERSIZE * smallest)).alias("n_parts")
-    parts = folder.write("parts", _with_leaves(users, trunks).groupBy("trunk", "leaf").agg(n_parts))
-    return _Router(trunks, parts, trunks.getNumTrees * math.ceil(n_users / (_OVERSIZE * smallest) + 1))
+        schema = "tree bigint, leaf bigint, bins binary, user_id string, vote double"
+        routed = users.select("user_id", as_floats(features)).mapInArrow(route, schema)
+        n_cells = sum(len(trunk.value) for trunk in trunks.values())
+        cells = _by_cell(routed, n_cells).cogroup(_by_cell(self.branches, n_cells))
+        mean = F.least(self.lowest + self.step * (F.sum("vote") / len(trunks)), F.lit(self.highest))
+        means = cells.applyInArrow(ask, "user_id string, vote bigint").groupBy("user_id").agg(mean.alias(output))
+        return users.join(means, "user_id")
+
+
+def bootstrap_weights(settings: ForestSettings) -> Column:
+    """How often each tree draws the user: a Poisson count that depends only on the seed, the tree and the id."""
+    limits = F.lit(list(accumulate(1 / math.e / math.factorial(count) for count in range(12))))
+    lots = F.array(*[F.xxhash64(F.lit(settings.seed), F.lit(tree), "user_id") for tree in range(settings.n_trees)])
+    return F.transform(lots, lambda lot: F.size(F.filter(limits, lambda limit: limit < lot / 2.0**64 + 0.5)).cast("tinyint"))
+
+
+def _unpack(batch: pa.RecordBatch, binning: Binning) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The users' bins and labels, and a row of their weights for each tree."""
+    weights = as_matrix(batch["weights"]).T.astype(np.int64)
+    return binning.apply(as_matrix(batch["features"])), batch["label"].to_numpy(), weights
+
+
+def _root_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    return sum(np.vander(batch["label"].to_numpy(), 2).T @ as_matrix(batch["weights"]) for batch in batches)
+
+
+def _histograms(
+    binning: Binning, wanted: Sequence[tuple[int, Sapling, np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> list[Histogram]:
+    bins, labels, weights = _unpack(pa.concat_batches(list(batches)), binning)
+    return [
+        Histogram.of(bins, trunk.places(leaves)[trunk.tree.leaves(bins)], weights[n], weights[n] * labels, len(leaves), _N_BINS)
+        for n, trunk, leaves in wanted
+    ]
+
+
+def _grow_trunks(rows: DataFrame, binning: Binning, settings: ForestSettings) -> dict[int, Sapling]:
+    """The trunks by tree. Among a handful of users a tree may draw none, and is then left out."""
+    roots = enumerate(summarize(rows, _root_sums).T)
+    trunks = {number: Sapling.root(weight, total / weight) for number, (total, weight) in roots if weight}
+    while True:
+        leaves = {number: trunk.open_leaves(settings.depth, settings.cell_users + 1) for number, trunk in trunks.items()}
+        nodes = np.array([(number, leaf) for number in trunks for leaf in leaves[number]])
+        if not len(nodes):
+            return trunks
+        found = {number: [] for number in np.unique(nodes[:, 0]).tolist()}
+        for part in np.split(nodes, range(_NODES_PER_PASS, len(nodes), _NODES_PER_PASS)):
+            wanted = [(number, trunks[number], part[part[:, 0] == number, 1]) for number in np.unique(part[:, 0])]
+            for (number, *_), histogram in zip(wanted, summarize(rows, partial(_histograms, binning, wanted), add_each)):
+                found[number].append(histogram.best_splits(min_leaf=1))
+        for number, splits in found.items():
+            trunks[number] = trunks[number].extended(leaves[number], Splits(*map(np.concatenate, zip(*splits))))
+
+
+def _leaf_depths(tree: Tree) -> np.ndarray:
+    depths = np.zeros(len(tree.feature), np.int64)
+    for node in np.flatnonzero(tree.feature >= 0):
+        depths[tree.child[node] : tree.child[node] + 2] = depths[node] + 1
+    return depths[tree.feature < 0]
+
+
+def _grow_branches(rows: DataFrame, binning: Binning, trunks: dict[int, Tree], depth: int) -> DataFrame:
+    levels_left = {number: depth - _leaf_depths(trunk) for number, trunk in trunks.items()}
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, labels, weights = _unpack(batch, binning)
+            for number, trunk in trunks.items():
+                leaves = trunk.leaves(bins)
+                own = _cell_rows(number, leaves, bins, label=labels, weight=weights[number], levels=levels_left[number][leaves])
+                yield own.filter(np.isnan(trunk.value[leaves]) & (weights[number] > 0))
+
+    def grow(cell: pa.Table) -> pa.Table:
+        branch = trees.grow(_bins_of(cell), cell["label"].to_numpy(), cell["weight"].to_numpy(), cell["levels"][0].as_py())
+        return pa.Table.from_pylist([{key: cell[key][0].as_py() for key in _CELL} | branch._asdict()])
+
+    routed = rows.mapInArrow(route, "tree bigint, leaf bigint, bins binary, label bigint, weight bigint, levels bigint")
+    return _by_cell(routed, sum(len(trunk.value) for trunk in trunks.values())).applyInArrow(grow, _BRANCHES)
 
 
 def fit_forest(users: DataFrame, folder: Folder, settings: ForestSettings = ForestSettings()) -> ForestModel:
     """Grow a forest into ``folder`` on ``user_id``, ``features`` and ``label``, with all features open."""
-    n_users, *label_range = users.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    n_users, lowest, highest = users.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if not n_users:
         raise ValueError("There are no users to train on.")
-    rows = users.select("user_id", as_floats("features"), "label")
-    router = _fit_router(rows, n_users, folder, settings)
-    n_trunks = router.trunks.getNumTrees
-
-    def grow_branches(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        trunk, leaf, part = (value.as_py() for value in key)
-        cell = cell.sort_by("user_id")
-        features, labels = as_matrix(cell["features"]), cell["label"].to_numpy()
-        order, branches = trees.sort_columns(features), []
-        for tree in range(trunk, settings.n_trees, n_trunks):
-            draws = np.random.default_rng([settings.seed, tree, leaf, part]).integers(len(cell), size=len(cell))
-            copies = np.bincount(draws, minlength=len(cell)).astype(float)
-            drawn = order[copies[order] > 0].reshape(len(order), -1)
-            branch = trees.grow(features, drawn, labels, copies, settings.depth, min_leaf=1)
-            branches.append(dict(zip([*_CELL, "tree"], np.int32([trunk, leaf, part, tree]))) | branch._asdict())
-        return pa.Table.from_pylist(branches)
-
-    ship_package(users.sparkSession)
-    folder.write("branches", router.cells(rows).applyInArrow(grow_branches, _BRANCHES))
-    saved = {"n_trees": settings.n_trees, "label_range": label_range, "n_partitions": router.n_partitions}
+    if n_users > _MAX_CELLS * settings.cell_users:
+        raise ValueError(f"The trunks would outgrow memory; raise cell_users to {math.ceil(n_users / _MAX_CELLS)}.")
+    step = (highest - lowest or 1) / min(2**52, 2**59 // max(n_users, settings.n_trees))
+    label = F.round((F.col("label") - lowest) / step).cast("bigint").alias("label")
+    rows = users.select("user_id", as_floats("features"), label, bootstrap_weights(settings).alias("weights"))
+    rows = into_shards(rows, count_shards(n_users))
+
+    binning = Binning.fit(rows, _N_BINS)
+    trunks = {
+        number: trunk.tree._replace(value=np.where(trunk.weights > settings.cell_users, trunk.tree.value, np.nan))
+        for number, trunk in _grow_trunks(rows, binning, settings).items()
+    }
+    folder.write_all(
+        trunks=small_table(folder.spark, [(number, *trunk) for number, trunk in trunks.items()], _TRUNKS),
+        branches=_grow_branches(rows, binning, trunks, settings.depth),
+    )
+    saved = {"n_trees": settings.n_trees, "labels": [lowest, highest, step], "thresholds": binning.thresholds.tolist()}
     folder.write_document("forest.json", saved)
     return ForestModel.load(folder)

@@ -16,24 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.models.network import Adam, Network
-from ledgercast.models.shards import as_floats, as_matrix, count_shards, into_shards, ship_package, summarize
+from ledgercast.models.shards import as_floats, as_matrix, into_shards, ship_package, summarize
 from ledgercast.operators.users import SEED, with_tail_split
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import small_table
 
-_SHARD_USERS = (400, 50_000)
-
-# Shards run whole epochs, but as few as keep them from drifting apart between two averages.
-_STEPS_PER_PASS = 128
-_EPOCHS_PER_PASS = 5
-
 
 @dataclass(frozen=True)
 class NeuralSettings:
+    """Each replica trains on a shard of about ``shard_users``, and all are averaged every ``average_every`` epochs."""
+
     epochs: int = 100
     batch_size: int = 32
     learning_rate: float = 0.001
     seed: int = SEED
+    shard_users: int = 800
+    average_every: int = 4
 
 
 @dataclass(frozen=True)
@@ -146,17 +144,15 @@ def fit_neural(users: DataFrame, settings: NeuralSettings = NeuralSettings()) ->
     if not n_train:
         raise ValueError("There are no users to train on.")
     rows = users.select("user_id", as_floats("features"), "label")
-    n_shards = count_shards(n_train, *_SHARD_USERS)
+    n_shards = math.ceil(n_train / settings.shard_users)
     train = into_shards(rows.where(F.col("user_id") < first_validated), n_shards)
     validation = rows.where(F.col("user_id") >= first_validated).drop("user_id")
 
     n_features = train.select(F.size("features")).first()[0]
     initial = Network.random(n_features, settings.seed).vector
     passes = [_Progress(0, initial[None], np.zeros((0, 2)), np.zeros((2, len(initial)), np.float32), 0)]
-    steps_per_epoch = math.ceil(n_train / n_shards / settings.batch_size)
-    stride = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), _EPOCHS_PER_PASS)
-    for first in range(0, settings.epochs, stride):
-        epochs = range(first, min(first + stride, settings.epochs))
+    for first in range(0, settings.epochs, settings.average_every):
+        epochs = range(first, min(first + settings.average_every, settings.epochs))
         passes.append(summarize(train, partial(_train_shard, passes[-1], epochs, settings), n_partitions=n_shards))
 
     snapshots = np.concatenate([progress.snapshots for progress in passes[1:]])

@@ -20,6 +20,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ Summary = TypeVar("Summary")
 # The most summaries that are merged in one place.
 FAN_IN = 16
 
-_SHARD_MULTIPLE = 8
+_SHARD_USERS = (500, 50_000)
+_SHARD_MULTIPLE = 4
 
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -65,8 +67,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def count_shards(n_users: int, smallest: int, largest: int) -> int:
-    """How many shards of ``smallest`` to ``largest`` users to make. The cluster has no say, so fits repeat."""
+def count_shards(n_users: int) -> int:
+    """How many shards to make for sums over all users. The cluster has no say, so even their rounding repeats."""
+    smallest, largest = _SHARD_USERS
     return max(min(n_users // smallest, _SHARD_MULTIPLE * math.ceil(n_users / largest / _SHARD_MULTIPLE)), 1)
 
 
@@ -112,3 +115,12 @@ def summarize(
         summaries = _one_row_per_partition(regrouped, merge_all)
     remaining = summaries.toArrow()
     return merge_all(remaining.to_batches()) if len(remaining) else None
+
+
+def add_each(ours: list, theirs: list) -> list:
+    return list(map(operator.add, ours, theirs))
+
+
+def merge_summaries(summaries: RDD[Summary], merge: Callable[[Summary, Summary], Summary]) -> Summary:
+    """Merge one summary per partition, at most :data:`FAN_IN` in one place."""
+    return summaries.treeReduce(merge, depth=max(math.ceil(math.log(summaries.getNumPartitions(), FAN_IN)), 1))

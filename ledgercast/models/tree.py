@@ -1,6 +1,7 @@
-"""One regression tree as flat arrays: the piece of a forest or of a boosted model that a task works on."""
+"""Regression trees as flat arrays, grown a level at a time from sums per node, feature and bin."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ class Tree(NamedTuple):
     def leaves(self, features: np.ndarray) -> np.ndarray:
         """For each row of a matrix, the index in ``value`` of the leaf that it ends in."""
         node, row_start = np.zeros(len(features), np.int64), np.arange(0, features.size, features.shape[1])
-        while (tested := self.feature.take(node)).max() >= 0:
+        while (tested := self.feature.take(node)).max(initial=-1) >= 0:
             node = self.child.take(node) + (features.take(row_start + tested) > self.threshold.take(node))
         return (np.cumsum(self.feature < 0) - 1).take(node)
 
@@ -35,74 +36,119 @@ class Tree(NamedTuple):
         return self.value.take(self.leaves(features))
 
 
-def sort_columns(features: np.ndarray) -> np.ndarray:
-    """For each feature, the row numbers in the order of its values."""
-    return np.argsort(features.T, axis=1, kind="stable")
+class Splits(NamedTuple):
+    """Per node, its best ``feature`` (-1 if none helps) and ``threshold``, and the sums of its two sides."""
 
+    feature: np.ndarray
+    threshold: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
 
-def _best_splits(
-    values: np.ndarray, weights: np.ndarray, deviations: np.ndarray, sizes: np.ndarray, min_leaf: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best feature and threshold; -1 and infinity where it cannot be split.
 
-    The matrices have a row per feature that lists the nodes one after another, each sorted by that
-    feature. Weighted deviations from a node's mean add up to 0, so their running sum restarts by itself.
+def best_splits(bins: np.ndarray, weights: np.ndarray, totals: np.ndarray, sizes: np.ndarray, min_leaf: int) -> Splits:
+    """The splits that lower the squared error most and leave a weight of ``min_leaf`` on either side.
+
+    The matrices have a row per feature that lists ``sizes`` entries of each node in the order of their bins. An entry
+    may be one user or the sum of all in a bin; with whole numbers both give exactly the same splits.
     """
-    ends = np.cumsum(sizes)
-    left = np.cumsum(weights, axis=1, out=weights)
-    through = left[0, ends - 1]
-    right = np.repeat(through, sizes) - left
-    left -= np.repeat(np.append(0, through[:-1]), sizes)
-    barred = (left < min_leaf - 1e-6) | (right < min_leaf - 1e-6)
-    barred[:, :-1] |= values[:, :-1] == values[:, 1:]
-    gain = np.square(np.cumsum(deviations, axis=1, out=deviations), out=deviations)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain /= np.multiply(left, right, out=left)
-    np.putmask(gain, barred, -1)
-
-    best_gain = gain.max(axis=0)
-    place = np.lexsort((-best_gain, np.repeat(ends, sizes)))[ends - sizes]
-    feature, splits = gain[:, place].argmax(axis=0), best_gain[place] >= 0
-    below, above = values[feature, place], values[feature, place + splits]
-    threshold = np.minimum((below + above) / 2, np.nextafter(above, below))
-    return np.where(splits, feature, -1), np.where(splits, threshold, np.inf)
-
-
-def grow(
-    features: np.ndarray, order: np.ndarray, target: np.ndarray, weight: np.ndarray, depth: int, min_leaf: float
-) -> Tree:
-    """Grow a squared-error tree on the rows listed in ``order``, a whole level at a time.
-
-    Every feature and every gap between two values is tried, and no leaf weighs less than ``min_leaf``.
+    starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    weight, total = np.add.reduceat(weights[0], starts), np.add.reduceat(totals[0], starts)
+    passed = np.cumsum(weights).reshape(weights.shape)
+    left = passed - np.repeat(passed[:, starts] - weights[:, starts], sizes, axis=1)
+    left_total = np.cumsum(totals, axis=1)
+    left_total -= np.repeat(left_total[:, starts] - totals[:, starts], sizes, axis=1)
+
+    whole, remainder = np.divmod(total, weight)
+    right = weight[node] - left
+    gain = np.square(left_total - left * whole[node] - left * (remainder / weight)[node])
+    gain *= (np.minimum(left, right) >= min_leaf) / np.maximum(left * right.astype(float), 1)
+    gain[:, :-1] *= bins[:, :-1] != bins[:, 1:]
+
+    feature = np.maximum.reduceat(gain, starts, axis=1).argmax(axis=0)
+    place = np.lexsort((-gain[feature[node], np.arange(len(node))], node))[starts]
+    following = np.minimum(np.searchsorted(passed.ravel(), passed[feature, place], "right"), bins.size - 1)
+    threshold = (bins[feature, place].astype(int) + bins[np.divmod(following, len(node))]) // 2
+    sides = [(part[feature, place], both) for part, both in ((left, weight), (left_total, total))]
+    sums = [np.column_stack([part, both - part]) for part, both in sides]
+    return Splits(np.where(gain[feature, place] > 0, feature, -1), threshold, *sums)
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """The weight and the weighted target of users by feature, node and bin. Those of shards add up."""
+
+    weights: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(
+        cls, bins: np.ndarray, node: np.ndarray, weight: np.ndarray, total: np.ndarray, n_nodes: int, n_bins: int
+    ) -> "Histogram":
+        """Rows whose ``node`` is negative do not count."""
+        rows, n_features = np.flatnonzero(node >= 0), bins.shape[1]
+        cells = (bins[rows] + (node[rows, None] + n_nodes * np.arange(n_features)) * n_bins).ravel()
+        sums = [np.zeros((n_features, n_nodes, n_bins), values.dtype) for values in (weight, total)]
+        for summed, values in zip(sums, (weight, total)):
+            np.add.at(summed.ravel(), cells, np.repeat(values[rows], n_features))
+        return cls(*sums)
+
+    def __add__(self, other: "Histogram") -> "Histogram":
+        return Histogram(self.weights + other.weights, self.totals + other.totals)
+
+    def best_splits(self, min_leaf: int) -> Splits:
+        n_features, n_nodes, n_bins = self.weights.shape
+        bins = np.broadcast_to(np.tile(np.arange(n_bins), n_nodes), (n_features, n_nodes * n_bins))
+        sums = self.weights.reshape(bins.shape), self.totals.reshape(bins.shape)
+        return best_splits(bins, *sums, np.full(n_nodes, n_bins), min_leaf)
+
+
+@dataclass(frozen=True)
+class Sapling:
+    """A growing tree over bins. Each leaf has its users' mean as its value, and their ``weights``.
+
+    Only the ``n_young`` last leaves, those of the deepest ``level``, can still be split.
     """
-    values = np.take_along_axis(features.T, order, axis=1)
-    sizes, deviation = np.array([order.shape[1]]), np.zeros(len(target))
-    levels, n_nodes = [], 1
-    for level in range(depth + 1):
-        rows, node, starts = order[0], np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
-        mean = np.bincount(node, weight[rows] * target[rows]) / np.bincount(node, weight[rows])
-        feature, threshold = np.full(len(sizes), -1), np.full(len(sizes), np.inf)
-        if level < depth:
-            deviation[rows] = weight[rows] * (target[rows] - mean[node])
-            feature, threshold = _best_splits(values, weight.take(order), deviation.take(order), sizes, min_leaf)
-            pure = np.minimum.reduceat(target[rows], starts) == np.maximum.reduceat(target[rows], starts)
-            feature[pure], threshold[pure] = -1, np.inf
-
-        split = feature >= 0
-        first_child, n_children = 2 * (np.cumsum(split) - 1), 2 * int(split.sum())
-        child = n_nodes + np.where(split, first_child, np.arange(-len(sizes), 0))
-        levels.append((feature, threshold, child, mean[~split]))
-        if not n_children:
-            break
-        n_nodes += n_children
-
-        # A stable sort by child keeps each feature's order, and moves the rows of leaves to the end.
-        goes_to = np.empty(len(target), np.min_scalar_type(n_children))
-        side = features[rows, feature[node]] > threshold[node]
-        goes_to[rows] = np.where(split[node], first_child[node] + side, n_children)
-        sizes = np.bincount(goes_to[rows])[:n_children]
-        needed = order if level + 1 < depth else order[:1]
-        moves = np.argsort(goes_to.take(needed), axis=1, kind="stable")[:, : sizes.sum()]
-        moves = moves + np.arange(0, needed.size, needed.shape[1])[:, None]
-        order, values = order.take(moves), values.take(moves)
-    return Tree.of(*map(np.concatenate, zip(*levels)))
+
+    tree: Tree
+    weights: np.ndarray
+    n_young: int = 1
+    level: int = 0
+
+    @classmethod
+    def root(cls, weight: int, mean: float) -> "Sapling":
+        return cls(Tree.of([-1], [np.inf], [0], [mean]), np.array([weight]))
+
+    def open_leaves(self, depth: int, min_weight: int) -> np.ndarray:
+        young = np.arange(len(self.weights) - self.n_young * (self.level < depth), len(self.weights))
+        return young[self.weights[young] >= min_weight]
+
+    def places(self, leaves: np.ndarray) -> np.ndarray:
+        """For every leaf, its place among ``leaves``, or -1."""
+        places = np.full(len(self.weights), -1)
+        places[leaves] = np.arange(len(leaves))
+        return places
+
+    def extended(self, leaves: np.ndarray, splits: Splits) -> "Sapling":
+        chosen = splits.feature >= 0
+        feature, threshold, child, value = self.tree
+        nodes, new = np.flatnonzero(feature < 0)[leaves[chosen]], len(feature) + np.arange(2 * chosen.sum())
+        feature, threshold = np.append(feature, np.full(len(new), -1)), np.append(threshold, np.full(len(new), np.inf))
+        child = np.append(child, new)
+        feature[nodes], threshold[nodes], child[nodes] = splits.feature[chosen], splits.threshold[chosen], new[::2]
+        value = np.append(np.delete(value, leaves[chosen]), splits.totals[chosen] / splits.weights[chosen])
+        weights = np.append(np.delete(self.weights, leaves[chosen]), splits.weights[chosen])
+        return Sapling(Tree.of(feature, threshold, child, value), weights, len(new), self.level + 1)
+
+
+def grow(bins: np.ndarray, target: np.ndarray, weight: np.ndarray, depth: int, min_leaf: int = 1) -> Tree:
+    """Grow a whole tree on rows that are at hand. Deep levels have too many nodes for histograms, so rows are sorted."""
+    total, order = weight * target, np.argsort(bins.T, axis=1, kind="stable")
+    sapling = Sapling.root(weight.sum(), total.sum() / weight.sum())
+    while len(leaves := sapling.open_leaves(depth, 2 * min_leaf)):
+        # A stable sort by node keeps each feature's order, and moves the rows of finished leaves to the front.
+        node = (sapling.places(leaves)[sapling.tree.leaves(bins)] + 1).astype(np.min_scalar_type(len(leaves)))
+        sizes = np.bincount(node)[1:]
+        order = np.take_along_axis(order, np.argsort(node[order], axis=1, kind="stable")[:, -sizes.sum() :], axis=1)
+        entries = np.take_along_axis(bins.T, order, axis=1), weight[order], total[order]
+        sapling = sapling.extended(leaves, best_splits(*entries, sizes, min_leaf))
+    return sapling.tree

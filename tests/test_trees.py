@@ -3,10 +3,11 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from ledgercast.models import boosting
+from ledgercast.models import shards
+from ledgercast.models.binning import Binning
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
-from ledgercast.models.forest import ForestSettings, fit_forest
-from ledgercast.models.tree import grow, sort_columns
+from ledgercast.models.forest import ForestSettings, bootstrap_weights, fit_forest
+from ledgercast.models.tree import grow
 from ledgercast.models.tuning import DEPTHS, LEARNING_RATES, MIN_LEAVES, Search, tune_boosted, winner_of
 from ledgercast.operators.users import with_random_split
 from tests.samples import bent_signal, predictions_of, users_of
@@ -35,46 +36,64 @@ def greedy_fit(features, target, weight, depth, min_leaf) -> np.ndarray:
 @pytest.mark.parametrize(("depth", "min_leaf"), [(0, 1), (1, 1), (4, 1), (6, 9), (30, 1)])
 def test_a_tree_finds_the_best_split_at_every_node(depth, min_leaf):
     draw = np.random.default_rng(depth)
-    features = np.column_stack([draw.normal(size=90), draw.integers(4, size=90), np.ones(90)]).astype(np.float32)
-    features[:10] = features[10]
-    target, weight = draw.normal(size=90) + features[:, 1], draw.integers(1, 4, 90).astype(float)
-    tree = grow(features, sort_columns(features), target, weight, depth, min_leaf)
-    assert tree.predict(features) == pytest.approx(greedy_fit(features, target, weight, depth, min_leaf))
+    bins = np.column_stack([draw.integers(200, size=90), draw.integers(4, size=90), np.ones(90)]).astype(np.uint8)
+    bins[:10] = bins[10]
+    target, weight = draw.normal(size=90) + bins[:, 1], draw.integers(1, 4, 90)
+    tree = grow(bins, target, weight, depth, min_leaf)
+    assert tree.predict(bins) == pytest.approx(greedy_fit(bins, target, weight, depth, min_leaf))
 
 
-def test_a_tree_separates_neighbouring_floats():
-    low = np.nextafter(np.float32(1), np.float32(2))
-    features = np.array([[low], [np.nextafter(low, np.float32(2))]])
-    tree = grow(features, sort_columns(features), np.array([1.0, 2.0]), np.ones(2), 3, 1)
-    assert tree.predict(features).tolist() == [1, 2]
+def bins_of(users, features, n_bins) -> np.ndarray:
+    return Binning.fit(users.select(shards.as_floats("features")), n_bins).apply(features)
+
+
+def test_bins_keep_the_order_tell_flags_apart_and_single_out_an_outlier(spark):
+    features, labels = bent_signal(5000)
+    features[0, 0], features[:, 1], features[:, 2] = 1e6, features[:, 1] > 2, np.where(labels > 1, 0.0, -0.0)
+    bins = bins_of(users_of(spark, features, labels), features, 32)
+    assert (np.diff(bins[features[:, 0].argsort(), 0].astype(int)) >= 0).all()
+    assert (bins[:, 0] == bins[0, 0]).sum() == 1 and np.bincount(bins[:, 0]).max() < 300
+    assert (bins[:, 1] == features[:, 1]).all() and not bins[:, 2].any()
+
+
+def test_boosting_without_overlap_is_the_textbook_algorithm(spark):
+    features, labels = bent_signal(1500)
+    users = users_of(spark, features, labels)
+    bins, residual = bins_of(users, features, 32), labels - labels.mean()
+    for tree in fit_boosted(users, BoostingSettings(3, 0.5, 3, min_leaf=40, overlap=False)).trees:
+        assert tree.predict(features) == pytest.approx(0.5 * greedy_fit(bins, residual, np.ones(1500), 3, 40))
+        residual -= tree.predict(features)
 
 
 @pytest.mark.parametrize(
     ("n_users", "shard_users", "settings"),
     [
-        pytest.param(3000, 1000, BoostingSettings(300, 0.05, 4), id="long"),
+        pytest.param(3000, 1000, BoostingSettings(100, 0.05, 4), id="long"),
         pytest.param(3000, 1000, BoostingSettings(12, 0.3, 12, min_leaf=3), id="deep"),
-        pytest.param(3000, 100, BoostingSettings(10, 0.3, 3), id="many shards"),
-        pytest.param(20_000, 10_000, BoostingSettings(60, 0.1, 3), id="large shards"),
+        pytest.param(3000, 100, BoostingSettings(4, 0.3, 3), id="many shards"),
+        pytest.param(30_000, 10_000, BoostingSettings(40, 0.1, 9, min_leaf=49), id="large shards"),
     ],
 )
-def test_every_boosted_leaf_holds_the_mean_residual_of_all_its_users(
+def test_all_users_decide_the_splits_and_the_values_of_boosted_leaves(
     spark, monkeypatch, n_users, shard_users, settings
 ):
-    monkeypatch.setattr(boosting, "_SHARD_USERS", (shard_users, shard_users))
+    monkeypatch.setattr(shards, "_SHARD_USERS", (shard_users, shard_users))
     features, labels = bent_signal(n_users)
     users = users_of(spark, features, labels)
     model = fit_boosted(users, settings)
     assert len(model.trees) == settings.rounds
     assert model.base == pytest.approx(labels.mean())
 
+    stump = greedy_fit(bins_of(users, features, 32), labels, np.ones(n_users), 1, settings.min_leaf)
+    goes_right = features[:, model.trees[0].feature[0]] > model.trees[0].threshold[0]
+    assert len(set(zip(goes_right, stump))) == 2
+
     residual, curve = labels - model.base, []
     for tree in model.trees:
         leaves = tree.leaves(features)
         sizes = np.bincount(leaves)
-        means = np.where(sizes >= settings.min_leaf, np.bincount(leaves, residual) / sizes, 0)
-        assert len(sizes) <= 2**settings.depth
-        assert tree.value == pytest.approx(settings.learning_rate * means, abs=1e-10)
+        assert len(sizes) <= 2**settings.depth and sizes.min() >= settings.min_leaf
+        assert tree.value == pytest.approx(settings.learning_rate * np.bincount(leaves, residual) / sizes, abs=1e-10)
         residual -= tree.value[leaves]
         curve.append(rmse(residual))
     assert curve == sorted(curve, reverse=True)
@@ -155,11 +174,25 @@ def test_the_forest_is_as_accurate_as_mllib_on_held_out_users(spark, out, cell_u
     assert (forest.branches.count() > 25) == (cell_users == 100)
 
 
-def test_the_forest_divides_a_cell_of_many_identical_users(spark, out):
-    features, labels = bent_signal(4000)
-    features[:2500], labels[:2500] = 0, 7
+def test_each_tree_is_grown_on_its_own_bootstrap_sample(spark, out):
+    features, labels = bent_signal(1200)
+    users, settings = users_of(spark, features, labels), ForestSettings(n_trees=3, depth=3, cell_users=500)
+    samples = np.array([row[0] for row in users.orderBy("user_id").select(bootstrap_weights(settings)).collect()]).T
+    assert samples.mean(axis=1) == pytest.approx(1, abs=0.1) and np.corrcoef(samples) == pytest.approx(np.eye(3), abs=0.1)
+
+    bins = bins_of(users, features, 128)
+    alone = [grow(bins[drawn > 0], labels[drawn > 0], drawn[drawn > 0], 3).predict(bins) for drawn in samples]
+    assert predictions_of(fit_forest(users, out, settings), users) == pytest.approx(np.mean(alone, axis=0))
+
+
+def test_the_size_of_cells_changes_no_prediction_and_equal_users_get_equal_ones(spark, out):
+    features, labels = bent_signal(3000)
+    features[:1500], features[-1], labels[-1] = 0, 1000, 1000
+    features[:, 4] = features[:, 0]
     users = users_of(spark, features, labels)
-    predicted = predictions_of(fit_forest(users, out, ForestSettings(n_trees=10, cell_users=100)), users)
-    assert out.read("parts").where("n_parts > 1").count() == 1
-    assert predicted[:2500] == pytest.approx(7)
-    assert labels.min() <= predicted.min() and predicted.max() <= labels.max()
+    small, large = (
+        predictions_of(fit_forest(users, out / str(size), ForestSettings(n_trees=5, cell_users=size)), users)
+        for size in (400, 10_000)
+    )
+    assert small.tolist() == large.tolist() and len(set(small[:1500])) == 1
+    assert labels.min() <= small.min() and small.max() <= labels.max()
