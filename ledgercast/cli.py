@@ -11,9 +11,8 @@ from ledgercast.operators import credit, lookups
 from ledgercast.operators.cashflow import MODES
 from ledgercast.operators.enrichment import usable, with_messages
 from ledgercast.operators.users import SEED, user_spine
-from ledgercast.plans import currency, deployment, exploration, incremental, ingestion, preparation, study
+from ledgercast.plans import currency, deployment, exploration, incremental, ingestion, preparation, selection, study
 from ledgercast.plans.forecast import run_forecasts
-from ledgercast.plans.history import enriched_history
 from ledgercast.plans.training import FORECASTERS, Settings
 from ledgercast.session import cluster_session, local_session
 from ledgercast.sources.exports import read_lines
@@ -76,9 +75,15 @@ def _forecast(tables: Tables, out: Folder, args: Namespace) -> None:
             out.read(report).show()
 
 
+def _select(tables: Tables, out: Folder, args: Namespace) -> None:
+    """Rank five families of models on income, and forecast income and expenses with the best two."""
+    selection.select_and_forecast(tables, out, _months(args))
+    out.read("income/ranking").orderBy("rank").show()
+
+
 def _forecast_totals(tables: Tables, out: Folder, args: Namespace) -> None:
     """Forecast true currency totals, store the models for scoring, and decide on credit."""
-    forecasts = currency.forecast_totals(enriched_history(tables, _months(args)), out, _months(args))
+    forecasts = currency.forecast_totals(tables.transactions, tables, out, _months(args))
     out.write("credit_decisions", credit.decide_from_forecasts(forecasts))
 
 
@@ -137,6 +142,15 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder with the input tables"},
     "--output": {"required": True, "help": "folder for the results"},
     "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the input tables"},
+    "--rename": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("HEADER", "COLUMN"),
+        "help": "read the CSV column HEADER as COLUMN; may be repeated",
+    },
+    "--date-format": {"default": "yyyy-MM-dd", "help": "pattern of the dates in CSV tables, such as dd.MM.yyyy"},
+    "--multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--local": {"type": int, "metavar": "CORES", "help": "run on this machine instead of under spark-submit"},
     "--month": {"type": _month, "default": HISTORY.following.first, "help": "the month to forecast, as YYYY-MM"},
     "--history": {"type": int, "default": HISTORY.length, "help": "number of months before it to use"},
@@ -152,7 +166,7 @@ _OPTIONS = {
     "--arrivals": {"required": True, "help": "folder in which the stream's files arrive"},
     "--every": {"help": "keep running with this interval, such as '1 minute'; otherwise stop when caught up"},
 }
-_COMMON = ("--input", "--output", "--format", "--local")
+_COMMON = ("--input", "--output", "--format", "--rename", "--date-format", "--multi-line", "--local")
 _PERIOD = ("--month", "--history")
 _TUNING = ("--trials", "--rounds", "--seed")
 
@@ -164,6 +178,7 @@ _COMMANDS = {
     "train": (_train, "--mode", *_PERIOD, *_TUNING),
     "predict": (_predict, "--models", *_PERIOD),
     "forecast": (_forecast, "--modes", *_PERIOD, *_TUNING),
+    "select": (_select, *_PERIOD),
     "forecast-totals": (_forecast_totals, *_PERIOD),
     "retrain": (_retrain, "--with-feed", *_PERIOD),
     "score": (_score, "--exports", "--models", "--mode", *_PERIOD),
@@ -188,4 +203,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     spark = local_session(args.local) if args.local else cluster_session()
-    args.run(Tables(spark, args.input, args.format), Folder(spark, args.output), args)
+    csv_options = {"dateFormat": args.date_format, "multiLine": str(args.multi_line)}
+    args.run(Tables(spark, args.input, args.format, csv_options, dict(args.rename)), Folder(spark, args.output), args)

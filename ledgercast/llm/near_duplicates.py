@@ -189,7 +189,8 @@ def _block_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         "explode(sequence(0, n_outer + if(component = largest, 0, n_inner) - 1)) AS partner",
     )
     seat = F.expr("struct(id, component, block <= partner AS left, block >= partner AS right)")
-    tiles = placed.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    # Were the bucket itself a key, Spark would keep the join's partitioning and build all its tiles in one task.
+    tiles = placed.groupBy(F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
     # The same documents often share many bands; their tile is needed once.
     seatings = tiles.agg(F.sort_array(F.collect_list(seat)).alias("seats")).select("seats").distinct()
     return seatings.where(F.size("seats") > 1).select(F.xxhash64("seats").alias("tile"), F.inline("seats"))

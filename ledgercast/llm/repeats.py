@@ -5,9 +5,9 @@ same anchor (see :mod:`.suffixes`), so those of each anchor can be sorted apart
 
 1. Texts are cut into runs of suffixes with one anchor. A run whose anchor occurs once cannot match and stays home.
 2. The bytes of the other runs, the *pieces*, are shuffled by anchor; equal pieces are reduced to their first.
-   The pieces of a crowded anchor are first cut again at longer anchors, at last one per suffix, so no group is large.
+   The pieces of a crowded anchor first go through step 1 again with longer anchors, so no group is large.
 3. Each task sorts its suffixes, computes their longest previous factors, and reports those that are *fresh*.
-4. Whatever was sent and is not fresh begins a repeat.
+4. Every suffix that was sent, and found to be fresh at no later step, begins a repeat.
 
 Hashes only decide where suffixes meet; every match is one of bytes.
 """
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm import suffixes
 from ledgercast.llm.batches import Ragged, offsets_of, ranges, records, row_chunks, whole_groups
-from ledgercast.llm.frames import attach, identity, store, whole_text
+from ledgercast.llm.frames import attach, broadcast_if_small, identity, store, whole_text
 from ledgercast.models.shards import ship_package
 
 _DOCUMENT = ["id", "variant"]
+_PLACE = [*_DOCUMENT, "start"]
 _RANGE = "id bigint, variant bigint, start bigint, stop bigint"
 # A piece is copied if the same bytes also stand at a later place.
 _PIECE = "id bigint, variant bigint, start bigint, anchor bigint, bytes binary, copied boolean"
@@ -47,77 +48,72 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
         raise ValueError("min_bytes and crowd must be positive.")
     ship_package(docs.sparkSession)
     keys, text = identity(whole_text()), whole_text().cast("binary")
-    texts = docs.select(*[key.alias(name) for name, key in keys.items()], text.alias("bytes"))
+    whole = {"start": F.lit(0).cast("bigint"), "bytes": text, "copied": F.lit(False)}
+    texts = docs.select(F.struct(*[column.alias(name) for name, column in (keys | whole).items()]).alias("text"))
 
-    shared = _shared_runs(texts, min_bytes, crowd)
-    pieces = _disperse(_cut_pieces(texts, shared, min_bytes), min_bytes, crowd)
+    pieces, sent = _disperse(texts.select("text.*"), min_bytes, crowd)
     by_anchor = _first_of_equal(pieces.repartition("anchor")).sortWithinPartitions("anchor")
     fresh = by_anchor.mapInArrow(partial(_fresh_ranges, length=min_bytes, keep_first=keep_first), _RANGE)
 
-    marked = attach(docs, store(_removed_ranges(shared, fresh, min_bytes), "removed-ranges"), keys)
+    marked = attach(docs, store(_removed_ranges(sent.union(fresh), min_bytes), "removed-ranges"), keys)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _without(text, F.col("removed")))
 
 
-def _shared_runs(texts: DataFrame, length: int, crowd: int) -> DataFrame:
-    """The runs whose anchor occurs more than once, without their bytes."""
+def _disperse(texts: DataFrame, length: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces to sort, at most ``crowd`` per anchor, and nested ranges that in turn suspect and clear suffixes."""
+    ready, nested = [], []
+    for anchor_bytes in (max(length // 4, 1), length - length // 12, length):
+        shared = _shared_runs(texts, length, anchor_bytes, crowd)
+        pieces = _cut_pieces(texts, shared, length)
+        nested.append(shared.select(*_PLACE, "stop").distinct())
+        ready.append(pieces.where("NOT crowded").drop("crowded"))
+        texts = store(_first_of_equal(pieces.where("crowded")), "crowded-pieces")
+        if anchor_bytes == length or texts.isEmpty():
+            break
+        nested.append(texts.select(*_PLACE, F.col("start") + F.length("bytes") - length + 1))
+    return reduce(DataFrame.union, [*ready, texts]), reduce(DataFrame.union, nested)
+
+
+def _shared_runs(texts: DataFrame, length: int, anchor_bytes: int, crowd: int) -> DataFrame:
+    """The runs whose anchor occurs more than once, without their bytes. ``origin`` is the start of their text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches, "bytes"):
-            runs = suffixes.anchor_runs(Ragged.of_bytes(batch["bytes"]), length, max(length // 4, 1))
-            found = {"start": runs.start, "stop": runs.stop, "anchor": runs.anchor, "n_anchors": runs.n_anchors}
-            yield pa.record_batch({key: batch[key].take(runs.row) for key in _DOCUMENT} | found)
-
-    runs = texts.mapInArrow(find, f"{_RANGE}, anchor bigint, n_anchors bigint")
-    counts = runs.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1")
+            runs = suffixes.anchor_runs(Ragged.of_bytes(batch["bytes"]), length, anchor_bytes)
+            own = batch.drop_columns("bytes").take(runs.row)
+            origin, copied = own["start"].to_numpy(), own["copied"].to_numpy(zero_copy_only=False)
+            place = {key: own[key] for key in _DOCUMENT} | {"start": origin + runs.start, "stop": origin + runs.stop}
+            yield pa.record_batch(place | {"origin": origin, "anchor": runs.anchor, "n": runs.n_anchors + copied})
+
+    runs = texts.select(*_PLACE, "bytes", "copied").mapInArrow(find, f"{_RANGE}, origin bigint, anchor bigint, n bigint")
+    counts = runs.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     # Stored, the counts are a plain side of the join, and Spark can split the partition of a frequent anchor.
     anchors = store(counts.select("anchor", (F.col("n") > crowd).alias("crowded")), "shared-anchors")
-    return store(runs.drop("n_anchors").join(anchors, "anchor"), "shared-runs")
+    return store(runs.drop("n").join(broadcast_if_small(anchors), "anchor"), "shared-runs")
 
 
 def _cut_pieces(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    wanted = shared.groupBy(_DOCUMENT).agg(F.collect_list(F.struct("start", "stop", "anchor", "crowded")).alias("runs"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_chunks(batches, "bytes"):
-            row, runs = batch["runs"].value_parent_indices().to_numpy(), batch["runs"].flatten()
-            start, stop, anchor, crowded = runs.flatten()
-            origin = {key: batch[key].take(row) for key in _DOCUMENT} | {"start": start, "anchor": anchor}
-            content = _slices(Ragged.of_bytes(batch["bytes"]), row, start.to_numpy(), stop.to_numpy() + length - 1)
-            yield pa.record_batch(origin | {"bytes": content, "copied": np.zeros(len(row), bool), "crowded": crowded})
-
-    return store(texts.join(wanted, _DOCUMENT).mapInArrow(cut, f"{_PIECE}, crowded boolean"), "pieces")
-
-
-def _slices(texts: Ragged, row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.BinaryArray:
-    return Ragged(texts.values[ranges(texts.offsets[row] + start, stop - start)], offsets_of(stop - start)).to_binary()
-
-
-def _disperse(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
-    """Cut the pieces of crowded anchors until no anchor has more than ``crowd``."""
-    finer = store(_cut_again(pieces.where("crowded"), length, length - length // 12), "finer-pieces")
-    crowded = store(finer.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
-    finest = _first_of_equal(_cut_again(finer.join(crowded, "anchor", "left_semi"), length, length))
-    parts = [pieces.where("NOT crowded").drop("crowded"), finer.join(crowded, "anchor", "left_anti"), finest]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _cut_again(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches, "bytes", _SORTED_BYTES):
-            texts = Ragged.of_bytes(batch["bytes"])
-            runs = suffixes.anchor_runs(texts, length, anchor_bytes)
-            parent = batch.drop_columns("bytes").take(runs.row)
-            origin = {key: parent[key] for key in _DOCUMENT} | {"start": parent["start"].to_numpy() + runs.start}
-            content = _slices(texts, runs.row, runs.start, runs.stop + length - 1)
-            yield pa.record_batch(origin | {"anchor": runs.anchor, "bytes": content, "copied": parent["copied"]})
+            row, raw = batch["runs"].value_parent_indices().to_numpy(), Ragged.of_bytes(batch["bytes"])
+            start, stop, anchor, crowded = batch["runs"].flatten().flatten()
+            own = batch.select([*_PLACE, "copied"]).take(row)
+            sizes = stop.to_numpy() - start.to_numpy() + length - 1
+            content = raw.values[ranges(raw.offsets[row] + start.to_numpy() - own["start"].to_numpy(), sizes)]
+            piece = {"start": start, "anchor": anchor, "bytes": Ragged(content, offsets_of(sizes)).to_binary()}
+            flags = {"copied": own["copied"], "crowded": crowded}
+            yield pa.record_batch({key: own[key] for key in _DOCUMENT} | piece | flags)
 
-    return _first_of_equal(pieces).mapInArrow(cut, _PIECE)
+    runs = F.collect_set(F.struct("start", "stop", "anchor", "crowded")).alias("runs")
+    wanted = shared.groupBy(*_DOCUMENT, "origin").agg(runs).withColumnRenamed("origin", "start")
+    rows = texts.select(*_PLACE, "bytes", "copied").join(wanted, _PLACE)
+    return store(rows.mapInArrow(cut, f"{_PIECE}, crowded boolean"), "pieces")
 
 
 def _first_of_equal(pieces: DataFrame) -> DataFrame:
     """No suffix of a later, equal piece is fresh, so only the first has to be sorted."""
-    place = F.struct(*_DOCUMENT, "start")
+    place = F.struct(*_PLACE)
     copied = F.max("copied") | (F.min(place) != F.max(place))
     firsts = pieces.groupBy("anchor", "bytes").agg(F.min(place).alias("place"), copied.alias("copied"))
     return firsts.select("place.*", "anchor", "bytes", "copied")
@@ -146,11 +142,11 @@ def _fresh_ranges(batches: Iterator[pa.RecordBatch], length: int, keep_first: bo
         yield pa.record_batch({key: batch[key].take(piece[first]) for key in _DOCUMENT} | found)
 
 
-def _removed_ranges(shared: DataFrame, fresh: DataFrame, length: int) -> DataFrame:
-    """Per document, the bytes covered by the strings that begin in a shared run and not in a fresh range."""
+def _removed_ranges(nested: DataFrame, length: int) -> DataFrame:
+    """Per document, the bytes covered by the strings that begin inside an odd number of nested ranges."""
 
     def cover(edges: pa.Array) -> pa.Array:
-        # Fresh ranges lie inside shared runs, so an edge that occurs an odd number of times begins or ends a repeat.
+        # An edge that occurs an odd number of times begins or ends a repeat.
         distinct, counts = Ragged.of_lists(edges).distinct()
         places, row = distinct.values[counts % 2 == 1], distinct.rows[counts % 2 == 1][::2]
         start, end = places[::2], places[1::2] + length - 1
@@ -159,8 +155,7 @@ def _removed_ranges(shared: DataFrame, fresh: DataFrame, length: int) -> DataFra
         offsets = np.searchsorted(row[opens[:-1]], np.arange(len(edges) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, records(start=start[opens[:-1]], end=end[opens[1:]]))
 
-    both = shared.select(fresh.columns).distinct().unionByName(fresh)
-    edges = both.groupBy(_DOCUMENT).agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("edges"))
+    edges = nested.groupBy(_DOCUMENT).agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("edges"))
     removed = F.arrow_udf(cover, "array<struct<start: bigint, end: bigint>>")("edges")
     return edges.select(*_DOCUMENT, removed.alias("removed"))
 

@@ -78,6 +78,19 @@ class Trial:
         )
         return small_table(spark, rows, schema)
 
+    def history(self, spark: SparkSession, refit_rmse: Sequence[float]) -> DataFrame:
+        """Per round, the trial's settings and errors beside the error of the model that was refitted from it."""
+        settings = self.settings.learning_rate, self.settings.depth, self.settings.min_leaf
+        rows = [
+            (number, self.n_train, self.n_validation, *settings, *errors)
+            for number, errors in enumerate(zip(self.train_rmse, self.validation_rmse, refit_rmse), start=1)
+        ]
+        schema = (
+            "round int, n_train bigint, n_validation bigint, learning_rate double, depth int, min_leaf int, "
+            "trial_train_rmse double, trial_validation_rmse double, refit_rmse double"
+        )
+        return small_table(spark, rows, schema)
+
 
 def run_trial(users: DataFrame, settings: BoostingSettings) -> Trial:
     """Boost on the users whose ``split`` is 'train', and follow the error on them and on 'validation'."""

@@ -1,5 +1,6 @@
 """One-hot encoding and standardization of transactions: fitting, applying, saving and loading."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.moments import SQUARES, Moments, doubles, power_sums, snapped
 from ledgercast.functions.money import TOTAL
-from ledgercast.functions.reshape import as_rows
+from ledgercast.functions.reshape import as_rows, stacked
+from ledgercast.operators.enrichment import NON_CARD
 from ledgercast.session import collect_bounded
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import small_table
@@ -62,6 +64,18 @@ class Vocabulary:
     def fit(cls, enriched: DataFrame) -> "Vocabulary":
         return cls.of({key: sums[0] for key, sums in _sums_by_category(enriched).items()})
 
+    @classmethod
+    def of_lookups(cls, types: DataFrame, groups: DataFrame) -> "Vocabulary":
+        """Every category that an enriched transaction can have, whether or not one has it."""
+        sources = [(types, "explanation"), (types, "agent"), (groups, "explanation")]
+        labels = {feature: lookup.select(F.col(name).alias("name")) for feature, (lookup, name) in zip(FEATURES, sources)}
+        rows = collect_bounded(stacked("feature", labels).dropna().coalesce(1), 2 * MAX_CATEGORIES, "lookup labels")
+        return cls.of(dict.fromkeys([*map(tuple, rows), (FEATURES[-1], NON_CARD)], 0))
+
+    def counted(self, counts: Sequence[int | None]) -> "Vocabulary":
+        """The categories that occur, given the number of rows for each slot."""
+        return self.of({(c.feature, c.name): count for c, count in zip(self.categories, counts) if count})
+
     @classmethod
     def load(cls, folder: Folder, expected: list[str] | None = None) -> "Vocabulary":
         """Load a stored vocabulary; with ``expected``, fail unless it has exactly those :attr:`names`."""
@@ -126,8 +140,13 @@ class Scaler:
         """Fit the scaler and its vocabulary in one pass."""
         sums = _sums_by_category(enriched, *power_sums())
         n_rows, *amount = sums.pop(_AMOUNT, (0,))
-        counts = {key: Decimal(values[0]) for key, values in sums.items()}
-        return cls._of(Moments(*amount), {key: Moments(n_rows, count, count) for key, count in counts.items()})
+        return cls.of(Vocabulary.of({key: values[0] for key, values in sums.items()}), n_rows, Moments(*amount))
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, n_rows: int, amount: Moments) -> "Scaler":
+        """The scaler of ``n_rows`` transactions whose categories the vocabulary has counted."""
+        counts = [Decimal(category.n_rows) for category in vocabulary.categories]
+        return cls(vocabulary, amount, tuple(Moments(n_rows, count, count) for count in counts))
 
     @classmethod
     def identity(cls, vocabulary: Vocabulary) -> "Scaler":

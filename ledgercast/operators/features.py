@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.moments import Moments, snapped
+from ledgercast.functions.moments import Moments, power_sums, snapped
 from ledgercast.functions.money import AVERAGE, average, count_where
 from ledgercast.months import Months
 from ledgercast.operators import cashflow
@@ -23,6 +23,9 @@ from ledgercast.operators.cashflow import DIRECTIONS, month_columns
 from ledgercast.operators.encoding import Scaler, Vocabulary
 from ledgercast.session import materialize
 
+# The measures that are not sums.
+_EXTREMES = {"first_date": "min", "last_date": "max"}
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -78,32 +81,48 @@ class View:
 
 
 def _user_activity(
-    enriched: DataFrame, vocabulary: Vocabulary, views: Sequence[View], measures: Mapping[str, Column]
+    enriched: DataFrame, vocabulary: Vocabulary, counted: Mapping[str, str], measures: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per user with additive ``measures`` and each view's category counts, from one scan.
+    """One row per user with ``measures`` and the category counts under each SQL condition, from one scan.
 
-    Several views share one set of counters: rows are first counted by the views that they belong to,
-    which leaves a handful of rows per user, and the result is stored for all views to read.
+    Several conditions share one set of counters: rows are first counted by the conditions that they meet,
+    which leaves a handful of rows per user.
     """
     rows = cashflow.with_cell(enriched)
     named = [column.alias(name) for name, column in measures.items()]
-    if len(views) == 1:
-        counted = vocabulary.with_slots(rows, where=views[0].condition())
-        return counted.groupBy("user_id").agg(*named, vocabulary.counts().alias(views[0].name))
+    if len(conditions := set(counted.values())) == 1:
+        counts = [vocabulary.counts().alias(name) for name in counted]
+        return vocabulary.with_slots(rows, where=conditions.pop()).groupBy("user_id").agg(*named, *counts)
 
-    membership = [F.expr(view.condition()).alias(view.name) for view in views]
+    membership = [F.expr(condition).alias(name) for name, condition in counted.items()]
     by_membership = vocabulary.with_slots(rows).groupBy("user_id", *membership)
     parts = by_membership.agg(*named, vocabulary.counts().alias("counts"))
     types = dict(parts.dtypes)
-    sums = [F.expr(f"CAST(sum({name}) AS {types[name]}) AS {name}") for name in measures]
+    sums = [F.expr(f"CAST({_EXTREMES.get(name, 'sum')}({name}) AS {types[name]}) AS {name}") for name in measures]
     counts = [
         F.expr(
-            f"aggregate(collect_list(counts) FILTER (WHERE {view.name}), array_repeat(0L, {len(vocabulary)}),"
-            f" (so_far, part) -> zip_with(so_far, part, (a, b) -> a + b)) AS {view.name}"
+            f"aggregate(collect_list(counts) FILTER (WHERE {name}), array_repeat(0L, {len(vocabulary)}),"
+            f" (so_far, part) -> zip_with(so_far, part, (a, b) -> a + b)) AS {name}"
         )
-        for view in views
+        for name in counted
     ]
-    return materialize(parts.repartition("user_id").groupBy("user_id").agg(*sums, *counts))
+    return parts.repartition("user_id").groupBy("user_id").agg(*sums, *counts)
+
+
+def _fitted_activity(
+    enriched: DataFrame, labels: Vocabulary, months: Months, views: Sequence[View], measures: Mapping[str, Column]
+) -> tuple[DataFrame, Vocabulary]:
+    """Count all ``labels`` per user and store that, then keep the slots of those that occur: the vocabulary."""
+    counted = {view.name: view.condition() for view in views} | {"all_counts": f"true AND {months.condition()}"}
+    activity = materialize(_user_activity(enriched, labels, counted, measures))
+    counts = activity.selectExpr(*(f"sum(all_counts[{slot}])" for slot in range(len(labels)))).first()
+
+    def occurring(name: str) -> Column:
+        slots = ", ".join(f"{name}[{slot}]" for slot, count in enumerate(counts) if count)
+        return F.expr(f"CAST(array({slots}) AS array<bigint>)")
+
+    narrowed = activity.withColumns({view.name: occurring(view.name) for view in views})
+    return narrowed.drop("all_counts"), labels.counted(counts)
 
 
 def _trend_flags(totals: Sequence[str]) -> list[str]:
@@ -161,11 +180,24 @@ def currency_features(
     ``enriched`` holds the usable rows of ``months``, and a view's months are its history. If they end
     before ``months`` do, the next month is the label; otherwise the table is for forecasting.
     """
-    activity = _user_activity(enriched, vocabulary, views, cashflow.monthly_sums(months))
+    counted = {view.name: view.condition() for view in views}
+    activity = _user_activity(enriched, vocabulary, counted, cashflow.monthly_sums(months))
+    return _currency_tables(materialize(activity) if len(views) > 1 else activity, vocabulary, months, views)
+
+
+def fit_currency_features(
+    enriched: DataFrame, labels: Vocabulary, months: Months, views: Sequence[View]
+) -> tuple[dict[View, FeatureTable], Vocabulary]:
+    """:func:`currency_features` and, from the same scan, their vocabulary: those of ``labels`` that occur."""
+    activity, vocabulary = _fitted_activity(enriched, labels, months, views, cashflow.monthly_sums(months))
+    return _currency_tables(activity, vocabulary, months, views), vocabulary
+
+
+def _currency_tables(
+    activity: DataFrame, vocabulary: Vocabulary, months: Months, views: Sequence[View]
+) -> dict[View, FeatureTable]:
     activity = cashflow.with_nets(activity, months)
-    return {
-        view: _currency_table(activity, view, view.months.last < months.last, len(vocabulary)) for view in views
-    }
+    return {view: _currency_table(activity, view, view.months.last < months.last, len(vocabulary)) for view in views}
 
 
 def forecast_features(enriched: DataFrame, vocabulary: Vocabulary, mode: str, history: Months) -> FeatureTable:
@@ -214,15 +246,27 @@ def _scaled_table(centred: DataFrame, view: View, scaler: Scaler) -> FeatureTabl
     return FeatureTable(frame, names[:-1], names[-1], "category_sums", len(scaler.vocabulary))
 
 
-def scaled_features(
-    enriched: DataFrame, scaler: Scaler, months: Months, modes: Sequence[str]
-) -> dict[str, FeatureTable]:
-    """A scaled feature table for each mode, from the usable rows of ``months``; the last month is the label."""
+def fit_scaled_activity(
+    enriched: DataFrame, labels: Vocabulary, months: Months, modes: Sequence[str]
+) -> tuple[DataFrame, Scaler]:
+    """From one scan of the usable rows of ``months``, each user's plain sums and counts, and the scaler.
+
+    Besides what :func:`scaled_features` needs, the rows hold the user list: ``n_rows``, ``first_date``, ``last_date``.
+    """
     views = [View(mode, months) for mode in modes]
     measures = cashflow.monthly_sums(months) | cashflow.monthly_amount_counts(months)
     measures |= {f"n_{view.name}": count_where(view.condition()) for view in views}
-    centred = _centred(_user_activity(enriched, scaler.vocabulary, views, measures), scaler.amount, months)
-    return {view.mode: _scaled_table(centred, view, scaler) for view in views}
+    measures |= {name: F.expr(f"{extreme}(transaction_date)") for name, extreme in _EXTREMES.items()}
+    overall = {"n_rows": F.count("*")} | dict(zip(("n", "total", "squares"), power_sums()))
+    activity, vocabulary = _fitted_activity(enriched, labels, months, views, measures | overall)
+    n_rows, *amount = activity.selectExpr(*(f"coalesce(sum({name}), 0)" for name in overall)).first()
+    return activity, Scaler.of(vocabulary, n_rows, Moments(*amount))
+
+
+def scaled_features(activity: DataFrame, scaler: Scaler, months: Months, modes: Sequence[str]) -> dict[str, FeatureTable]:
+    """A scaled feature table for each mode, from :func:`fit_scaled_activity`; the last month is the label."""
+    centred = _centred(activity, scaler.amount, months)
+    return {mode: _scaled_table(centred, View(mode, months), scaler) for mode in modes}
 
 
 def by_lag(table: FeatureTable, history: Months) -> DataFrame:

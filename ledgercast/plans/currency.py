@@ -18,7 +18,7 @@ from ledgercast.operators.encoding import Vocabulary
 from ledgercast.operators.enrichment import enrich, usable
 from ledgercast.operators.features import FeatureTable, View
 from ledgercast.operators.users import user_spine
-from ledgercast.plans.history import enriched_feed
+from ledgercast.plans.history import enriched_feed, enriched_history, lookup_labels
 from ledgercast.plans.ingestion import ingest_exports
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.forecast_text import write_forecast_text
@@ -77,22 +77,22 @@ class Forecaster:
         return self.models[mode].predict(table.with_vectors().withColumns(known), output="forecast").drop("features")
 
 
-def train_forecaster(history: DataFrame, out: Folder, modes: Sequence[str], months: Months = HISTORY) -> None:
-    """Learn the last of ``months`` from the others on enriched, usable transactions, and store the result."""
-    vocabulary = Vocabulary.fit(history)
-    tables = features.currency_features(history, vocabulary, months, [View(m, months.without_last()) for m in modes])
-    Forecaster.fit(vocabulary, {view.mode: table for view, table in tables.items()}).save(out)
+def train_forecaster(tables: Tables, out: Folder, modes: Sequence[str], months: Months = HISTORY) -> None:
+    """Learn the last of ``months`` from the others, and store the result."""
+    history, views = enriched_history(tables, months), [View(mode, months.without_last()) for mode in modes]
+    by_view, vocabulary = features.fit_currency_features(history, lookup_labels(tables), months, views)
+    Forecaster.fit(vocabulary, {view.mode: table for view, table in by_view.items()}).save(out)
 
 
-def forecast_totals(history: DataFrame, out: Folder, months: Months = HISTORY) -> DataFrame:
+def forecast_totals(transactions: DataFrame, lookups: Tables, out: Folder, months: Months = HISTORY) -> DataFrame:
     """Train the three ``models``, then forecast the month after ``months`` from recomputed features.
 
-    One scan of ``history`` yields the features for both steps. The ``forecasts`` are stored and returned.
+    One scan yields the vocabulary and the features for both steps. The ``forecasts`` are stored and returned.
     """
-    vocabulary = Vocabulary.fit(history)
+    history = enrich(usable(transactions, months), lookups.types, lookups.groups)
     past = [View(mode, months.without_last()) for mode in MODES]
     recent = [View(mode, months.without_first()) for mode in MODES]
-    tables = features.currency_features(history, vocabulary, months, past + recent)
+    tables, vocabulary = features.fit_currency_features(history, lookup_labels(lookups), months, past + recent)
     forecaster = Forecaster.fit(vocabulary, {view.mode: tables[view] for view in past})
     forecaster.save(out / "models")
     columns = ("last_total", "baseline", "forecast")
@@ -119,8 +119,7 @@ def retrain(
 ) -> DataFrame:
     """Train on the months before ``period`` and upsert its forecasts; return those of all periods so far."""
     months = Months.before(period, n_months)
-    history = enrich(usable(transactions, months), lookups.types, lookups.groups)
-    forecasts = forecast_totals(history, out / f"{period:%Y-%m}", months)
+    forecasts = forecast_totals(transactions, lookups, out / f"{period:%Y-%m}", months)
     table = KeyedTable(out / "forecasts", _PERIOD_FORECASTS, ["period", "user_id", "mode"])
     table.upsert(forecasts.select(F.lit(months.following.first).alias("period"), "*").drop("baseline"))
     return table.read()

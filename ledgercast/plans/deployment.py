@@ -8,7 +8,7 @@ from ledgercast.models.linear import LinearModel
 from ledgercast.months import HISTORY, Months
 from ledgercast.operators import features
 from ledgercast.operators.encoding import Vocabulary
-from ledgercast.plans.history import currency_table, enriched_history
+from ledgercast.plans.history import enriched_history, fit_currency_table
 from ledgercast.plans.study import compare_models
 from ledgercast.plans.training import FORECASTERS, Settings
 from ledgercast.session import materialize
@@ -24,8 +24,7 @@ def train_models(
     tables: Tables, out: Folder, mode: str, months: Months = HISTORY, settings: Settings = Settings()
 ) -> DataFrame:
     """Store both models with their vocabulary and feature order, and return their holdout errors."""
-    vocabulary = Vocabulary.fit(enriched_history(tables, months))
-    table = currency_table(tables, mode, months, vocabulary)
+    table, vocabulary = fit_currency_table(tables, mode, months)
     # The manifest is voided first and written last, so half-replaced models are never used.
     out.write_document(_MANIFEST, None)
     vocabulary.save(out)

@@ -1,5 +1,7 @@
 """The history that features are built from: transactions with a user and a date in the chosen months."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgercast.months import HISTORY, Months
@@ -28,17 +30,28 @@ def mode_totals(tables: Tables, months: Months = HISTORY) -> DataFrame:
     return cashflow.by_mode(cashflow.user_months(directed_history(tables, months), months), months)
 
 
-def scaled_table(tables: Tables, mode: str, months: Months = HISTORY) -> FeatureTable:
-    """A mode's scaled features, under a scaler fitted on the same history."""
-    history = enriched_history(tables, months)
-    return features.scaled_features(history, Scaler.fit(history), months, [mode])[mode]
+def lookup_labels(tables: Tables) -> Vocabulary:
+    return Vocabulary.of_lookups(tables.types, tables.groups)
+
+
+def scaled_activity(tables: Tables, modes: Sequence[str], months: Months = HISTORY) -> tuple[DataFrame, Scaler]:
+    """The per-user sums behind the scaled features of some modes, and the scaler of the same history."""
+    return features.fit_scaled_activity(enriched_history(tables, months), lookup_labels(tables), months, modes)
+
 
+def scaled_table(tables: Tables, mode: str, months: Months = HISTORY, scale: bool = True) -> FeatureTable:
+    """A mode's scaled features. Without ``scale``, the same layout holds plain sums and counts."""
+    activity, scaler = scaled_activity(tables, [mode], months)
+    scaler = scaler if scale else Scaler.identity(scaler.vocabulary)
+    return features.scaled_features(activity, scaler, months, [mode])[mode]
 
-def currency_table(
-    tables: Tables, mode: str, months: Months = HISTORY, vocabulary: Vocabulary | None = None
-) -> FeatureTable:
-    """A mode's currency features with the last month as the label. A vocabulary is fitted if none is given."""
+
+def fit_currency_table(tables: Tables, mode: str, months: Months = HISTORY) -> tuple[FeatureTable, Vocabulary]:
+    """A mode's currency features with the last month as the label, and their vocabulary."""
     history, view = enriched_history(tables, months), View(mode, months.without_last())
-    if vocabulary is None:
-        vocabulary = Vocabulary.fit(history)
-    return features.currency_features(history, vocabulary, months, [view])[view]
+    by_view, vocabulary = features.fit_currency_features(history, lookup_labels(tables), months, [view])
+    return by_view[view], vocabulary
+
+
+def currency_table(tables: Tables, mode: str, months: Months = HISTORY) -> FeatureTable:
+    return fit_currency_table(tables, mode, months)[0]

@@ -1,7 +1,8 @@
 """Stored summaries that follow the feed and the lookups without rereading the history."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgercast.operators.users import user_spine
 from ledgercast.session import materialize
 from ledgercast.sources import schemas
 from ledgercast.sources.folder import Folder
-from ledgercast.sources.versioned import AppendTable, KeyedTable
+from ledgercast.sources.versioned import AppendTable, FoldedTable, KeyedTable
 
 _POWER_SUMS = f"n bigint, total {TOTAL}, squares {SQUARES}"
 
@@ -26,19 +27,17 @@ _POWER_SUMS = f"n bigint, total {TOTAL}, squares {SQUARES}"
 class FeedSummary:
     """A keyed summary of transactions into which batches of the feed are merged, each message once.
 
-    ``summarize`` turns transactions into rows of the table. Two rows of one key are merged by adding
-    their columns, apart from those that ``merges`` gives another aggregate.
+    ``summarize`` turns transactions into rows of the table. A batch appends its own share and reads none of them.
     """
 
-    table: KeyedTable
+    table: FoldedTable
     messages: AppendTable
     summarize: Callable[[DataFrame], DataFrame]
-    merges: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     @classmethod
-    def at(cls, folder: Folder, schema: str, keys: list[str], summarize: Callable, **merges: Callable) -> "FeedSummary":
-        messages = AppendTable(folder / "messages", schemas.FEED.toDDL())
-        return cls(KeyedTable(folder / "summary", schema, keys), messages, summarize, merges)
+    def at(cls, folder: Folder, schema: str, keys: list[str], summarize: Callable, **layout: Any) -> "FeedSummary":
+        messages = AppendTable(folder / "messages", schemas.FEED.toDDL(), rising="message_id")
+        return cls(FoldedTable(folder / "summary", schema, keys, **layout), messages, summarize)
 
     def apply(self, batch: DataFrame) -> None:
         """Merge in the messages that no earlier batch held.
@@ -47,17 +46,10 @@ class FeedSummary:
         writes, the next batch takes that version over and nothing is lost or doubled.
         """
         last = self.table.version()
-        # Where ids rise with time, this lets the scan skip the files of older batches.
-        lowest, highest = batch.agg(F.min("message_id"), F.max("message_id")).first()
-        seen = self.messages.read(last).where(F.col("message_id").between(lowest, highest))
+        # Where ids rise with time, the files of older batches are not even listed.
+        seen = self.messages.recent(batch.agg(F.min("message_id")).first()[0], last)
         unseen = distinct_messages(batch).join(seen, "message_id", "left_anti")
-        changes = self.summarize(self.messages.append(unseen, last + 1))
-        merged = [
-            self.merges.get(name, F.sum)(name).cast(kind).alias(name)
-            for name, kind in changes.dtypes
-            if name not in self.table.keys
-        ]
-        self.table.upsert(self.table.read(among=changes).unionByName(changes).groupBy(*self.table.keys).agg(*merged))
+        self.table.upsert(self.summarize(self.messages.append(unseen, last + 1)))
 
 
 def _start(summary: FeedSummary, rows: DataFrame) -> FeedSummary:
@@ -80,12 +72,14 @@ def monthly_totals(folder: Folder, transactions: DataFrame, types: DataFrame) ->
     """Income, expenses and net per user and month. The history is read only if the folder is new."""
 
     def totals(rows: DataFrame) -> DataFrame:
-        return cashflow.active_months(with_direction(usable(rows), types))
+        return cashflow.active_months(with_direction(usable(rows), types)).hint("rebalance", "period")
 
     schema = (
         f"user_id string, period date, income {TOTAL}, expense {TOTAL}, net {TOTAL}, n_rows bigint, n_messages bigint"
     )
-    summary = FeedSummary.at(folder, schema, ["user_id", "period"], lambda rows: _as_messages(totals(rows)))
+    summary = FeedSummary.at(
+        folder, schema, ["user_id", "period"], lambda rows: _as_messages(totals(rows)), partition_by=["period"]
+    )
     return _start(summary, totals(transactions))
 
 
@@ -96,8 +90,7 @@ def user_list(folder: Folder, users: DataFrame, months: Months) -> FeedSummary:
         "user_id string, n_rows bigint, first_date date, last_date date, n_messages bigint",
         ["user_id"],
         lambda rows: _as_messages(user_spine(usable(rows, months))),
-        first_date=F.min,
-        last_date=F.max,
+        merges={"first_date": F.min, "last_date": F.max},
     )
     return _start(summary, users)
 

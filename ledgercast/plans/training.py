@@ -85,10 +85,13 @@ def train_boosted(examples: Examples, out: Folder, settings: Settings) -> Booste
 
 
 def _tune(examples: Examples, out: Folder, search: Search) -> tuple[Trial, BoostedModel]:
+    """Store the ``trials``, and the refitted ``model`` with the ``history`` of its errors."""
     trials, refitted = tune_boosted(examples.users, search)
     out.write("trials", trials_table(out.spark, trials))
     refitted.save(out / "model")
-    return winner_of(trials), BoostedModel.load(out / "model")
+    winner, delivered = winner_of(trials), BoostedModel.load(out / "model")
+    (out / "model").write("history", winner.history(out.spark, delivered.rmse_by_round(examples.train)[1]))
+    return winner, delivered
 
 
 def train_tuned(examples: Examples, out: Folder, settings: Settings) -> BoostedModel:

@@ -8,9 +8,9 @@ from ledgercast.functions.reshape import stacked
 from ledgercast.months import HISTORY
 from ledgercast.operators import diagnostics, features
 from ledgercast.operators.cashflow import DIRECTIONS
-from ledgercast.operators.encoding import Scaler, Vocabulary
+from ledgercast.operators.encoding import Vocabulary
 from ledgercast.operators.features import View
-from ledgercast.plans.history import currency_table, directed_history, enriched_history, scaled_table
+from ledgercast.plans.history import currency_table, directed_history, enriched_history, lookup_labels, scaled_table
 from ledgercast.queries import common_sql as sql
 from ledgercast.sources.tables import Tables
 
@@ -47,16 +47,14 @@ def net_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_features_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of the scaled income features with scaling switched off: plain sums and plain counts."""
-    history = enriched_history(Tables(spark, data_dir))
-    scaler = Scaler.identity(Vocabulary.fit(history))
-    return features.scaled_features(history, scaler, HISTORY, ["income"])["income"].frame
+    return scaled_table(Tables(spark, data_dir), "income", scale=False).frame
 
 
 def roll_forward_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and expense features recomputed for March to July: the rows from which August is forecast."""
-    history, recent = enriched_history(Tables(spark, data_dir)), HISTORY.without_first()
+    source, recent = Tables(spark, data_dir), HISTORY.without_first()
     views = [View(mode, recent) for mode in DIRECTIONS]
-    tables = features.currency_features(history, Vocabulary.fit(history), HISTORY, views)
+    tables, _ = features.fit_currency_features(enriched_history(source), lookup_labels(source), HISTORY, views)
     rows = stacked("mode", {view.mode: features.by_lag(table, recent) for view, table in tables.items()})
     return rows.select("user_id", "mode", *rows.columns[2:])
 

@@ -1,77 +1,89 @@
 """Queries that train models on February to June and test how well they predict July."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.models.neural import fit_neural
-from ledgercast.models.tuning import Search, run_trials, trials_table
+from ledgercast.models.tuning import run_trials, trials_table
 from ledgercast.plans import deployment, study, training
 from ledgercast.plans.history import currency_table, scaled_table
-from ledgercast.plans.training import Examples, Trainer
+from ledgercast.plans.training import Examples, Settings, Trainer
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import Tables
 
 
-def _examples(spark: SparkSession, data_dir: str, mode: str = "income") -> Examples:
-    return Examples.of(scaled_table(Tables(spark, data_dir), mode))
+def _examples(spark: SparkSession, data_dir: str, settings: Settings, mode: str = "income") -> Examples:
+    return Examples.of(scaled_table(Tables(spark, data_dir), mode), settings.split_seed)
 
 
-def _predictions(spark: SparkSession, data_dir: str, trainer: Trainer, mode: str = "income") -> DataFrame:
-    return training.train_and_test(_examples(spark, data_dir, mode), trainer, Folder.scratch(spark, "model"))
+def _predictions(
+    spark: SparkSession, data_dir: str, settings: Settings, trainer: Trainer, mode: str = "income"
+) -> DataFrame:
+    examples = _examples(spark, data_dir, settings, mode)
+    return training.train_and_test(examples, trainer, Folder.scratch(spark, "model"), settings)
 
 
-def _comparison(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+def _comparison(spark: SparkSession, data_dir: str, settings: Settings, mode: str) -> DataFrame:
     table = scaled_table(Tables(spark, data_dir), mode)
-    return study.compare_models(table, study.CONTENDERS[mode], Folder.scratch(spark, "comparison"))
+    return study.compare_models(table, study.CONTENDERS[mode], Folder.scratch(spark, "comparison"), settings)
 
 
-def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_regression(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Predict income by least squares, although several features are exact combinations of others."""
-    return _predictions(spark, data_dir, training.train_linear)
+    return _predictions(spark, data_dir, settings, training.train_linear)
 
 
-def lasso_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_regression(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Predict income with an L1-penalized linear model, which drops features of little use."""
-    return _predictions(spark, data_dir, training.train_lasso)
+    return _predictions(spark, data_dir, settings, training.train_lasso)
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Predict income with a forest of 100 fully grown trees."""
-    return _predictions(spark, data_dir, training.train_forest)
+    return _predictions(spark, data_dir, settings, training.train_forest)
 
 
-def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Predict income with 500 boosted trees of depth 6."""
-    return _predictions(spark, data_dir, training.train_boosted)
+    return _predictions(spark, data_dir, settings, training.train_boosted)
 
 
-def neural_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_regression(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Predict income with a small dense network trained for 100 epochs."""
-    return _predictions(spark, data_dir, training.train_neural)
+    return _predictions(spark, data_dir, settings, training.train_neural)
 
 
-def neural_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_training_history(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The income network's training and validation loss and MSE after each epoch."""
-    return fit_neural(_examples(spark, data_dir).train).history_table(spark)
+    return fit_neural(_examples(spark, data_dir, settings).train, settings.neural).history_table(spark)
 
 
-def net_boosted_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_boosted_evaluation(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Predict income minus expenses directly with boosted trees."""
-    return _predictions(spark, data_dir, training.train_boosted, "net")
+    return _predictions(spark, data_dir, settings, training.train_boosted, "net")
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Training and validation error of the income model after each of 500 boosted trees, and the best one."""
-    return training.trace_learning(_examples(spark, data_dir), Folder.scratch(spark, "curve"))
+    return training.trace_learning(_examples(spark, data_dir, settings), Folder.scratch(spark, "curve"), settings)
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Choose boosting settings for income by validation error, then refit them on all training users."""
-    return training.tune_and_refit(_examples(spark, data_dir), Folder.scratch(spark, "tuning"))
+    return training.tune_and_refit(_examples(spark, data_dir, settings), Folder.scratch(spark, "tuning"), settings)
+
+
+def delivered_model_history(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """The errors after every round of the winning trial and of the delivered income model, as stored beside it."""
+    out = Folder.scratch(spark, "tuning")
+    training.train_tuned(_examples(spark, data_dir, settings), out, settings)
+    return (out / "model").read("history")
 
 
-def boosting_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_trials(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """A wider search for the net model: four trials with their settings, best round and validation error."""
-    trials = run_trials(_examples(spark, data_dir, "net").users, Search(n_trials=4))
+    trials = run_trials(_examples(spark, data_dir, settings, "net").users, replace(settings.search, n_trials=4))
     return trials_table(spark, trials)
 
 
@@ -81,24 +93,25 @@ def credit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.classify_credit(examples, Folder.scratch(spark, "classifier"))
 
 
-def income_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_model_comparison(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Holdout errors of all five families of models for income, trained on the same users."""
-    return _comparison(spark, data_dir, "income")
+    return _comparison(spark, data_dir, settings, "income")
 
 
-def expense_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def expense_model_comparison(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Holdout errors of the linear and the boosted model for expenses, trained on the same users."""
-    return _comparison(spark, data_dir, "expense")
+    return _comparison(spark, data_dir, settings, "expense")
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Train and store the linear and the tuned boosted expense model, and report their errors in currency."""
-    return deployment.train_models(Tables(spark, data_dir), Folder.scratch(spark, "training"), "expense")
+    out = Folder.scratch(spark, "training")
+    return deployment.train_models(Tables(spark, data_dir), out, "expense", settings=settings)
 
 
-def full_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_model_study(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Profile the data, build three feature tables and train eight models; return their ranked errors."""
-    return study.full_study(Tables(spark, data_dir), Folder.scratch(spark, "study"))
+    return study.full_study(Tables(spark, data_dir), Folder.scratch(spark, "study"), settings=settings)
 
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from ledgercast.operators.enrichment import usable
 from ledgercast.operators.lookups import TYPE_CHANGES
 from ledgercast.plans import incremental
 from ledgercast.plans.currency import train_forecaster
-from ledgercast.plans.history import enriched_history
 from ledgercast.plans.ingestion import refresh_lookup
 from ledgercast.plans.preparation import store_users
 from ledgercast.queries import common_sql as sql
@@ -93,7 +92,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY booked_at, message_id)
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's September net forecast and credit flag current with the stored model."""
     tables, out = Tables(spark, data_dir), Folder.scratch(spark, "refresh")
-    train_forecaster(enriched_history(tables), out / "models", ["net"])
+    train_forecaster(tables, out / "models", ["net"])
     job = ForecastRefresh(out, tables, out / "models", current=HISTORY.following)
     return replay(job, in_batches(tables.feed)).withColumnRenamed("last_total", "august_net")
 

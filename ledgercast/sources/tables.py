@@ -6,30 +6,16 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgercast.sources import schemas
+from ledgercast.sources.csv_tables import read_csv
 from ledgercast.sources.folder import Folder
 
 FORMATS = ("parquet", "csv")
 HISTORY_TABLES = ("bank_transactions", "transaction_types", "mcc_groups")
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read well-formed CSV files with headers. Columns are taken by position, and a bad value fails the job.
-
-    Whole numbers may be written as ``4.0``, as exports of columns with gaps often do. Files that may
-    hold faulty lines belong in :func:`ledgercast.plans.ingestion.ingest_exports`.
-    """
-    whole = [f.name for f in schema if f.dataType == LongType()]
-    as_read = StructType([StructField(f.name, StringType()) if f.name in whole else f for f in schema])
-    rows = spark.read.options(**(_CSV_OPTIONS | options)).csv(path, schema=as_read)
-    return rows.withColumns({name: F.regexp_replace(name, r"\.0\z", "").cast("bigint") for name in whole})
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in memory, such as fitted parameters. It needs no Python workers."""
@@ -44,12 +30,14 @@ class Tables:
 
     A table is only opened when a job asks for it, so the folder need not hold the others.
     ``csv_options`` go to Spark's CSV reader, for example ``multiLine`` or ``dateFormat``.
+    ``csv_names`` maps names in CSV headers to the declared ones, where they differ.
     """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
     csv_options: dict[str, str] = field(default_factory=dict)
+    csv_names: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -61,18 +49,16 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         schema = schemas.BY_TABLE[table]
         if self.format == "csv":
-            return read_csv(self.spark, self._location(table), schema, **self.csv_options)
+            return read_csv(self.spark, self._location(table), schema, self.csv_names, **self.csv_options)
         return self.spark.read.schema(schema).parquet(self._location(table))
 
     def check_columns(self, table: str) -> None:
         """Fail if the stored columns are not the declared ones; a missing one would read as all null."""
-        declared = schemas.BY_TABLE[table]
         if self.format == "csv":
-            header = self.spark.read.options(**(_CSV_OPTIONS | self.csv_options)).csv(self._location(table)).columns
-            wrong = declared.names[len(header) :] + header[len(declared) :]
-        else:
-            stored = dict(self.spark.read.parquet(self._location(table)).dtypes)
-            wrong = [f.simpleString() for f in declared if stored.get(f.name) != f.dataType.simpleString()]
+            self.read(table)
+            return
+        stored = dict(self.spark.read.parquet(self._location(table)).dtypes)
+        wrong = [f.simpleString() for f in schemas.BY_TABLE[table] if stored.get(f.name) != f.dataType.simpleString()]
         if wrong:
             raise ValueError(f"Table {table} does not match its schema at: {', '.join(wrong)}")
 

@@ -2,49 +2,86 @@
 
 Each step writes its rows to ``version=N`` and then leaves a marker. Readers ignore versions without
 a marker, so a job that stops halfway leaves the last complete table readable and can write the same
-version again.
+version again. A reader lists and opens only the versions that it needs.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import small_table
 
 _MARKERS = "_complete"
 
+# Up to so many keys are looked up by a filter, which lets the scan skip the pages of all others.
+_FILTERED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows. ``schema`` is a DDL string."""
+    """A table that only grows. ``schema`` is a DDL string.
+
+    ``rising`` is SQL for a whole number that tends to grow with time. Markers record it for :meth:`recent`.
+    """
 
     folder: Folder
     schema: str
+    partition_by: Sequence[str] = ()
+    rising: str | None = None
 
     def version(self) -> int:
-        """The last complete version, or -1 before the first."""
-        return max(map(int, self.folder.entries(_MARKERS)), default=-1)
+        """The last complete version, or -1 before the first. Versions count from 0 without gaps."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(f"{_MARKERS}/{version}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing) - 1
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as one version and return them as stored."""
-        stored = self.folder.write(f"version={version}", rows)
-        self.folder.write_document(f"{_MARKERS}/{version}", version)
+        stored = self.folder.write(f"version={version}", rows, self.partition_by).select(rows.columns)
+        highest = self.rising and stored.selectExpr(f"max({self.rising})").first()[0]
+        so_far = max({highest, self._marker(version - 1).get("so_far")} - {None}, default=None)
+        self.folder.write_document(f"{_MARKERS}/{version}", {"highest": highest, "so_far": so_far})
         return stored
 
     def between(self, first: int, last: int) -> DataFrame:
         """The rows of a range of versions, with a ``version`` column."""
+        return self._read(range(max(first, 0), last + 1))
+
+    def recent(self, lowest: int | None, last: int) -> DataFrame:
+        """The rows up to version ``last`` whose ``rising`` is ``lowest`` or more; none if that is None."""
+        if lowest is None:
+            return self._read([]).drop("version")
+        versions = []
+        while (marker := self._marker(last)).get("so_far") is not None and marker["so_far"] >= lowest:
+            if marker["highest"] is not None and marker["highest"] >= lowest:
+                versions.append(last)
+            last -= 1
+        return self._read(versions).where(F.expr(self.rising) >= lowest).drop("version")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete versions."""
+        return self.between(0, self.version()).drop("version")
+
+    def _marker(self, version: int) -> dict:
+        return self.folder.read_document(f"{_MARKERS}/{version}") or {}
+
+    def _read(self, versions: Iterable[int]) -> DataFrame:
         schema = f"{self.schema}, version bigint"
-        if not self.folder.exists(_MARKERS):
+        paths = [self.folder.location(f"version={version}") for version in versions]
+        if not paths:
             return small_table(self.folder.spark, [], schema)
-        rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
-        return rows.where(F.col("version").between(first, last))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows up to a version, by default the last complete one."""
-        return self.between(0, self.version() if version is None else version).drop("version")
+        rows = self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return rows.select(StructType.fromDDL(schema).names)
 
 
 @dataclass(frozen=True)
@@ -59,10 +96,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 16
+    partition_by: Sequence[str] = ()
 
     @property
     def _changes(self) -> AppendTable:
-        return AppendTable(self.folder, self.schema)
+        return AppendTable(self.folder, self.schema, self.partition_by)
 
     def version(self) -> int:
         """The last complete version, or -1 before the first."""
@@ -74,15 +112,37 @@ class KeyedTable:
         snapshot = last - last % self.snapshot_every
         rows = self._changes.between(snapshot, last)
         if among is not None:
+            few = [key for (key,) in among.select(self.keys[0]).take(_FILTERED_KEYS + 1)]
+            if len(few) <= _FILTERED_KEYS:
+                rows = rows.where(F.col(self.keys[0]).isin(few))
             rows = rows.join(among, list(self.keys), "left_semi").select(rows.columns)
-        if snapshot < last:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.drop("version", "age")
+        return self._current(rows) if snapshot < last else rows.drop("version")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add a version in which ``rows`` replace the stored rows of the same keys."""
+        """Add a version that brings ``rows`` in. Stored rows are read only when a snapshot is due."""
         version = self.version() + 1
         if version and version % self.snapshot_every == 0:
-            rows = rows.unionByName(self.read().join(rows, list(self.keys), "left_anti"))
-        self._changes.append(rows, version)
+            stored = self._changes.between(version - self.snapshot_every, version - 1)
+            rows = self._current(stored.unionByName(rows.withColumn("version", F.lit(version))))
+        self._changes.append(rows.sortWithinPartitions(*self.partition_by, *self.keys), version)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("version", "age")
+
+
+@dataclass(frozen=True)
+class FoldedTable(KeyedTable):
+    """A keyed table in which an upsert adds to a key's row instead of replacing it, so it never looks rows up.
+
+    The rows of a key are folded on reading and at snapshots: summed, apart from the columns in ``merges``.
+    """
+
+    merges: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        folded = [
+            self.merges.get(name, F.sum)(name).cast(kind).alias(name)
+            for name, kind in versions.drop("version", *self.keys).dtypes
+        ]
+        return versions.groupBy(*self.keys).agg(*folded)

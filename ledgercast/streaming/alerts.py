@@ -17,25 +17,22 @@ from ledgercast.sources.tables import Tables
 from ledgercast.sources.versioned import AppendTable, KeyedTable
 from ledgercast.streaming.job import StreamJob, upserting
 
-_PAYMENTS = f"user_id string, booked_at timestamp_ntz, message_id bigint, amount {AMOUNT}"
+_PAYMENTS = f"user_id string, booked_at timestamp_ntz, message_id bigint, amount {AMOUNT}, booking_day date"
 _ALERT = f"struct<booked_at: timestamp_ntz, message_id: bigint, spent: {TOTAL}>"
 
 
 def first_overspending(payments: DataFrame, users: DataFrame) -> DataFrame:
     """The ``alert`` of each user who has one: the first payment that takes them past ``expected_income``.
 
-    A user is known to have no alert before ``earliest``, so older payments are summed instead of sorted.
+    A user is known to have no alert before ``earliest``, so only ``payments`` from then on are needed. What was
+    spent before follows from ``net``, the sum of all the user's payments.
     """
     order = ["booked_at", "message_id"]
-    unless_older = [F.when(F.col("booked_at") >= F.col("earliest"), F.col(name)).alias(name) for name in order]
-    steps = (
-        join_users(payments, users, "n_payments")
-        .groupBy("user_id", "expected_income", *unless_older)
-        .agg(F.sum("amount").alias("amount"))
-    )
+    steps = join_users(payments, users, "n_payments").where("booked_at >= earliest")
+    steps = steps.select("user_id", "expected_income", "net", *order, "amount")
     return (
         with_running_total(steps, ["user_id"], order, F.col("amount"))
-        .withColumn("spent", F.col("running").cast(TOTAL))
+        .withColumn("spent", (F.col("net") - F.col("overall").cast(TOTAL) + F.col("running").cast(TOTAL)).cast(TOTAL))
         .where("spent > expected_income")
         .groupBy("user_id")
         .agg(F.min(F.struct(*order, "spent")).alias("alert"))
@@ -46,42 +43,49 @@ class OverspendAlerts(StreamJob):
     """Watch the month after the history, expecting each known user to earn their recent monthly average.
 
     A late payment can bring an alert forward, and a late refund can delay or withdraw it. Payments are
-    therefore kept, and a user's alert is worked out again whenever one is booked before it.
+    therefore kept, and a user's alert is worked out again whenever one is booked before it. A batch reads
+    only the payments from its earliest booking day on.
     """
 
     def __init__(self, out: Folder, tables: Tables, months: Months = HISTORY):
         super().__init__(out)
         self._tables, self._months = tables, months
-        self._payments = AppendTable(out / "payments", _PAYMENTS)
-        schema = f"user_id string, expected_income {AVERAGE}, n_payments bigint, gross {TOTAL}, alert {_ALERT}"
+        self._payments = AppendTable(out / "payments", _PAYMENTS, ["booking_day"], rising="unix_date(booking_day)")
+        sums = f"n_payments bigint, gross {TOTAL}, net {TOTAL}"
+        schema = f"user_id string, expected_income {AVERAGE}, {sums}, alert {_ALERT}"
         self._users = KeyedTable(out / "alerts", schema, ["user_id"])
 
     def _expectations(self) -> DataFrame:
         history = cashflow.user_months(directed_history(self._tables, self._months), self._months)
         expected = average(cashflow.month_columns("income", self._months.without_first()))
-        return history.withColumn("expected_income", expected).selectExpr(
-            "user_id", "expected_income", "0L AS n_payments", f"0::{TOTAL} AS gross", f"NULL::{_ALERT} AS alert"
-        )
+        nothing_yet = "0L AS n_payments", f"0::{TOTAL} AS gross", f"0::{TOTAL} AS net", f"NULL::{_ALERT} AS alert"
+        return history.withColumn("expected_income", expected).selectExpr("user_id", "expected_income", *nothing_yet)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         version = self._users.version() + 1
-        added = self._payments.append(batch, version)
+        by_day = batch.withColumn("booking_day", F.to_date("booked_at")).hint("rebalance", "booking_day")
+        added = self._payments.append(by_day, version)
         payers = added.groupBy("user_id").agg(
-            F.min("booked_at").alias("earliest"), F.count("*").alias("n_added"), total("amount > 0").alias("added")
+            F.min("booked_at").alias("earliest"),
+            F.count("*").alias("n_added"),
+            total("amount > 0").alias("gross_added"),
+            total().alias("net_added"),
         )
         touched = materialize(
             self._users.read(among=payers)
             .join(payers, "user_id")
             .withColumn("n_payments", F.col("n_payments") + F.col("n_added"))
-            .withColumn("gross", (F.col("gross") + F.col("added")).cast(TOTAL))
+            .withColumn("gross", (F.col("gross") + F.col("gross_added")).cast(TOTAL))
+            .withColumn("net", (F.col("net") + F.col("net_added")).cast(TOTAL))
             .withColumn("standing", F.when(F.col("alert.booked_at") < F.col("earliest"), F.col("alert")))
-            .drop("alert", "n_added", "added")
+            .drop("alert", "n_added", "gross_added", "net_added")
         )
         # No running sum can exceed the gross spending, which leaves refunds out.
         in_doubt = touched.where("standing IS NULL AND gross > expected_income")
-        alerts = first_overspending(self._payments.read(version), in_doubt)
+        first_day = added.selectExpr(f"min({self._payments.rising})").first()[0]
+        alerts = first_overspending(self._payments.recent(first_day, version), in_doubt)
         return touched.join(alerts, "user_id", "left").selectExpr(
-            "user_id", "expected_income", "n_payments", "gross", "coalesce(standing, alert) AS alert"
+            "user_id", "expected_income", "n_payments", "gross", "net", "coalesce(standing, alert) AS alert"
         )
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgercast.functions.money import TOTAL
+from ledgercast.functions.money import total
 from ledgercast.months import Months
+from ledgercast.operators.cashflow import IS_EXPENSE, IS_INCOME
 from ledgercast.operators.credit import creditworthy
 from ledgercast.operators.enrichment import distinct_messages, enrich, usable
-from ledgercast.operators.features import FeatureTable
 from ledgercast.plans.currency import Forecaster
-from ledgercast.session import materialize
+from ledgercast.plans.history import enriched_history
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.tables import Tables
 from ledgercast.sources.versioned import KeyedTable
@@ -22,8 +22,8 @@ from ledgercast.streaming.job import StreamJob, upserting
 class ForecastRefresh(StreamJob):
     """Keep every user's net forecast and credit flag for the month after ``current`` up to date.
 
-    Net features are sums and counts. They are stored with the forecast, starting from the history, so
-    a batch only adds its own share for the users that it touches and scores those again.
+    Net features are sums and counts, and they live in the stream's state. The history enters it once, as
+    one row per user in the first batch. A later batch reads no stored table: it scores the users that it touches.
     """
 
     def __init__(self, out: Folder, tables: Tables, models: Folder, current: Months):
@@ -31,32 +31,33 @@ class ForecastRefresh(StreamJob):
         self._tables = tables
         self._forecaster = Forecaster.load(models, ["net"])
         self._months = current.latest(self._forecaster.span)
-        self._from_history = self._scored(self._features(usable(tables.transactions, self._months)))
-        self._forecasts = KeyedTable(out / "forecasts", self._from_history.schema.toDDL(), ["user_id"])
-
-    def _features(self, transactions: DataFrame) -> FeatureTable:
-        enriched = enrich(transactions, self._tables.types, self._tables.groups)
-        return self._forecaster.features(enriched, "net", self._months)
-
-    def _scored(self, table: FeatureTable) -> DataFrame:
-        return self._forecaster.apply("net", table).withColumn("creditworthy", creditworthy("forecast"))
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        table = self._features(batch)
-        added, counts = materialize(table.frame), table.categories
-        stored = self._forecasts.read(among=added).select("user_id", F.struct(*table.history, counts).alias("old"))
-        merged = added.join(stored, "user_id", "left").selectExpr(
-            "user_id",
-            *(f"CAST({net} + coalesce(old.{net}, 0) AS {TOTAL}) AS {net}" for net in table.history),
-            f"coalesce(zip_with({counts}, old.{counts}, (a, b) -> a + b), {counts}) AS {counts}",
-        )
-        return self._scored(replace(table, frame=merged))
+        self._history = self._forecaster.features(enriched_history(tables, self._months), "net", self._months)
+        self._forecasts = KeyedTable(out / "forecasts", self._scored(self._history.frame).schema.toDDL(), ["user_id"])
+
+    def _scored(self, sums: DataFrame) -> DataFrame:
+        scored = self._forecaster.apply("net", replace(self._history, frame=sums))
+        return scored.select("user_id", "last_total", "forecast", creditworthy("forecast").alias("creditworthy"))
+
+    def _opening_sums(self) -> DataFrame:
+        if not self.out.read_document("history.json"):
+            self.out.write("history", self._history.frame)
+            self.out.write_document("history.json", {"complete": True})
+        return self.out.spark.readStream.schema(self._history.frame.schema).parquet(self.out.location("history"))
+
+    def _shares(self, stream: DataFrame) -> DataFrame:
+        """What each message adds to the features of its user."""
+        messages = enrich(distinct_messages(usable(stream, self._months)), self._tables.types, self._tables.groups)
+        signed = f"CASE WHEN {IS_INCOME} THEN amount WHEN {IS_EXPENSE} THEN -amount END"
+        nets = [f"IF(month = {period.month}, {signed}, 0)" for period in self._months.periods]
+        return self._forecaster.vocabulary.one_hot(messages).selectExpr("user_id", *nets, "indicators")
 
     def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        if self._forecasts.version() < 0:
-            self._forecasts.upsert(self._from_history)
-        messages = distinct_messages(usable(stream, self._months))
-        return upserting(messages, self._forecasts, self._changes, first_version=1)
+        layout = self._history
+        counts = [F.sum(F.col(layout.categories)[slot]) for slot in range(layout.n_categories)]
+        sums = self._opening_sums().union(self._shares(stream)).groupBy("user_id").agg(
+            *[total(amount=net).alias(net) for net in layout.history], F.array(*counts).alias(layout.categories)
+        )
+        return upserting(sums, self._forecasts, self._scored)
 
     def result(self) -> DataFrame:
-        return self._forecasts.read().select("user_id", "last_total", "forecast", "creditworthy")
+        return self._forecasts.read()

@@ -113,13 +113,13 @@ def test_retraining_a_period_again_leaves_the_same_table(ledger, out):
 
 
 def test_the_review_reports_the_forecast_and_the_baseline(odd, out):
-    currency.review_forecasts(currency.forecast_totals(enriched_history(odd), out), odd, out, HISTORY.following)
+    currency.review_forecasts(currency.forecast_totals(odd.transactions, odd, out), odd, out, HISTORY.following)
     reported = by_key(out.read("metrics"), "mode", "model")
     assert reported.keys() == {(mode, model) for mode in MODES for model in ("forecast", "baseline")}
 
 
 def test_scoring_needs_no_training_data(spark, tmp_path, odd, out):
-    currency.train_forecaster(enriched_history(odd), out / "models", ["net"])
+    currency.train_forecaster(odd, out / "models", ["net"])
     lookups = samples.write_tables(spark, tmp_path)
     (tmp_path / "bank_transactions.parquet").write_text("not readable")
     forecasts = currency.score_exports(odd.export_lines, lookups, out / "models", out)
@@ -130,7 +130,7 @@ def test_scoring_needs_no_training_data(spark, tmp_path, odd, out):
 def test_missing_or_mismatched_models_fail_clearly(ledger, odd, out):
     with pytest.raises(FileNotFoundError, match="no complete forecaster"):
         currency.Forecaster.load(out, ["net"])
-    currency.train_forecaster(enriched_history(ledger), out, ["net"])
+    currency.train_forecaster(ledger, out, ["net"])
     with pytest.raises(FileNotFoundError, match="no linear model"):
         currency.Forecaster.load(out, ["income"])
     LinearModel(0.0, (1.0,)).save(out / "income")

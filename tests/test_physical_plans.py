@@ -2,13 +2,17 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgercast.operators import features
 from ledgercast.operators.users import join_users
-from ledgercast.queries import feature_tables, loading, monthly, profiling
+from ledgercast.queries import feature_tables, forecasting, loading, monthly, profiling
 from ledgercast.session import materialize
+from ledgercast.sources.tables import Tables
+from tests.samples import QUICK
 
 
 @pytest.fixture
@@ -27,9 +31,6 @@ def operators(plan: str) -> list[str]:
 @pytest.mark.parametrize(
     "query",
     [
-        feature_tables.income_features,
-        feature_tables.expense_features_scaled,
-        feature_tables.net_features,
         monthly.monthly_cashflow,
         monthly.rolling_month_features,
         monthly.unprofitable_streaks,
@@ -47,6 +48,42 @@ def test_per_user_tables_take_one_scan_and_one_shuffle_of_partial_sums(plan_of,
     assert "dataset_user" not in plan
 
 
+FEATURE_QUERIES = [feature_tables.income_features, feature_tables.expense_features_scaled, feature_tables.net_features]
+
+
+@pytest.mark.parametrize("query", FEATURE_QUERIES)
+def test_feature_tables_shuffle_only_partial_sums_of_a_pruned_scan(plan_of, monkeypatch, query):
+    monkeypatch.setattr(features, "materialize", lambda frame: frame)
+    plan = plan_of(query)
+    steps = operators(plan)
+    assert plan.count("bank_transactions.parquet") == 1
+    assert {before for before, step in zip(steps, steps[1:]) if step == "Exchange"} == {"HashAggregate"}
+    assert {step for step in steps if "Join" in step or "Python" in step} == {"BroadcastHashJoin"}
+    assert "GreaterThanOrEqual(transaction_date,2016-02-01)" in plan
+    assert "dataset_user" not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "n_scans"),
+    [
+        *[(query, 1) for query in [*FEATURE_QUERIES, forecasting.forecast_currency_totals]],
+        (partial(forecasting.forecast_net, settings=QUICK), 2),
+    ],
+)
+def test_scans_of_the_transactions_including_those_for_fits(spark, ledger, monkeypatch, query, n_scans):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = ledger.transactions
+    monkeypatch.setattr(Tables, "transactions", rows.mapInArrow(counting, rows.schema))
+    query(spark, ledger.path).collect()
+    assert n_read.value == n_scans * rows.count()
+
+
 def test_months_that_a_query_does_not_show_are_not_summed(plan_of):
     july = (date(2016, 7, 1) - date(1970, 1, 1)).days
     summed = re.findall(r"partial_sum\(\S+ FILTER \(WHERE \(cell\S+ = (\d+)", plan_of(monthly.creditworthiness_labels))

@@ -11,15 +11,16 @@ from ledgercast.session import collect_bounded, scratch_root
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.forecast_text import read_forecast_text, write_forecast_text
 from ledgercast.sources.tables import Tables, small_table
-from ledgercast.sources.versioned import KeyedTable
+from ledgercast.sources.versioned import FoldedTable, KeyedTable
 from tests import samples
 from tests.compare import assert_rows
 
 PAIRS = "key string, value int"
+HEADER = "user_id,transaction_date,transaction_type,mcc_group,amount,dataset_transaction,dataset_user"
 
 # Made up for the test.
 CSV_FILES = {
-    "bank_transactions": 'user,day,type,group,amount,tag,tag2\n"a, ""b""",2016-02-01,PAY,4.0,12.5,h,r\n c,,,,,h,r\n',
+    "bank_transactions": f'{HEADER}\n"a, ""b""",2016-02-01,PAY,4.0,12.5,h,r\n c,,,,,h,r\n',
     "transaction_types": '"type","explanation","direction","agent"\n"PAY","Salary","In","Bank"\n',
     "mcc_groups": '"mcc_group","explanation"\n4,"Home, garden"\n',
 }
@@ -42,8 +43,30 @@ def test_csv_tables_are_read_with_the_declared_types(spark, tmp_path):
     assert_rows(tables.groups, [(4, "Home, garden")])
 
 
+def test_csv_columns_are_taken_by_their_names(spark, tmp_path):
+    swapped = HEADER.replace("mcc_group,amount", "amount,mcc_group")
+    tables = csv_tables(
+        spark,
+        tmp_path,
+        bank_transactions=f",{swapped},memo\n0,a,2016-02-01,PAY,250,4,h,r,rent\n",
+        transaction_types="\ufefftype_code,explanation,agent,direction\r\nPAY,Salary,Card,In\r\n",
+    )
+    check_inputs(tables)
+    assert_rows(tables.transactions, [("a", date(2016, 2, 1), "PAY", 4, 250, "h", "r")])
+    assert_rows(tables.types, [("PAY", "Salary", "In", "Card")])
+
+
+def test_each_csv_file_may_have_its_own_header(spark, tmp_path):
+    (tmp_path / "mcc_groups.csv").mkdir()
+    for name, text in {"a 1": "code,explanation\n1,Food\n", "b[2]": "explanation,mcc_group\nHome,2\n", "c": ""}.items():
+        (tmp_path / "mcc_groups.csv" / name).write_text(text)
+    assert_rows(Tables(spark, str(tmp_path), "csv", csv_names={"code": "mcc_group"}).groups, [(1, "Food"), (2, "Home")])
+    with pytest.raises(ValueError, match="mcc_group"):
+        Tables(spark, str(tmp_path), "csv").read("mcc_groups")
+
+
 def test_a_bad_value_in_a_csv_table_fails_the_job(spark, tmp_path):
-    tables = csv_tables(spark, tmp_path, bank_transactions="1,2,3,4,5,6,7\na,2016-02-01,PAY,4,much,h,r\n")
+    tables = csv_tables(spark, tmp_path, bank_transactions=f"{HEADER}\na,2016-02-01,PAY,4,much,h,r\n")
     with pytest.raises((Py4JJavaError, PySparkException), match="bank_transactions.csv"):
         tables.transactions.collect()
 
@@ -64,9 +87,11 @@ def test_a_repeated_lookup_code_is_reported(spark, tmp_path):
 def test_forecast_text_keeps_awkward_ids_and_replaces_old_lines(spark, out):
     schema = "user_id string, forecast double"
     write_forecast_text(small_table(spark, [("gone", 1.0)], schema), out, "text")
-    kept = [("", 0.0), (" a b ", -1e-7), ('q"u,ö', 1 / 3), ("large", 2.5e21)]
+    kept = [("\ufefffirst", 3.0), ("", 0.0), (" a b ", -1e-7), ('q"u,ö', 1 / 3), ("large", 2.5e21)]
     write_forecast_text(small_table(spark, [*kept, ("forged 1\nx", 2.0), ("cr\r", 2.0)], schema), out, "text")
     assert sorted(read_forecast_text(out, "text").drop("line_text").collect()) == sorted(kept)
+    assert_rows(out.read("text_set_aside"), [("forged 1\nx", 2.0), ("cr\r", 2.0)])
+    assert out.read_document("text_set_aside.json") == {"n_users": 2}
 
 
 def test_a_torn_document_reads_as_missing(out):
@@ -88,6 +113,14 @@ def test_upserts_match_a_dictionary_across_snapshots(spark, out):
     assert_rows(table.read(among=small_table(spark, [["b"], ["z"]], "key string")), [("b", 7)])
 
 
+def test_a_folded_table_adds_up_and_opens_nothing_before_its_last_snapshot(spark, out):
+    table = FoldedTable(out, PAIRS, ["key"], snapshot_every=3)
+    for keys in ["ab", "bc", "", "ad", "a"]:
+        table.upsert(small_table(spark, [(key, 1) for key in keys], PAIRS))
+    assert_rows(table.read(), [("a", 3), ("b", 2), ("c", 1), ("d", 1)])
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=3", "version=4"}
+
+
 def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(spark, out):
     table = KeyedTable(out, PAIRS, ["key"])
     table.upsert(small_table(spark, [("a", 1)], PAIRS))

@@ -3,6 +3,8 @@
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +13,15 @@ from ledgercast.months import HISTORY
 from ledgercast.operators import cashflow
 from ledgercast.operators.enrichment import usable, with_direction
 from ledgercast.operators.lookups import TYPE_CHANGES
+from ledgercast.operators.users import user_spine
 from ledgercast.plans import incremental
+from ledgercast.plans.currency import train_forecaster
 from ledgercast.plans.ingestion import refresh_lookup
 from ledgercast.queries import loading, updates
 from ledgercast.sources.versioned import KeyedTable
 from ledgercast.streaming.alerts import OverspendAlerts
 from ledgercast.streaming.loading import ExportIngest
+from ledgercast.streaming.refresh import ForecastRefresh
 from ledgercast.streaming.replay import in_batches, replay
 from ledgercast.streaming.totals import DailyQuality, MonthlyCashflow
 from tests.compare import assert_matches_sql, assert_rows
@@ -37,6 +42,18 @@ def failing_upserts(after_writing: bool):
         yield
 
 
+@contextmanager
+def unreadable(folder: str):
+    """Deliberately corrupt the Parquet files that are in a folder now, so that reading any of them fails."""
+    files = {file: file.read_bytes() for file in Path(folder).rglob("*.parquet")}
+    assert files
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in files.items():
+        file.write_bytes(content)
+
+
 def deliver(job, batch) -> None:
     arrivals = job.out.location("arrivals")
     batch.write.mode("append").parquet(arrivals)
@@ -62,9 +79,7 @@ def test_a_stream_resumes_after_failing_inside_a_batch(odd, out, job_type, state
 
 
 def test_late_messages_move_and_withdraw_an_alert(spark, ledger, out):
-    def payment(message_id: int, day: int, amount: int):
-        return feed_of(spark, message(message_id, f"2016-08-{day:02}", "u2", "2016-08-01", "BUY", amount))
-
+    payment = partial(purchase, spark)
     # The user received 750 from March to July, so 150 is expected.
     job = OverspendAlerts(out, ledger)
     for batch, alerts in [
@@ -78,6 +93,38 @@ def test_late_messages_move_and_withdraw_an_alert(spark, ledger, out):
         assert_rows(job.result(), alerts)
 
 
+def purchase(spark, message_id: int, day: int, amount: int):
+    return feed_of(spark, message(message_id, f"2016-08-{day:02}", "u2", "2016-08-01", "BUY", amount))
+
+
+def test_a_recent_batch_of_payments_reads_no_older_days(spark, ledger, out):
+    job = OverspendAlerts(out, ledger)
+    deliver(job, purchase(spark, 1, 3, 100).union(purchase(spark, 2, 9, 45)))
+    with unreadable(out.location("payments/version=1/booking_day=2016-08-03")):
+        deliver(job, purchase(spark, 3, 8, 10))
+    assert_rows(job.result(), [("u2", 2, date(2016, 8, 9), 155, 150)])
+
+
+def test_a_recent_batch_is_merged_without_reading_anything_stored(spark, ledger, out):
+    totals = incremental.monthly_totals(out / "totals", ledger.transactions, ledger.types)
+    users = incremental.user_list(out / "users", user_spine(usable(ledger.transactions)), HISTORY.extended(1))
+    for summary in (totals, users):
+        summary.apply(purchase(spark, 1, 3, 100))
+        with unreadable(out.path):
+            summary.apply(purchase(spark, 2, 4, 20))
+    assert_rows(totals.table.read().where("n_messages > 0"), [("u2", date(2016, 8, 1), 0, 120, -120, 2, 2)])
+    assert_rows(users.table.read().where("n_messages = 2").select("user_id", "last_date"), [("u2", date(2016, 8, 1))])
+
+
+def test_forecasts_are_refreshed_without_reading_anything_stored(spark, ledger, out):
+    train_forecaster(ledger, out / "models", ["net"])
+    job = ForecastRefresh(out, ledger, out / "models", HISTORY.following)
+    deliver(job, purchase(spark, 1, 3, 100))
+    with unreadable(out.location("forecasts")), unreadable(out.location("history")):
+        deliver(job, purchase(spark, 2, 4, 20))
+    assert_rows(job.result().where("last_total <> 0").select("user_id", "last_total"), [("u2", -120)])
+
+
 def test_spending_a_fraction_of_a_cent_too_much_raises_an_alert(spark, tmp_path, out):
     tables = write_tables(spark, tmp_path, bank_transactions=[transaction("u", "2016-07-01", "PAY", None, 49.99)])
     job = OverspendAlerts(out, tables)
