@@ -35,3 +35,6 @@ BY_TABLE = {
     "export_lines": LINES,
     "lookup_lines": LINES,
 }
+
+# Other names under which CSV exports commonly carry a table's columns.
+CSV_ALIASES = {"transaction_types": {"type": "type_code"}}

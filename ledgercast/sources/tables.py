@@ -49,7 +49,8 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         schema = schemas.BY_TABLE[table]
         if self.format == "csv":
-            return read_csv(self.spark, self._location(table), schema, self.csv_names, **self.csv_options)
+            names = schemas.CSV_ALIASES.get(table, {}) | self.csv_names
+            return read_csv(self.spark, self._location(table), schema, names, **self.csv_options)
         return self.spark.read.schema(schema).parquet(self._location(table))
 
     def check_columns(self, table: str) -> None:
