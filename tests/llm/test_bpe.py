@@ -60,3 +60,15 @@ def test_query_digests(spark, small, library):
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc.text)]
         expected.append((doc.doc_id, len(ids), *digests))
     assert_rows(queries.bpe_round_trip(spark, small.path), expected)
+
+
+def test_a_space_before_any_white_space_is_split_as_in_the_whole_text(vocabulary, library):
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    texts = [f"a {space}b  {space}{space} c {space} 's  €{space} {space}" for space in spaces] + ["", " ", " a", "a "]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert vocabulary.encode(pa.array([""])).to_pylist() == [[]]
+
+
+def test_another_pattern_may_merge_across_spaces():
+    ranks = {bytes([value]): value for value in range(256)} | {b"a ": 256, b"a b": 257}
+    assert bpe.Vocabulary.of(ranks, r"[^.]+|\.").encode(pa.array(["a bc."])).to_pylist() == [[257, ord("c"), ord(".")]]
