@@ -10,7 +10,7 @@ from ledgercast.operators import features
 from ledgercast.operators.cashflow import MODES
 from ledgercast.operators.encoding import Scaler, Vocabulary
 from ledgercast.operators.features import View
-from ledgercast.plans.history import currency_table, enriched_history, scaled_table
+from ledgercast.plans.history import currency_table, enriched_history, scaled_activity, scaled_table
 from ledgercast.plans.preparation import store_base_dataset
 from tests import samples
 from tests.compare import assert_rows, by_key
@@ -66,8 +66,8 @@ def test_features_follow_the_months_across_a_new_year(spark, tmp_path, ledger):
 
 
 def test_modes_built_together_equal_modes_built_alone(odd):
-    history = enriched_history(odd)
-    together = features.scaled_features(history, Scaler.fit(history), HISTORY, MODES)
+    activity, _ = scaled_activity(odd, MODES)
+    together = features.scaled_features(activity, Scaler.fit(enriched_history(odd)), HISTORY, MODES)
     for mode in MODES:
         assert sorted(together[mode].frame.collect()) == sorted(scaled_table(odd, mode).frame.collect())
 
