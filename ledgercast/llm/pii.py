@@ -39,7 +39,7 @@ class Detector:
         third, each kind gets the threshold of least cost, where a false redaction costs ``false_cost`` misses.
         """
         text, own = F.col("text"), F.col("candidate")
-        found = annotated.select(whole_text().alias("text"), "spans")
+        found = store(annotated.select(whole_text().alias("text"), "spans"), "pii-annotated")
         found = found.withColumn("candidate", F.explode(describe(text, propose(text)))).where(~own.certain)
         is_true = F.exists("spans", lambda s: (s.kind == own.kind) & (s.start <= own.start) & (own.end <= s.end))
         label = is_true.eqNullSafe(True).cast("int").alias("label")
@@ -58,13 +58,16 @@ class Detector:
         return cls(trees, _calibrate(held_out, false_cost))
 
     def margin(self, features: Column) -> Column:
-        def walk(tree: Tree) -> Column:
+        """The sum of the trees. As SQL text they reach the JVM in one call, instead of several for every node."""
+
+        def walk(tree: Tree) -> str:
             if isinstance(tree, float):
-                return F.lit(tree)
+                return f"{tree}D"
             feature, limit, low, high = tree
-            return F.when(features[feature] <= limit, walk(low)).otherwise(walk(high))
+            return f"if(features[{feature}] <= {limit}D, {walk(low)}, {walk(high)})"
 
-        return sum(map(walk, self.trees), F.lit(0.0))
+        total = " + ".join(["0D", *map(walk, self.trees)])
+        return F.call_function("transform", F.array(features), F.expr(f"features -> {total}"))[0]
 
     def spans(self, text: Column) -> Column:
         """``kind``, ``start``, ``end`` and ``certain`` of a text's personal data, in the order of their starts.
