@@ -42,9 +42,13 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows: a small one is broadcast in joins, a large one is shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def broadcast_if_small(stored: DataFrame, lists: str | None = None) -> DataFrame:
+    """Count a stored table of narrow rows: a small one is broadcast in joins, a large one is shuffled.
+
+    If it has a column of ``lists``, each of their items counts as a row.
+    """
+    counted = stored.select(F.explode_outer(lists)) if lists else stored
+    return F.broadcast(stored) if counted.count() <= BROADCAST_ROWS else stored
 
 
 def unused_name() -> str:

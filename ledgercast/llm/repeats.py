@@ -55,7 +55,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     by_anchor = _first_of_equal(pieces.repartition("anchor")).sortWithinPartitions("anchor")
     fresh = by_anchor.mapInArrow(partial(_fresh_ranges, length=min_bytes, keep_first=keep_first), _RANGE)
 
-    marked = attach(docs, store(_removed_ranges(sent.union(fresh), min_bytes), "removed-ranges"), keys)
+    removed = store(_removed_ranges(sent.union(fresh), min_bytes), "removed-ranges")
+    marked = attach(docs, broadcast_if_small(removed, lists="removed"), keys)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     return marked.withColumn("kept", _without(text, F.col("removed")))
 
