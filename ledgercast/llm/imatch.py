@@ -7,7 +7,9 @@ the hashes of the subsets that hold an edited term. Everything here is built-in
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from ledgercast.llm.frames import broadcast_if_small, identity, store, unused_na
 SUBSET_SHARES = (2 / 3,) * 4 + (1 / 8,) * 4 + (1 / 32,) * 8 + (1 / 128,) * 16 + (1 / 512,) * 16
 
 _PRIME = 2**31 - 1
+_GROUP_SIZE = 8
+
+# Whether the term with a given code belongs to a subset.
+Subset = Callable[[Column], Column]
 
 
 def _terms() -> Column:
@@ -39,27 +45,36 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] =
     A subset with none of the text's terms gives null. A text without any lexicon term, such as a null or empty one,
     is hashed whole instead, so it matches only its copies. Null and repeated ids make no difference.
     """
-    text, keys = unused_name(), identity(whole_text())
-    others = F.struct(docs.colRegex("`(?!text$).*`")).alias("row")
-    terms = docs.select(others, *[key.alias(name) for name, key in keys.items()], F.posexplode_outer(_terms()).alias("place", text))
-    coded = lexicon.withColumn("code", F.pmod("term", F.lit(_PRIME)).cast("int"))
+    draw = random.Random(seed)
+    subsets = [_random_subset(draw, share) for share in shares]
+    groups = [subsets[first : first + _GROUP_SIZE] for first in range(0, len(subsets), _GROUP_SIZE)]
+    flags = [1 << 31 + number % 32 for number in range(len(groups))]
+
+    # The upper half of a term's code flags the groups that need it, so small subsets need not look at every term.
+    code = F.pmod("term", F.lit(_PRIME))
+    needed = [F.when(reduce(or_, [holds(code) for holds in group]), flag).otherwise(0) for group, flag in zip(groups, flags)]
+    coded = broadcast_if_small(lexicon).withColumn("code", reduce(lambda bits, flag: bits.bitwiseOR(flag), needed, code))
+
+    # Whatever is selected beside an explode is computed once per term, so the text is hashed a step earlier.
+    keys, others = identity(whole_text()), F.struct(docs.colRegex("`(?!text$).*`")).alias("row")
+    keyed = docs.select(others, *[key.alias(name) for name, key in keys.items()], _terms().alias("words"))
+    terms = keyed.select("row", *keys, F.posexplode_outer("words").alias("place", "word"))
     is_first = F.coalesce("place", F.lit(0)) == 0
 
     # The other columns travel with a row's first term only. Terms are gathered before the shuffle.
-    known = terms.withColumn("term", F.xxhash64(text)).join(broadcast_if_small(coded), "term", "left")
+    known = terms.withColumn("term", F.xxhash64("word")).join(coded, "term", "left")
     known = known.where(is_first | F.isnotnull("code")).select(*keys, "code", F.when(is_first, F.col("row")).alias("row"))
     gathered = known.groupBy(*keys).agg(F.collect_set("code").alias("codes"), F.collect_list("row").alias("rows"))
 
-    draw = random.Random(seed)
-
-    def of_subset(codes: Column, share: float) -> Column:
-        factor, shift = F.lit(draw.randrange(1, _PRIME)).cast("bigint"), draw.randrange(_PRIME)
-        return let(F.filter(codes, lambda code: (code * factor + shift) % _PRIME < int(share * _PRIME)), _hash)
+    def of_group(codes: Column, group: list[Subset], flag: int) -> Column:
+        flagged = F.filter(codes, lambda code: code.bitwiseAND(flag) > 0)
+        return let(flagged, lambda few: F.array(*[let(F.filter(few, holds), _hash) for holds in group]))
 
     def hashes(codes: Column) -> Column:
-        return F.array(F.coalesce(_hash(codes), "variant"), *[of_subset(codes, share) for share in shares])
+        whole = F.array(F.coalesce(_hash(codes), "variant"))
+        return F.concat(whole, *[of_group(codes, group, flag) for group, flag in zip(groups, flags)])
 
-    name, fingerprint = unused_name(), let(F.sort_array("codes").cast("array<bigint>"), hashes)
+    name, fingerprint = unused_name(), let(F.sort_array("codes"), hashes)
     rows = gathered.select("rows", fingerprint.alias(name)).select(F.inline("rows"), name)
     return rows.withColumn("fingerprint", F.col(name)).drop(name)
 
@@ -75,5 +90,10 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda value: F.lower(F.hex(value))), ":", "")
 
 
+def _random_subset(draw: random.Random, share: float) -> Subset:
+    factor, shift = draw.randrange(1, _PRIME), draw.randrange(_PRIME)
+    return lambda code: (code.bitwiseAND(_PRIME) * factor + shift) % _PRIME < int(share * _PRIME)
+
+
 def _hash(codes: Column) -> Column:
     return F.when(F.size(codes) > 0, F.xxhash64(codes))
