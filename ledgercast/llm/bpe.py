@@ -8,20 +8,17 @@ come from a hash table. There is no shuffle, and the vocabulary is the only thin
 import base64
 import os
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.batches import GOLDEN, Ragged, chunks, map_texts, offsets_of, ranges
+from ledgercast.llm.pieces import SPLIT_PATTERN, split
 from ledgercast.models.shards import ship_package
 
-# The split pattern that belongs to the 50k byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # Both the padding of a row and the rank of a pair that cannot merge.
@@ -119,11 +116,10 @@ class Vocabulary:
         return cls.of({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        splitter = regex.compile(self.pattern)
-        by_text = [splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(by_text)), pa.string()).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[offsets_of([len(found) for found in by_text])]).to_lists()
+        found, offsets = split(texts, self.pattern)
+        pieces = found.dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy())
+        return Ragged(ids.values, ids.offsets[offsets]).to_lists()
 
     def decode(self, lists: pa.Array) -> pa.BinaryArray:
         ids = Ragged.of_lists(lists)
