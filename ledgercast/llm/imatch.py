@@ -3,6 +3,9 @@
 The lexicon is the terms that are neither too common nor too rare in the corpus. A fingerprint hashes a document's
 sorted distinct lexicon terms, and then those in each of several random subsets of the lexicon. An edit changes only
 the hashes of the subsets that hold an edited term. Everything here is built-in functions.
+
+All other terms form a secondary lexicon, for texts of which the first knows too little. A large group of near copies
+needs it, because the group itself makes all its terms common.
 """
 
 import math
@@ -23,6 +26,8 @@ SUBSET_SHARES = (2 / 3,) * 4 + (1 / 8,) * 4 + (1 / 32,) * 8 + (1 / 128,) * 16 +
 
 _PRIME = 2**31 - 1
 _GROUP_SIZE = 8
+# A text uses all its secondary terms if the lexicon holds at most the first share of its terms, and none from the second.
+_SPARSE, _COVERED = 1 / 4, 1 / 2
 
 # Whether the term with a given code belongs to a subset.
 Subset = Callable[[Column], Column]
@@ -34,15 +39,21 @@ def _terms() -> Column:
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(2000)) -> DataFrame:
-    """The hash, as ``term``, of each term whose ``log(rows / rows with the term)`` lies in the band."""
-    counts = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
-    return store(counts.where(F.log(docs.count() / F.col("count")).between(min_idf, max_idf)).select("term"), "lexicon")
+    """The hash, as ``term``, of each term whose ``log(texts / texts with the term)`` lies in the band.
+
+    Copies of a text count once.
+    """
+    texts = docs.select(whole_text().alias("text"))
+    n_texts = texts.select(F.xxhash64("text")).distinct().count()
+    counts = texts.distinct().select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
+    return store(counts.where(F.log(n_texts / F.col("count")).between(min_idf, max_idf)).select("term"), "lexicon")
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = SUBSET_SHARES, seed: int = 0) -> DataFrame:
     """Each row with ``fingerprint`` in place of ``text``: a hash for the whole lexicon, then one for each subset.
 
-    A subset with none of the text's terms gives null. A text without any lexicon term, such as a null or empty one,
+    A text with less than half of its terms in the lexicon also draws on its other terms.
+    A subset with none of the text's terms gives null. A text without any term at all, such as a null or empty one,
     is hashed whole instead, so it matches only its copies. Null and repeated ids make no difference.
     """
     draw = random.Random(seed)
@@ -63,8 +74,13 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] =
 
     # The other columns travel with a row's first term only. Terms are gathered before the shuffle.
     known = terms.withColumn("term", F.xxhash64("word")).join(coded, "term", "left")
-    known = known.where(is_first | F.isnotnull("code")).select(*keys, "code", F.when(is_first, F.col("row")).alias("row"))
-    gathered = known.groupBy(*keys).agg(F.collect_set("code").alias("codes"), F.collect_list("row").alias("rows"))
+    spare = F.when(F.isnull("code") & F.isnotnull("word"), code.cast("int"))
+    known = known.select(*keys, "code", spare.alias("spare"), F.when(is_first, F.col("row")).alias("row"))
+    gathered = known.groupBy(*keys).agg(
+        F.collect_set("code").alias("codes"), F.collect_set("spare").alias("spares"), F.collect_list("row").alias("rows")
+    )
+    admitted = _secondary(F.size("codes"), F.col("spares"))
+    secondary = F.transform(admitted, lambda code: code.cast("bigint").bitwiseOR(reduce(or_, flags, 0)))
 
     def of_group(codes: Column, group: list[Subset], flag: int) -> Column:
         flagged = F.filter(codes, lambda code: code.bitwiseAND(flag) > 0)
@@ -74,7 +90,7 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] =
         whole = F.array(F.coalesce(_hash(codes), "variant"))
         return F.concat(whole, *[of_group(codes, group, flag) for group, flag in zip(groups, flags)])
 
-    name, fingerprint = unused_name(), let(F.sort_array("codes"), hashes)
+    name, fingerprint = unused_name(), let(F.sort_array(F.concat("codes", secondary)), hashes)
     rows = gathered.select("rows", fingerprint.alias(name)).select(F.inline("rows"), name)
     return rows.withColumn("fingerprint", F.col(name)).drop(name)
 
@@ -90,6 +106,15 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda value: F.lower(F.hex(value))), ":", "")
 
 
+def _secondary(n_known: Column, spares: Column) -> Column:
+    """Of the codes of a text's terms outside the lexicon, those that it uses.
+
+    Their share changes gradually, as a sharp limit would part near copies that lie on either side of it.
+    """
+    share = (_COVERED - n_known / (n_known + F.size(spares))) / (_COVERED - _SPARSE)
+    return F.filter(spares, lambda code: code < share * _PRIME)
+
+
 def _random_subset(draw: random.Random, share: float) -> Subset:
     factor, shift = draw.randrange(1, _PRIME), draw.randrange(_PRIME)
     return lambda code: (code.bitwiseAND(_PRIME) * factor + shift) % _PRIME < int(share * _PRIME)

@@ -1,15 +1,16 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.llm import imatch
-from tests.compare import by_key
+from tests.compare import assert_rows, by_key
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
 
 
 def test_only_the_set_of_lexicon_terms_matters(spark):
-    texts = ["the cat dog once", "Dog, the CAT cat twice", "the cat bird", "the bird", "the end", "the close", "the end"]
+    texts = ["the cat dog once", "Dog, the CAT cat twice", "the cat bird", "the bird", "the end", "the close", "The end"]
     docs = documents(spark, texts)
     lexicon = imatch.build_lexicon(docs, math.log(7 / 3.5), math.log(7 / 1.5))
     assert lexicon.count() == len(["cat", "dog", "bird", "end"])
@@ -28,6 +29,37 @@ def test_likeness_falls_with_the_number_of_edits(spark):
     assert mean[0] == 1 and 1 > mean[6] > 0.6 > mean[150] > 0.1 and mean[300] < 0.03
 
 
+def _likeness_to_first(docs, lexicon) -> list[float]:
+    prints = imatch.fingerprints(docs, lexicon).orderBy("doc_id").collect()
+    pairs = [(row.doc_id, row.fingerprint, prints[0].fingerprint) for row in prints]
+    pairs = table(docs.sparkSession, pairs, "doc_id bigint, own array<bigint>, first array<bigint>").orderBy("doc_id")
+    return [row[0] for row in pairs.select(imatch.likeness(F.col("own"), F.col("first"))).collect()]
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    texts = [prose(seed, 100) for seed in range(20)]
+    assert_rows(imatch.build_lexicon(documents(spark, texts + texts[:1] * 10)), imatch.build_lexicon(documents(spark, texts)).collect())
+
+
+@pytest.mark.parametrize("n_exact", [28, 1])
+def test_near_copies_match_in_a_group_with_a_third_of_the_rows(spark, n_exact):
+    text = prose(100, 300)
+    group = [text] * n_exact + [edited(text, seed, 1) for seed in range(30 - n_exact)]
+    half = " ".join(text.split()[:150]) + " " + prose(101, 150)
+    docs = documents(spark, [*group, half, *[prose(seed, 300) for seed in range(59)]])
+    found = _likeness_to_first(docs, imatch.build_lexicon(docs))
+    assert min(found[:30]) > 0.7 > found[30] > 0.05 > sum(found[31:]) / 59
+
+
+def test_likeness_has_no_step_where_the_lexicon_takes_over(spark):
+    known, unknown = ([f"{kind}{number}" for number in range(240)] for kind in ("known", "unknown"))
+    lexicon = imatch.build_lexicon(documents(spark, known))
+    docs = documents(spark, [" ".join(unknown[:200] + known[:n]) for n in range(240)])
+    prints = imatch.fingerprints(docs, lexicon)
+    pairs = prints.join(prints.selectExpr("doc_id + 1 AS doc_id", "fingerprint AS shorter"), "doc_id")
+    assert pairs.agg(F.min(imatch.likeness(F.col("fingerprint"), F.col("shorter")))).first()[0] > 0.5
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, prose(1, 200_000), "twice", "twice"]
     rows = [(None if number % 2 else 1, text, text, "old", "x") for number, text in enumerate([*texts, *texts])]
