@@ -4,7 +4,7 @@ The lexicon is the terms that are neither too common nor too rare in the corpus.
 sorted distinct lexicon terms, and then those in each of several random subsets of the lexicon. An edit changes only
 the hashes of the subsets that hold an edited term. Everything here is built-in functions.
 
-All other terms form a secondary lexicon, for texts of which the first knows too little. A large group of near copies
+The terms outside that band form a secondary lexicon, for texts with too few inside it. A large group of near copies
 needs it, because the group itself makes all its terms common.
 """
 
@@ -26,8 +26,10 @@ SUBSET_SHARES = (2 / 3,) * 4 + (1 / 8,) * 4 + (1 / 32,) * 8 + (1 / 128,) * 16 +
 
 _PRIME = 2**31 - 1
 _GROUP_SIZE = 8
-# A text uses all its secondary terms if the lexicon holds at most the first share of its terms, and none from the second.
-_SPARSE, _COVERED = 1 / 4, 1 / 2
+
+# A text uses all its terms of a kind while its better ones make up at most the first share, and none from the second on.
+# Rare terms come last, as they are often mere misspellings.
+_COMMON_LIMITS, _RARE_LIMITS = (1 / 4, 1 / 2), (1 / 8, 1 / 4)
 
 # Whether the term with a given code belongs to a subset.
 Subset = Callable[[Column], Column]
@@ -39,20 +41,21 @@ def _terms() -> Column:
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(2000)) -> DataFrame:
-    """The hash, as ``term``, of each term whose ``log(texts / texts with the term)`` lies in the band.
+    """The hash, as ``term``, of each term whose ``log(texts / texts with the term)`` lies in the band or below.
 
-    Copies of a text count once.
+    Those below it are marked ``common``. Copies of a text count once.
     """
     texts = docs.select(whole_text().alias("text"))
     n_texts = texts.select(F.xxhash64("text")).distinct().count()
     counts = texts.distinct().select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
-    return store(counts.where(F.log(n_texts / F.col("count")).between(min_idf, max_idf)).select("term"), "lexicon")
+    idf = F.log(n_texts / F.col("count"))
+    return store(counts.where(idf <= max_idf).select("term", (idf < min_idf).alias("common")), "lexicon")
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] = SUBSET_SHARES, seed: int = 0) -> DataFrame:
     """Each row with ``fingerprint`` in place of ``text``: a hash for the whole lexicon, then one for each subset.
 
-    A text with less than half of its terms in the lexicon also draws on its other terms.
+    A text with more common terms than terms in the band also draws on those, and one of nearly only rare terms on these.
     A subset with none of the text's terms gives null. A text without any term at all, such as a null or empty one,
     is hashed whole instead, so it matches only its copies. Null and repeated ids make no difference.
     """
@@ -74,13 +77,18 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, shares: Sequence[float] =
 
     # The other columns travel with a row's first term only. Terms are gathered before the shuffle.
     known = terms.withColumn("term", F.xxhash64("word")).join(coded, "term", "left")
-    spare = F.when(F.isnull("code") & F.isnotnull("word"), code.cast("int"))
-    known = known.select(*keys, "code", spare.alias("spare"), F.when(is_first, F.col("row")).alias("row"))
+    any_code = F.when(F.isnotnull("word"), F.coalesce("code", code)).alias("code")
+    known = known.select(*keys, any_code, "common", F.when(is_first, F.col("row")).alias("row"))
+    short = F.col("code").bitwiseAND(_PRIME).cast("int")
     gathered = known.groupBy(*keys).agg(
-        F.collect_set("code").alias("codes"), F.collect_set("spare").alias("spares"), F.collect_list("row").alias("rows")
+        F.collect_set(F.when(~F.col("common"), F.col("code"))).alias("codes"),
+        F.collect_set(F.when(F.col("common"), short)).alias("common"),
+        F.collect_set(F.when(F.isnull("common"), short)).alias("rare"),
+        F.collect_list("row").alias("rows"),
     )
-    admitted = _secondary(F.size("codes"), F.col("spares"))
-    secondary = F.transform(admitted, lambda code: code.cast("bigint").bitwiseOR(reduce(or_, flags, 0)))
+    common = _admitted(F.col("common"), F.size("codes"), *_COMMON_LIMITS)
+    rare = _admitted(F.col("rare"), F.size("codes") + F.size("common"), *_RARE_LIMITS)
+    secondary = F.transform(F.concat(common, rare), lambda code: code.cast("bigint").bitwiseOR(reduce(or_, flags, 0)))
 
     def of_group(codes: Column, group: list[Subset], flag: int) -> Column:
         flagged = F.filter(codes, lambda code: code.bitwiseAND(flag) > 0)
@@ -106,13 +114,13 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda value: F.lower(F.hex(value))), ":", "")
 
 
-def _secondary(n_known: Column, spares: Column) -> Column:
-    """Of the codes of a text's terms outside the lexicon, those that it uses.
+def _admitted(codes: Column, n_better: Column, sparse: float, enough: float) -> Column:
+    """Of some codes outside the band, those that a text uses beside its ``n_better`` more telling terms.
 
     Their share changes gradually, as a sharp limit would part near copies that lie on either side of it.
     """
-    share = (_COVERED - n_known / (n_known + F.size(spares))) / (_COVERED - _SPARSE)
-    return F.filter(spares, lambda code: code < share * _PRIME)
+    share = (enough - n_better / (n_better + F.size(codes))) / (enough - sparse)
+    return F.filter(codes, lambda code: code < share * _PRIME)
 
 
 def _random_subset(draw: random.Random, share: float) -> Subset:

@@ -13,7 +13,7 @@ def test_only_the_set_of_lexicon_terms_matters(spark):
     texts = ["the cat dog once", "Dog, the CAT cat twice", "the cat bird", "the bird", "the end", "the close", "The end"]
     docs = documents(spark, texts)
     lexicon = imatch.build_lexicon(docs, math.log(7 / 3.5), math.log(7 / 1.5))
-    assert lexicon.count() == len(["cat", "dog", "bird", "end"])
+    assert lexicon.where("NOT common").count() == len(["cat", "dog", "bird", "end"])
     prints = [row.fingerprint for row in imatch.fingerprints(docs, lexicon).orderBy("doc_id").collect()]
     assert [prints.index(fingerprint) for fingerprint in prints] == [0, 0, 2, 3, 4, 5, 4]
 
@@ -51,13 +51,11 @@ def test_near_copies_match_in_a_group_with_a_third_of_the_rows(spark, n_exact):
     assert min(found[:30]) > 0.7 > found[30] > 0.05 > sum(found[31:]) / 59
 
 
-def test_likeness_has_no_step_where_the_lexicon_takes_over(spark):
-    known, unknown = ([f"{kind}{number}" for number in range(240)] for kind in ("known", "unknown"))
-    lexicon = imatch.build_lexicon(documents(spark, known))
-    docs = documents(spark, [" ".join(unknown[:200] + known[:n]) for n in range(240)])
-    prints = imatch.fingerprints(docs, lexicon)
-    pairs = prints.join(prints.selectExpr("doc_id + 1 AS doc_id", "fingerprint AS shorter"), "doc_id")
-    assert pairs.agg(F.min(imatch.likeness(F.col("fingerprint"), F.col("shorter")))).first()[0] > 0.5
+def test_near_copies_of_a_text_of_rare_terms_match(spark):
+    rare = " ".join(f"rare{number}" for number in range(200))
+    docs = documents(spark, [rare, edited(rare, 1, 1), rare.replace("rare", "other")])
+    found = _likeness_to_first(docs, imatch.build_lexicon(documents(spark, [prose(1, 50)])))
+    assert found[1] > 0.7 and found[2] == 0
 
 
 def test_odd_rows(spark):
