@@ -20,7 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group with a similarity of 80%. Texts without words stay; rows without an id go."""
+    """Keep the first of each group with a similarity of 80%. Texts without words stay. Ids may be null or repeated."""
     return near_duplicates.drop_near_duplicates(docs)
 
 

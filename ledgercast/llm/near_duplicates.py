@@ -17,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm import superminhash
+from ledgercast.llm.arrays import record
 from ledgercast.llm.batches import CHUNK_BYTES, Ragged, map_texts, records, whole_groups
 from ledgercast.llm.components import EDGES, connected_components, union_find
-from ledgercast.llm.frames import attach, broadcast_if_small, store, unused_name, whole_text, with_fields
+from ledgercast.llm.frames import attach, broadcast_if_small, identity, store, unused_name, whole_text, with_fields
 
 # In blocks a document counts once for every so many shingles, so that long ones cannot fill a task's memory.
 _SHINGLES_PER_PLACE = 1024
@@ -79,38 +80,39 @@ class Similarity:
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per ``doc_id`` with ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    Null, empty and blank texts have no shingles and are linked with nothing. Rows that share an id are one
-    document, whose text is the one with the smallest hash. Rows without an id cannot be named and are left out.
+    Null, empty and blank texts have no shingles and are linked with nothing. Rows with null or repeated ids are
+    compared like any other, so several groups may have the same ``component_id``. One row of each group is kept:
+    null ids come last, and of rows that share an id the text with the smallest hash comes first.
     """
-    return _groups(docs, similarity).selectExpr("id AS doc_id", "n_shingles", "component_id", "id = component_id AS kept")
+    return _groups(docs, similarity).drop("key")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that :func:`group_near_duplicates` keeps, each once, with all their columns."""
+    """The rows that :func:`group_near_duplicates` keeps, with all their columns."""
     is_repeated = unused_name()
-    winners = _groups(docs, similarity).where("id = component_id").select("id", "variant")
-    repeats = docs.groupBy(F.col("doc_id").alias("id")).agg((F.count("*") > 1).alias(is_repeated))
-    winners = store(winners.join(repeats, "id"), "kept-ids")
+    has_copies = (F.count_if(F.col("n_shingles") > 0) > 1).alias(is_repeated)
+    winners = _groups(docs, similarity).groupBy("key").agg(F.max("kept").alias("kept"), has_copies)
+    winners = store(winners.where("kept").drop("kept"), "kept-ids")
 
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return attach(docs, broadcast_if_small(ids), _keys(), "inner").drop(is_repeated)
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return attach(docs, broadcast_if_small(keys), {"key": _key()}, "inner").drop(is_repeated)
 
-    once, repeated = winners.where(~F.col(is_repeated)), winners.where(F.col(is_repeated))
-    return rows_of(once) if repeated.isEmpty() else rows_of(once).union(rows_of(repeated).dropDuplicates(["doc_id"]))
+    once, repeated = rows_of(winners.where(~F.col(is_repeated))), winners.where(F.col(is_repeated))
+    return once if repeated.isEmpty() else once.union(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def _keys() -> dict[str, Column]:
-    return {"id": F.col("doc_id").cast("bigint"), "variant": F.xxhash64(whole_text())}
+def _key() -> Column:
+    return record(**identity(whole_text()))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select(*[key.alias(name) for name, key in _keys().items()], "text").where("id IS NOT NULL")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _key().alias("key"), "text")
     nodes = _nodes(texts, similarity)
     members = _bucket_members(nodes)
-    wanted = store(members.select("id", "variant").distinct(), "candidate-ids")
-    texts = texts.join(broadcast_if_small(wanted), ["id", "variant"], "left_semi")
+    wanted = store(nodes.join(members.select("id").distinct(), "id").select("id", "key"), "candidate-ids")
+    texts = texts.join(broadcast_if_small(wanted), "key")
     texts = store(texts.select("id", "text").distinct(), "candidate-texts")
 
     spokes = members.where("id != hub")
@@ -121,25 +123,29 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         further = store(_links(_block_tiles(store(hopeful, "hopeful"), similarity), texts, similarity), "links")
         if not further.isEmpty():
             forest = connected_components(forest.union(further))
-    return _with_root(nodes, "node", forest).select("id", "variant", "n_shingles", F.col("component").alias("component_id"))
+
+    placed = store(_with_root(nodes, "node", forest).select("id", "doc_id", "key", "n_shingles", "component"), "components")
+    leaders = store(placed.groupBy("component").agg(F.min(F.struct("key", "id", "doc_id")).alias("leader")), "leaders")
+    verdict = ["leader.doc_id AS component_id", "id = leader.id AS kept"]
+    return placed.join(leaders, "component").selectExpr("key", "doc_id", "n_shingles", *verdict)
 
 
 def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with its ``node``, the first that has the same set. Only that one keeps its ``bands``."""
+    """Each row with an ``id`` of its own and its ``node``, the first with the same set, which alone keeps ``bands``."""
     signature = map_texts(texts, similarity.sign, "n_shingles bigint, digest binary, bands array<bigint>", 1 << 18)
-    place = F.row_number().over(Window.partitionBy("id").orderBy("variant"))
-    signed = with_fields(texts, signature).drop("text").withColumn("place", place).where("place = 1")
+    # The numbers depend on the partitioning, so they are stored before anything relies on them.
+    signed = with_fields(texts, signature).drop("text").withColumn("id", F.monotonically_increasing_id())
     signed = store(signed, "signatures")
     # Stored aggregates are plain sides of their joins, so Spark can split the partition of a large group.
     firsts = store(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first")), "first-copies")
-    own = ["id", "variant", "n_shingles", "coalesce(first, id) AS node", "if(first = id, bands, NULL) AS bands"]
+    own = ["id", "doc_id", "key", "n_shingles", "coalesce(first, id) AS node", "if(first = id, bands, NULL) AS bands"]
     return store(signed.join(firsts, "digest", "left").selectExpr(*own), "nodes")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """One row per node and bucket that it shares with another."""
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("weight")
-    entries = nodes.select("id", "variant", weight, F.explode("bands").alias("bucket"))
+    entries = nodes.select("id", weight, F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.sum("weight").alias("load"), F.count("*").alias("n"))
     return store(entries.join(store(buckets.where("n > 1").drop("n"), "buckets"), "bucket"), "bucket-members")
 

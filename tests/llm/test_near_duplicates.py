@@ -78,6 +78,16 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), [(*row, "a", "b") for row in [(1, one), (3, two), (4, None), (5, None)]])
 
 
+def test_rows_with_null_or_repeated_ids_go_only_as_near_duplicates(spark):
+    words = [f"w{number}" for number in range(120)]
+    # The ends are linked only through the middle.
+    start, middle, end = (" ".join(words[at : at + 100]) for at in (0, 7, 14))
+    stay = [(1, prose(1, 100)), (1, prose(2, 100)), (None, prose(3, 100)), (None, prose(4, 100)), (2, start)]
+    blank = [(None, ""), (None, None)]
+    go = [*stay[:4], (None, middle), (3, end)]
+    assert_rows(drop_near_duplicates(table(spark, go + stay + blank)), stay + blank)
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

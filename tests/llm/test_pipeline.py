@@ -44,8 +44,8 @@ def test_junk_goes_and_clean_documents_stay(after):
 
 
 def test_one_document_of_each_group_stays(after):
-    expected = _ids(after["quality_classifier"]) - {None, *COPIES}
-    assert sorted(row.doc_id for row in after["near_duplicates"]) == sorted(expected)
+    expected = _ids(after["quality_classifier"]) - COPIES.keys()
+    assert Counter(row.doc_id for row in after["near_duplicates"]) == Counter(expected)
 
 
 def test_only_personal_data_is_rewritten(after):
