@@ -4,6 +4,7 @@ The texts are read once. Fitting, calibrating and judging use only the stored st
 """
 
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from ledgercast.models.shards import as_matrix
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines")
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _IS_MARK = np.array([0x20 < b < 0x80 and not (chr(b).isalpha() or chr(b) in ".,") for b in range(256)])
@@ -46,8 +47,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the :data:`STATISTICS` of each text, all 0 for a null or empty one.
 
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier one,
-    ``n_repeat_words`` the words in five-word windows that occur twice, ``n_upper`` the letters A to Z, and
-    ``n_marks`` the ASCII digits and punctuation other than full stops and commas.
+    ``n_repeat_words`` the words in five-word windows that occur twice, ``n_upper`` the letters A to Z,
+    ``n_marks`` the ASCII digits and punctuation other than full stops and commas, and ``n_lines`` the lines with a word.
     """
     return with_fields(docs, map_texts(docs, _statistics, ", ".join(f"{name} bigint" for name in STATISTICS)))
 
@@ -58,6 +59,9 @@ def judge(docs: DataFrame, labels: DataFrame, is_good: Column, rules: Rules = Ru
     A document is kept if it meets the fixed limits and its score stays within the threshold that makes the fewest
     mistakes on all labelled documents. Null and empty texts are too short. Null labels are ignored, rows with null
     or repeated ids are judged like any other, and equal texts get the same verdict.
+
+    Repetition within the fixed limit is a fault in some corpora and ordinary in others. So a second forest also sees
+    the shares of duplicate lines and repeated words, and it judges if it makes fewer mistakes on the labels.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = with_statistics(docs.select("doc_id", "text")).drop("text")
@@ -65,11 +69,18 @@ def judge(docs: DataFrame, labels: DataFrame, is_good: Column, rules: Rules = Ru
     measured = store(measured, "rule-statistics")
 
     eligible = measured.where("NOT base_failed")
-    anomaly = _anomaly_score(eligible, rules)
-    step = F.floor(anomaly * _SCORE_STEPS).alias("step")
-    counts = eligible.join(one_label_each(labels, is_good), "doc_id").select(step, "label").groupBy("step")
-    counts = counts.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0))
-    threshold = calibrate(sorted(counts.collect()), rules.default_threshold)
+    labelled = eligible.join(one_label_each(labels, is_good), "doc_id")
+
+    def fitted(features: list[Column]) -> tuple[int, Column, float]:
+        anomaly = _anomaly_score(eligible, features, rules)
+        counts = labelled.select(F.floor(anomaly * _SCORE_STEPS).alias("step"), "label").groupBy("step")
+        counts = sorted(counts.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") <= 0)).collect())
+        threshold = calibrate(counts, rules.default_threshold)
+        return sum(bad if (step + 0.5) / _SCORE_STEPS < threshold else good for step, good, bad in counts), anomaly, threshold
+
+    characters = [_rate("word_chars", "n_words"), *[_rate(name, "word_chars") for name in ("n_symbols", "n_upper", "n_marks")]]
+    repetition = [_rate("n_dup_lines", "n_lines"), _rate("n_repeat_words", "n_words")]
+    _, anomaly, threshold = min(fitted(characters), fitted(characters + repetition), key=itemgetter(0))
 
     kept = ~F.col("base_failed") & (F.col("anomaly") < threshold)
     return measured.withColumn("anomaly", anomaly).select(*measured.columns, kept.alias("kept"), "anomaly")
@@ -88,14 +99,17 @@ def calibrate(counts: list[tuple[int, int, int]], default: float) -> float:
     return float(steps[last_kept] + 1 + np.append(steps, _SCORE_STEPS)[last_kept + 1]) / 2 / _SCORE_STEPS
 
 
-def _anomaly_score(eligible: DataFrame, rules: Rules) -> Column:
+def _rate(part: str, whole: str) -> Column:
     """The forest sees rates, not counts, so that a long text is not unusual for its length."""
-    rates = [F.col(name) / F.greatest("word_chars", F.lit(1)) for name in ("n_symbols", "n_upper", "n_marks")]
-    point = F.array(F.col("word_chars") / F.greatest("n_words", F.lit(1)), *rates)
+    return F.col(part) / F.greatest(whole, F.lit(1))
+
+
+def _anomaly_score(eligible: DataFrame, features: list[Column], rules: Rules) -> Column:
+    point = F.array(*features)
     drawn = eligible.select(F.xxhash64(F.lit(rules.seed), "doc_id").alias("lot"), point.alias("point"))
     sample = drawn.orderBy("lot", "point").take(rules.n_trees * rules.tree_rows)
     # Copies count once, or a large group of them would make everything else look unusual.
-    points = np.unique(np.array([row.point for row in sample]).reshape(-1, len(rates) + 1), axis=0)
+    points = np.unique(np.array([row.point for row in sample]).reshape(-1, len(features)), axis=0)
     forest = IsolationForest.fit(points, rules.n_trees, rules.tree_rows, rules.seed)
 
     def scores(column: pa.Array) -> pa.Array:
@@ -107,20 +121,22 @@ def _anomaly_score(eligible: DataFrame, rules: Rules) -> Column:
 def _statistics(texts: pa.Array) -> pa.Array:
     raw, words = Ragged.of_bytes(texts), Words.of(texts).hashes()
     data = raw.values
+    n_lines, n_distinct = np.array([_count_lines(text.tobytes()) for text in raw], np.int64).reshape(-1, 2).T
     return records(
         n_words=words.lengths,
         word_chars=raw.sums((data & 0xC0 != 0x80) & ~is_space(data)),
         n_symbols=raw.sums(_IS_SYMBOL[data]),
-        n_dup_lines=np.array([_duplicate_lines(text.tobytes()) for text in raw], np.int64),
+        n_dup_lines=n_lines - n_distinct,
         n_repeat_words=words.sums(_in_repeated_windows(words)),
         n_upper=raw.sums(data - np.uint8(ord("A")) < 26),
         n_marks=raw.sums(_IS_MARK[data]),
+        n_lines=n_lines,
     )
 
 
-def _duplicate_lines(text: bytes) -> int:
+def _count_lines(text: bytes) -> tuple[int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return len(lines) - len(set(lines))
+    return len(lines), len(set(lines))
 
 
 def _in_repeated_windows(words: Ragged) -> np.ndarray:

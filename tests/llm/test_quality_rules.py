@@ -53,6 +53,17 @@ def test_odd_rows(spark):
     assert_rows(verdicts.select("doc_id", "base_failed", "kept"), [(key, not text, text in good) for key, text in rows])
 
 
+@pytest.mark.parametrize("repeated", ["\nanble\nshou" * 2, f" {prose(0, 15)}" * 2], ids=["lines", "words"])
+def test_repetition_within_the_fixed_limit_is_flagged_where_labels_call_it_bad(spark, repeated):
+    # The repetitive endings are made up for the test.
+    texts = [prose(seed, 200) + repeated * (seed >= 100) for seed in range(106)]
+    labels = table(spark, [(key, int(key < 100)) for key in range(104)], LABELS)
+    verdicts = quality_rules.judge(documents(spark, texts), labels, F.col("quality")).collect()
+    dropped = {row.doc_id for row in verdicts if not row.kept}
+    assert not any(row.base_failed for row in verdicts)
+    assert dropped >= set(range(100, 106)) and len(dropped) <= 8
+
+
 def test_no_documents(spark):
     assert quality_rules.judge(documents(spark, []), table(spark, [], LABELS), F.col("quality")).collect() == []
 
