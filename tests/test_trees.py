@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from ledgercast.models import forest as forests
 from ledgercast.models import shards
 from ledgercast.models.binning import Binning
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
@@ -196,3 +197,16 @@ def test_the_size_of_cells_changes_no_prediction_and_equal_users_get_equal_ones(
     )
     assert small.tolist() == large.tolist() and len(set(small[:1500])) == 1
     assert labels.min() <= small.min() and small.max() <= labels.max()
+
+
+def test_users_travel_to_their_cells_in_one_parcel_per_shard(spark, out, monkeypatch):
+    by_cell, rows_per_cell = forests._by_cell, []
+
+    def counting(rows, n_cells):
+        rows_per_cell.append(rows.count() / n_cells)
+        return by_cell(rows, n_cells)
+
+    monkeypatch.setattr(forests, "_by_cell", counting)
+    users = users_of(spark, *bent_signal(1000))
+    assert len(predictions_of(fit_forest(users, out, ForestSettings(n_trees=2, cell_users=600)), users)) == 1000
+    assert max(rows_per_cell) <= shards.count_shards(1000) + 1
