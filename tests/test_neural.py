@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ledgercast.models import neural
 from ledgercast.models.network import Network
 from ledgercast.models.neural import NeuralModel, NeuralSettings, fit_neural
 from tests.samples import bent_signal, predictions_of, users_of
@@ -51,3 +52,19 @@ def test_the_last_fifth_only_validates(spark, out):
     assert last.validation_mse == pytest.approx(np.mean(errors**2), rel=1e-4)
     penalty = Network(5, model.parameters).penalty()
     assert last.validation_loss == pytest.approx(np.abs(errors).mean() + penalty, rel=1e-4)
+
+
+def test_tasks_train_several_shards_and_reach_the_same_average(spark, monkeypatch):
+    users, settings = users_of(spark, *bent_signal(1000)), NeuralSettings(epochs=2, shard_users=40)
+    summarize, n_tasks = neural.summarize, []
+
+    def counting(rows, *arguments, **options):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return summarize(rows, *arguments, **options)
+
+    monkeypatch.setattr(neural, "summarize", counting)
+    together = fit_neural(users, settings)
+    assert n_tasks[0] == 12
+    monkeypatch.setattr(neural, "_TASK_SHARDS", 1)
+    assert together.parameters == pytest.approx(fit_neural(users, settings).parameters, abs=1e-5)
+    assert n_tasks[2] == 20
