@@ -87,7 +87,7 @@ def train_forecaster(tables: Tables, out: Folder, modes: Sequence[str], months:
 def forecast_totals(transactions: DataFrame, lookups: Tables, out: Folder, months: Months = HISTORY) -> DataFrame:
     """Train the three ``models``, then forecast the month after ``months`` from recomputed features.
 
-    One scan yields the vocabulary and the features for both steps. The ``forecasts`` are stored and returned.
+    One aggregation yields the vocabulary and the features for both steps. The ``forecasts`` are stored and returned.
     """
     history = enrich(usable(transactions, months), lookups.types, lookups.groups)
     past = [View(mode, months.without_last()) for mode in MODES]
