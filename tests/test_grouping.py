@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgercast.months import HISTORY
 from ledgercast.operators import grouping
 from ledgercast.operators.cashflow import MODES
+from ledgercast.operators.categories import user_profile
 from ledgercast.operators.features import forecast_features
 from ledgercast.plans.history import enriched_history, lookup_labels, scaled_activity
 
@@ -36,6 +37,7 @@ def test_a_task_sums_its_share_of_the_users_and_a_pooled_account_stays_spread(sp
             lambda tables: forecast_features(enriched_history(tables), lookup_labels(tables), "net", HISTORY).frame,
             id="forecast features",
         ),
+        pytest.param(lambda tables: user_profile(enriched_history(tables)), id="category profile"),
     ],
 )
 def test_dealing_by_user_changes_no_row(odd, monkeypatch, table_of):
