@@ -56,10 +56,9 @@ class OrdinalModel:
         grades, ranks, counts = np.unique(ratings, return_inverse=True, return_counts=True)
         if len(grades) < 2:
             return cls(np.zeros(1 << bits, np.float32), np.empty(0), grades)
-        parts = [text_features(chunk, bits) for chunk in chunks(texts)]
-        lengths = np.concatenate([slots.lengths for slots, _ in parts])
-        slots = Ragged(np.concatenate([slots.values for slots, _ in parts]), offsets_of(lengths))
-        values, n_cuts = np.concatenate([values for _, values in parts]), len(grades) - 1
+        # The features stay in chunks, so that no step needs a temporary array as large as all of them.
+        parts, n_cuts = [text_features(chunk, bits) for chunk in chunks(texts)], len(grades) - 1
+        starts = offsets_of(np.array([len(slots) for slots, _ in parts]))[1:-1]
 
         def thresholds(point: np.ndarray) -> np.ndarray:
             """The first is free and the others follow at positive steps, which keeps them ordered."""
@@ -67,13 +66,15 @@ class OrdinalModel:
 
         def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights, cuts = point[n_cuts:], np.array([-np.inf, *thresholds(point), np.inf])
-            scores = slots.sums(weights[slots.values] * values)
+            scores = np.concatenate([slots.sums(weights[slots.values] * values) for slots, values in parts])
             upper, lower = sigmoid(cuts[ranks + 1] - scores), sigmoid(cuts[ranks] - scores)
             likelihood = np.maximum(upper - lower, 1e-15)
             by_cut = np.bincount(ranks, lower * (1 - lower) / likelihood)[1:]
             by_cut -= np.bincount(ranks, upper * (1 - upper) / likelihood)[:-1]
             by_step = np.cumsum(by_cut[::-1])[::-1] * [1, *np.exp(point[1:n_cuts])]
-            by_weight = np.bincount(slots.values, np.repeat(1 - upper - lower, lengths) * values, len(weights))
+            by_weight = np.zeros(len(weights))
+            for (slots, values), by_score in zip(parts, np.split(1 - upper - lower, starts)):
+                np.add.at(by_weight, slots.values, np.repeat(by_score, slots.lengths) * values)
             loss = l2 / 2 * np.square(weights).sum() - np.log(likelihood).sum()
             return loss, np.concatenate([by_step, by_weight + l2 * weights])
 
@@ -125,7 +126,10 @@ def train(docs: DataFrame, ratings: DataFrame, grade: Column, sample: Sample = S
 
     With one grade only, every text gets it. With no ratings there is no expected grade, and nothing is rejected.
     """
-    return OrdinalModel.fit(*sample.draw(docs, ratings, grade))
+    model = OrdinalModel.fit(*sample.draw(docs, ratings, grade))
+    # Arrow would otherwise hold on to the sample's memory for the rest of the job.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def grade(docs: DataFrame, model: OrdinalModel, min_grade: int = 1, min_probability: float = 0.5) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,19 @@ def graded_text(seed: int, grade: int) -> str:
     return " ".join(word + "$$" * (draw.random() < (3 - grade) / 4) for word in prose(seed, 200).split())
 
 
+def test_fitting_needs_little_more_memory_than_the_features(monkeypatch):
+    monkeypatch.setattr(quality_grades, "chunks", partial(quality_grades.chunks, size=1 << 14))
+    texts = pa.array([graded_text(seed, seed % 4) for seed in range(400)] * 10)
+    slots, values = quality_grades.text_features(texts, bits=10)
+    tracemalloc.start()
+    try:
+        quality_grades.OrdinalModel.fit(texts, np.arange(len(texts)) % 4, bits=10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * (slots.values.nbytes + values.nbytes)
+
+
 def test_ordinal_model_learns_four_grades():
     grades = np.arange(600) % 4
     texts = pa.array([graded_text(seed, grade) for seed, grade in enumerate(grades.tolist())])
