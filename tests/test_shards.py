@@ -8,8 +8,8 @@ import pytest
 from pyspark import RDD
 
 from ledgercast.models import shards
-from ledgercast.models.boosting import BoostingSettings, fit_boosted
-from ledgercast.models.tree import LONG_COLUMN, Histogram, grow
+from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
+from ledgercast.models.tree import LONG_COLUMN, Histogram, Tree, grow
 from tests.samples import bent_signal, users_of
 
 
@@ -49,3 +49,17 @@ def test_rows_reach_the_same_leaves_whether_stored_by_row_or_by_column(depth):
     bins = np.random.default_rng(0).integers(256, size=(LONG_COLUMN, 4), dtype=np.uint8)
     tree = grow(bins, bins.sum(axis=1, dtype=np.int64), np.ones(len(bins), np.int64), depth)
     assert np.array_equal(tree.leaves(np.asfortranarray(bins)), tree.leaves(bins))
+
+
+def stump_that_takes_whole_columns_only() -> BoostedModel:
+    class Stump(Tree):
+        def _descend(self, features):
+            raise AssertionError("The values were looked up row by row.")
+
+    return BoostedModel(1.0, [Stump.of([0, -1, -1], [0.5, np.inf, np.inf], [1, 1, 2], [-1.0, 2.0])])
+
+
+def test_errors_by_round_compare_whole_columns_and_count_every_user(spark):
+    users = spark.range(120_001, numPartitions=1).selectExpr("array(double(id % 2), 7D) AS features", "0D AS label")
+    expected = 3 * np.sqrt(60_000 / 120_001)
+    assert stump_that_takes_whole_columns_only().rmse_by_round(users) == (120_001, [pytest.approx(expected)])
