@@ -63,3 +63,11 @@ def test_errors_by_round_compare_whole_columns_and_count_every_user(spark):
     users = spark.range(120_001, numPartitions=1).selectExpr("array(double(id % 2), 7D) AS features", "0D AS label")
     expected = 3 * np.sqrt(60_000 / 120_001)
     assert stump_that_takes_whole_columns_only().rmse_by_round(users) == (120_001, [pytest.approx(expected)])
+
+
+def test_predictions_compare_whole_columns_and_stay_with_their_users(spark):
+    vectors = "array(double(id % 3), 7D) AS features", "array(double(id % 7), 7D) AS later"
+    users, model = spark.range(120_001, numPartitions=1).selectExpr("id", *vectors), stump_that_takes_whole_columns_only()
+    scored = model.predict(model.predict(users), features="later", output="forecast")
+    is_right = "prediction = 3 * sign(id % 3) AND forecast = 3 * sign(id % 7)"
+    assert scored.selectExpr(f"count_if({is_right})").first()[0] == 120_001
