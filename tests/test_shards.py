@@ -1,5 +1,6 @@
 """What the passes of a fit send between tasks, and what they fetch."""
 
+import gc
 import operator
 import pickle
 
@@ -21,6 +22,13 @@ def test_summaries_are_merged_in_the_order_of_their_partitions(spark, n_partitio
     assert concluded == [(0, list(range(n_partitions))), (1, list(range(0, -n_partitions, -1)))]
 
 
+def test_workers_do_not_scan_their_modules_for_garbage_after_every_pass(spark):
+    shards.ship_package(spark)
+    scanned = spark.sparkContext.range(3, numSlices=3).map(lambda _: [any(found is np for found in gc.get_objects())])
+    assert shards.conclude_each(scanned, operator.or_, lambda _, merged: merged) == [False]
+    assert any(found is np for found in gc.get_objects())
+
+
 def test_boosting_fetches_trees_and_no_histograms(spark, monkeypatch):
     collect, sizes = RDD.collect, []
 
