@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from ledgercast.models import neural
-from ledgercast.models.network import Network
+from ledgercast.models.network import Adam, Network
 from ledgercast.models.neural import NeuralModel, NeuralSettings, fit_neural
 from tests.samples import bent_signal, predictions_of, users_of
 
@@ -28,6 +30,18 @@ def test_gradients_match_finite_differences():
             assert gradient.parts[key].flat[index] == pytest.approx((above - below) / 2e-6, abs=1e-6), key
 
 
+def test_a_first_adam_step_has_the_length_of_the_rate_and_needs_two_spare_vectors():
+    network, gradient = Network(5), Network(5)
+    gradient.vector[:] = np.random.default_rng(0).choice([-2, 3], len(gradient.vector))
+    adam = Adam(0.001, np.zeros((2, len(network.vector)), np.float32), 0)
+    tracemalloc.start()
+    adam.update(network, gradient)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert network.vector == pytest.approx(-0.001 * np.sign(gradient.vector), rel=1e-4)
+    assert peak < 2.5 * network.vector.nbytes
+
+
 @pytest.mark.parametrize("pooled_size", [1, 1e5])
 def test_the_network_learns_on_several_shards(spark, pooled_size):
     features, labels = bent_signal(2500)
