@@ -5,6 +5,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from ledgercast.models import forest as forests
 from ledgercast.models import shards
+from ledgercast.models import tree as trees
 from ledgercast.models.binning import Binning
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
 from ledgercast.models.forest import ForestSettings, bootstrap_weights, fit_forest
@@ -44,6 +45,19 @@ def test_a_tree_finds_the_best_split_at_every_node(depth, min_leaf):
     assert tree.predict(bins) == pytest.approx(greedy_fit(bins, target, weight, depth, min_leaf))
 
 
+@pytest.mark.parametrize(("largest", "min_leaf"), [(3, 1), (2**30, 1), (2**30, 5), (2**52, 1)])
+def test_small_nodes_get_the_splits_of_a_histogram_from_one_search(monkeypatch, largest, min_leaf):
+    draw, sizes = np.random.default_rng(0), np.array([200, 40, 9, 3, 2, 2, 1])
+    node = np.repeat(np.arange(len(sizes)), sizes)
+    bins, weight = draw.integers(128, size=(len(node), 12), dtype=np.uint8), draw.integers(1, 4, len(node))
+    total = weight * draw.integers(largest, size=len(node))
+    expected = trees.Histogram.of(bins, node, weight, total, len(sizes), 128).best_splits(min_leaf)
+    monkeypatch.delattr(trees, "best_splits")
+    found, is_split = trees._sorted_splits(bins.T, weight, total, sizes, min_leaf), expected.feature >= 0
+    assert is_split.any() and np.array_equal(found.feature, expected.feature)
+    assert all(np.array_equal(ours[is_split], theirs[is_split]) for ours, theirs in zip(found, expected))
+
+
 def bins_of(users, features, n_bins) -> np.ndarray:
     return Binning.fit(users.select(shards.as_floats("features")), n_bins).apply(features)
 
