@@ -1,6 +1,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgercast.models import neural
@@ -68,6 +69,25 @@ def test_the_last_fifth_only_validates(spark, out):
     assert last.validation_loss == pytest.approx(np.abs(errors).mean() + penalty, rel=1e-4)
 
 
+def test_shards_take_their_steps_together_and_learn_what_they_would_alone(monkeypatch):
+    features, labels = bent_signal(300)
+    rows = pa.record_batch({"features": list(features), "label": labels, "shard": np.repeat([0, 1, 2], [96, 70, 134])})
+    initial = Network.random(5, seed=0).vector
+    start = neural._Progress(0, initial[None], np.zeros((0, 2)), np.zeros((2, len(initial)), np.float32), 0)
+    forward, shapes = Network.forward, []
+
+    def counting(network, signal, random):
+        shapes.append(signal.shape[:-1])
+        return forward(network, signal, random)
+
+    monkeypatch.setattr(Network, "forward", counting)
+    together = neural._train_shards(start, range(2), NeuralSettings(), iter([rows]))
+    assert shapes == [(3, 32), (3, 32), (32,), (6,), (32,), (32,), (6,)] * 2
+    monkeypatch.setattr(neural, "_STACK_SHARDS", 1)
+    alone = neural._train_shards(start, range(2), NeuralSettings(), iter([rows]))
+    assert np.array_equal(together.snapshots, alone.snapshots) and np.array_equal(together.errors, alone.errors)
+
+
 def test_tasks_train_several_shards_and_reach_the_same_average(spark, monkeypatch):
     users, settings = users_of(spark, *bent_signal(1000)), NeuralSettings(epochs=2, shard_users=40)
     summarize, n_tasks = neural.summarize, []
