@@ -6,7 +6,7 @@ import pickle
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, TaskContext
 
 from ledgercast.models import shards
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
@@ -22,6 +22,14 @@ def test_summaries_are_merged_in_the_order_of_their_partitions(spark, n_partitio
     assert concluded == [(0, list(range(n_partitions))), (1, list(range(0, -n_partitions, -1)))]
 
 
+@pytest.mark.parametrize(("n_partitions", "n_merging"), [(4, 1), (12, 3)])
+def test_few_summaries_are_merged_by_few_tasks(spark, n_partitions, n_merging):
+    shards.ship_package(spark)
+    summaries = spark.sparkContext.parallelize([[1] * 6] * n_partitions, n_partitions)
+    concluded = shards.conclude_each(summaries, operator.add, lambda _, total: (TaskContext.get().partitionId(), total))
+    assert set(concluded) == {(task, n_partitions) for task in range(n_merging)}
+
+
 def test_workers_do_not_scan_their_modules_for_garbage_after_every_pass(spark):
     shards.ship_package(spark)
     scanned = spark.sparkContext.range(3, numSlices=3).map(lambda _: [any(found is np for found in gc.get_objects())])
