@@ -10,7 +10,7 @@ from pyspark import RDD, TaskContext
 
 from ledgercast.models import shards
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
-from ledgercast.models.tree import LONG_COLUMN, Histogram, Tree, grow
+from ledgercast.models.tree import LONG_COLUMN, Histogram, Tree, grow, predict_each
 from tests.samples import bent_signal, users_of
 
 
@@ -87,3 +87,37 @@ def test_predictions_compare_whole_columns_and_stay_with_their_users(spark):
     scored = model.predict(model.predict(users), features="later", output="forecast")
     is_right = "prediction = 3 * sign(id % 3) AND forecast = 3 * sign(id % 7)"
     assert scored.selectExpr(f"count_if({is_right})").first()[0] == 120_001
+
+
+@pytest.mark.parametrize("dtype", [np.uint8, np.float32])
+def test_deep_trees_compare_whole_columns_too(monkeypatch, dtype):
+    bins = np.random.default_rng(0).integers(256, size=(LONG_COLUMN + 3, 4), dtype=np.uint8)
+    tree = grow(bins, bins.sum(axis=1, dtype=np.int64), np.ones(len(bins), np.int64), depth=9)
+    expected = tree.leaves(bins)
+    monkeypatch.delattr(Tree, "_descend")
+    assert expected.max() > 255
+    assert np.array_equal(tree.leaves(np.asfortranarray(bins, dtype)), expected)
+
+
+def watched_bins() -> tuple[np.ndarray, list]:
+    """Bins stored by column, and a list that gains the threshold whenever one of their columns is compared."""
+    thresholds = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, threshold):
+            thresholds.append(threshold)
+            return np.asarray(self) > threshold
+
+    bins = np.random.default_rng(0).integers(32, size=(LONG_COLUMN, 2), dtype=np.uint8)
+    return np.asfortranarray(bins).view(Watched), thresholds
+
+
+def stump(feature: int, threshold: int) -> Tree:
+    return Tree.of([feature, -1, -1], [threshold, np.inf, np.inf], [1, 1, 2], [0.0, 1.0])
+
+
+def test_trees_that_score_the_same_rows_compare_a_common_split_once():
+    (bins, thresholds), splits = watched_bins(), [(0, 5), (1, 5), (0, 9)] * 4
+    values = list(predict_each([stump(*split) for split in splits], bins))
+    assert thresholds == [5, 5, 9]
+    assert np.array_equal(values, [bins[:, feature] > threshold for feature, threshold in splits])
