@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark import RDD, TaskContext
 
-from ledgercast.models import shards
+from ledgercast.models import boosting, shards
 from ledgercast.models.boosting import BoostedModel, BoostingSettings, fit_boosted
-from ledgercast.models.tree import LONG_COLUMN, Histogram, Tree, grow, predict_each
+from ledgercast.models.tree import LONG_COLUMN, Histogram, Sapling, Tree, grow, predict_each
 from tests.samples import bent_signal, users_of
 
 
@@ -121,3 +121,13 @@ def test_trees_that_score_the_same_rows_compare_a_common_split_once():
     values = list(predict_each([stump(*split) for split in splits], bins))
     assert thresholds == [5, 5, 9]
     assert np.array_equal(values, [bins[:, feature] > threshold for feature, threshold in splits])
+
+
+def test_finished_and_growing_trees_of_a_pass_compare_a_common_split_once_per_shard():
+    bins, thresholds = watched_bins()
+    shard = boosting._Shard(bins, [], np.zeros(len(bins)))
+    growing = [Sapling(stump(0, 5), np.array([100, 100]), n_young=2, level=1)] * 2
+    [measured] = boosting._measure([stump(0, 5)] * 3, growing, BoostingSettings(learning_rate=0.5), [shard] * 2)
+    assert thresholds == [5, 5]
+    n_above = 2 * np.count_nonzero(bins[:, 0] > 5)
+    assert [totals.tolist() for totals, _ in measured] == [[0, -3 * n_above], [0, -3.5 * n_above]]
