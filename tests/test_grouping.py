@@ -1,10 +1,12 @@
 """Large inputs are dealt by user before they are summed. Here tiny shares make a small input count as large."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.months import HISTORY
-from ledgercast.operators import grouping
+from ledgercast.operators import features, grouping
 from ledgercast.operators.cashflow import MODES
 from ledgercast.operators.categories import user_profile
 from ledgercast.operators.features import forecast_features
@@ -46,3 +48,17 @@ def test_dealing_by_user_changes_no_row(odd, monkeypatch, table_of):
     dealt = table_of(odd)
     assert sorted(dealt.collect()) == expected
     assert dealt.rdd.getNumPartitions() >= 9
+
+
+@pytest.fixture
+def dealt_activity_plan(odd, monkeypatch, capsys) -> str:
+    treat_as_large(monkeypatch, enriched_history(odd), n_tasks=9, heavy_rows=10**9)
+    monkeypatch.setattr(features, "materialize", lambda frame: frame.explain("formatted") or frame.limit(0))
+    scaled_activity(odd, MODES)
+    return capsys.readouterr().out
+
+
+def test_dealt_rows_carry_their_amount_and_date_but_nothing_derived_from_them(dealt_activity_plan):
+    [shuffled] = re.findall(r"^\(\d+\) Exchange\nInput.*", dealt_activity_plan, re.MULTILINE)
+    slots = {"transaction_type_slot", "agent_slot", "mcc_explanation_slot"}
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"user_id", "transaction_date", "direction", "amount", *slots}
