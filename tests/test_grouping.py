@@ -62,3 +62,13 @@ def test_dealt_rows_carry_their_amount_and_date_but_nothing_derived_from_them(de
     [shuffled] = re.findall(r"^\(\d+\) Exchange\nInput.*", dealt_activity_plan, re.MULTILINE)
     slots = {"transaction_type_slot", "agent_slot", "mcc_explanation_slot"}
     assert set(re.findall(r"(\w+)#", shuffled)) == {"user_id", "transaction_date", "direction", "amount", *slots}
+
+
+def test_a_well_compressed_input_gives_a_task_no_more_users(spark, out, monkeypatch):
+    user = "IF(id % 3 = 0, 'pool', string(id)) AS user_id"
+    rows = out.write("rows", spark.range(30_000, numPartitions=4).selectExpr(user))
+    treat_as_large(monkeypatch, rows, n_tasks=3, heavy_rows=1000)
+    monkeypatch.setattr(grouping, "_TASK_ROWS", 1000)
+    summed = grouping.by_user(rows, lambda own: own.groupBy("user_id", F.spark_partition_id().alias("task")).count())
+    n_users = summed.toPandas().query("user_id != 'pool'").task.value_counts()
+    assert (len(n_users), n_users.sum()) == (20, 20_000) and n_users.max() < 1200
