@@ -72,3 +72,7 @@ def test_a_well_compressed_input_gives_a_task_no_more_users(spark, out, monkeypa
     summed = grouping.by_user(rows, lambda own: own.groupBy("user_id", F.spark_partition_id().alias("task")).count())
     n_users = summed.toPandas().query("user_id != 'pool'").task.value_counts()
     assert (len(n_users), n_users.sum()) == (20, 20_000) and n_users.max() < 1200
+
+
+def test_category_counts_are_gathered_once_for_all_views(dealt_activity_plan):
+    assert dealt_activity_plan.count("partial_collect_list(") == 1
