@@ -18,7 +18,7 @@ from ledgercast.operators.encoding import Vocabulary
 from ledgercast.operators.enrichment import enrich, usable
 from ledgercast.operators.features import FeatureTable, View
 from ledgercast.operators.users import user_spine
-from ledgercast.plans.history import enriched_feed, enriched_history, lookup_labels
+from ledgercast.plans.history import enriched_history, feed_totals, lookup_labels
 from ledgercast.plans.ingestion import ingest_exports
 from ledgercast.sources.folder import Folder
 from ledgercast.sources.forecast_text import write_forecast_text
@@ -130,8 +130,7 @@ def review_forecasts(forecasts: DataFrame, tables: Tables, out: Folder, month: M
 
     Stores and returns each user's ``errors``, and stores the ``metrics`` of the forecast and the baseline.
     """
-    totals = cashflow.user_months(enriched_feed(tables, month), month)
-    actuals = cashflow.by_mode(totals, month).toDF("user_id", "mode", "actual")
+    actuals = cashflow.by_mode(feed_totals(tables, month), month).toDF("user_id", "mode", "actual")
     joined = forecasts.join(actuals, ["user_id", "mode"], "full").fillna({"actual": 0})
     columns = ("forecast IS NULL AS is_new", "actual", "baseline", "forecast", "forecast - actual AS error")
     errors = out.write("errors", joined.selectExpr("user_id", "mode", *columns))

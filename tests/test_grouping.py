@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgercast.months import HISTORY
 from ledgercast.operators import features, grouping
-from ledgercast.operators.cashflow import MODES
+from ledgercast.operators.cashflow import MODES, user_months
 from ledgercast.operators.categories import user_profile
 from ledgercast.operators.features import forecast_features
-from ledgercast.plans.history import enriched_history, lookup_labels, scaled_activity
+from ledgercast.plans.history import enriched_feed, enriched_history, feed_totals, lookup_labels, scaled_activity
 
 
 def treat_as_large(monkeypatch, rows, n_tasks, heavy_rows):
@@ -76,3 +76,12 @@ def test_a_well_compressed_input_gives_a_task_no_more_users(spark, out, monkeypa
 
 def test_category_counts_are_gathered_once_for_all_views(dealt_activity_plan):
     assert dealt_activity_plan.count("partial_collect_list(") == 1
+
+
+def test_a_large_feed_is_dealt_by_user_and_each_message_still_counts_once(odd, monkeypatch):
+    month = HISTORY.following
+    expected = sorted(user_months(enriched_feed(odd, month), month).collect())
+    treat_as_large(monkeypatch, odd.feed, n_tasks=9, heavy_rows=20)
+    dealt = feed_totals(odd, month)
+    assert expected and sorted(dealt.collect()) == expected
+    assert dealt.rdd.getNumPartitions() >= 9
