@@ -50,6 +50,25 @@ def test_boosting_fetches_trees_and_no_histograms(spark, monkeypatch):
     assert 0 < max(sizes) < 20_000
 
 
+@pytest.fixture
+def fetched_sizes(monkeypatch) -> list[int]:
+    """A list that gains the size of everything that is fetched from an RDD."""
+    collect, sizes = RDD.collect, []
+
+    def weighing(rdd):
+        fetched = collect(rdd)
+        sizes.append(len(pickle.dumps(fetched)))
+        return fetched
+
+    monkeypatch.setattr(RDD, "collect", weighing)
+    return sizes
+
+
+def test_the_levels_of_a_deep_tree_are_not_fetched_again_in_later_passes(spark, fetched_sizes):
+    model = fit_boosted(users_of(spark, *bent_signal(10_000)), BoostingSettings(rounds=4, depth=9))
+    assert 0 < sum(fetched_sizes) < 2 * len(pickle.dumps(model))
+
+
 def test_a_histogram_is_sent_without_its_empty_bins():
     draw = np.random.default_rng(0)
     bins, node = draw.integers(32, size=(100, 20), dtype=np.uint8), draw.integers(50, size=100)
