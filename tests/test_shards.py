@@ -69,6 +69,12 @@ def test_the_levels_of_a_deep_tree_are_not_fetched_again_in_later_passes(spark,
     assert 0 < sum(fetched_sizes) < 2 * len(pickle.dumps(model))
 
 
+def test_a_pass_fetches_no_more_than_the_depth_allows_however_many_users_there_are(spark, fetched_sizes):
+    for n_users in (3000, 30_000):
+        fit_boosted(users_of(spark, *bent_signal(n_users)), BoostingSettings(rounds=7))
+    assert 0 < max(fetched_sizes) < 8_000
+
+
 def test_a_histogram_is_sent_without_its_empty_bins():
     draw = np.random.default_rng(0)
     bins, node = draw.integers(32, size=(100, 20), dtype=np.uint8), draw.integers(50, size=100)
