@@ -85,3 +85,15 @@ def test_a_large_feed_is_dealt_by_user_and_each_message_still_counts_once(odd, m
     dealt = feed_totals(odd, month)
     assert expected and sorted(dealt.collect()) == expected
     assert dealt.rdd.getNumPartitions() >= 9
+
+
+@pytest.mark.parametrize("n_users", [10_000, 40_000])
+def test_a_task_gets_no_more_users_when_each_has_fewer_rows(spark, out, monkeypatch, n_users):
+    rows = out.write("rows", spark.range(40_000, numPartitions=4).selectExpr(f"string(id % {n_users}) AS user_id"))
+    treat_as_large(monkeypatch, rows, n_tasks=3, heavy_rows=1000)
+    monkeypatch.setattr(grouping, "_PROBED_SHARE", 0.1)
+    monkeypatch.setattr(grouping, "_TASK_USERS", 1000)
+    summed = grouping.by_user(rows, lambda own: own.groupBy("user_id", F.spark_partition_id().alias("task")).count())
+    counts = summed.toPandas()
+    assert (len(counts), counts["count"].sum()) == (n_users, 40_000)
+    assert 800 < counts.task.value_counts().max() < 1200
