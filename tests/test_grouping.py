@@ -11,6 +11,7 @@ from ledgercast.operators.cashflow import MODES, user_months
 from ledgercast.operators.categories import user_profile
 from ledgercast.operators.features import forecast_features
 from ledgercast.plans.history import enriched_feed, enriched_history, feed_totals, lookup_labels, scaled_activity
+from ledgercast.queries import feature_tables
 
 
 def treat_as_large(monkeypatch, rows, n_tasks, heavy_rows):
@@ -97,3 +98,25 @@ def test_a_task_gets_no_more_users_when_each_has_fewer_rows(spark, out, monkeypa
     counts = summed.toPandas()
     assert (len(counts), counts["count"].sum()) == (n_users, 40_000)
     assert 800 < counts.task.value_counts().max() < 1200
+
+
+class Planned(Exception):
+    """Ends a query once the plan of its sums is known."""
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        feature_tables.expense_features_scaled,
+    ],
+)
+def test_a_very_large_history_is_dealt_to_no_more_tasks_than_rows_can_be_streamed_to(odd, monkeypatch, capsys, query):
+    def explain(frame):
+        frame.explain("formatted")
+        raise Planned
+
+    treat_as_large(monkeypatch, enriched_history(odd), n_tasks=500, heavy_rows=10**9)
+    monkeypatch.setattr(features, "materialize", explain)
+    with pytest.raises(Planned):
+        query(odd.spark, odd.path)
+    assert re.findall(r"hashpartitioning\(user_id#\d+, (\d+)\)", capsys.readouterr().out) == ["200"]
