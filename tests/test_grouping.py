@@ -11,7 +11,7 @@ from ledgercast.operators.cashflow import MODES, user_months
 from ledgercast.operators.categories import user_profile
 from ledgercast.operators.features import forecast_features
 from ledgercast.plans.history import enriched_feed, enriched_history, feed_totals, lookup_labels, scaled_activity
-from ledgercast.queries import feature_tables, forecasting
+from ledgercast.queries import feature_tables, forecasting, splits
 
 
 def treat_as_large(monkeypatch, rows, n_tasks, heavy_rows):
@@ -109,6 +109,7 @@ class Planned(Exception):
     [
         feature_tables.expense_features_scaled,
         forecasting.forecast_currency_totals,
+        splits.training_matrix,
     ],
 )
 def test_a_very_large_history_is_dealt_to_no_more_tasks_than_rows_can_be_streamed_to(odd, monkeypatch, capsys, query):
