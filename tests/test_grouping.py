@@ -111,6 +111,7 @@ class Planned(Exception):
         forecasting.forecast_currency_totals,
         splits.training_matrix,
         feature_tables.income_features,
+        feature_tables.expense_features,
     ],
 )
 def test_a_very_large_history_is_dealt_to_no_more_tasks_than_rows_can_be_streamed_to(odd, monkeypatch, capsys, query):
