@@ -11,7 +11,7 @@ from ledgercast.operators.cashflow import MODES, user_months
 from ledgercast.operators.categories import user_profile
 from ledgercast.operators.features import forecast_features
 from ledgercast.plans.history import enriched_feed, enriched_history, feed_totals, lookup_labels, scaled_activity
-from ledgercast.queries import feature_tables, forecasting, splits
+from ledgercast.queries import feature_tables, forecasting, modelling, splits
 
 
 def treat_as_large(monkeypatch, rows, n_tasks, heavy_rows):
@@ -112,6 +112,7 @@ class Planned(Exception):
         splits.training_matrix,
         feature_tables.income_features,
         feature_tables.expense_features,
+        modelling.linear_regression,
     ],
 )
 def test_a_very_large_history_is_dealt_to_no_more_tasks_than_rows_can_be_streamed_to(odd, monkeypatch, capsys, query):
