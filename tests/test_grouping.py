@@ -113,6 +113,7 @@ class Planned(Exception):
         feature_tables.income_features,
         feature_tables.expense_features,
         modelling.linear_regression,
+        feature_tables.roll_forward_features,
     ],
 )
 def test_a_very_large_history_is_dealt_to_no_more_tasks_than_rows_can_be_streamed_to(odd, monkeypatch, capsys, query):
